@@ -10,17 +10,9 @@ from fundsift.operators.stacking import stack
 from fundsift.sources.schemas import PAYMENT_FIELDS
 
 
-def _profile_column(table: DataFrame, name: str, position: int) -> DataFrame:
-    frequencies = table.groupBy(F.col(name).alias("value")).count()
-    filled = F.isnotnull("value")
-    return frequencies.agg(
-        F.lit(name).alias("column_name"),
-        F.lit(position).alias("position"),
-        or_zero(F.sum("count")).alias("total_rows"),
-        sum_where(~filled, "count").alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        or_zero(F.max(F.when(filled, F.col("count")))).alias("top_count"),
-    )
+def _frequencies(table: DataFrame, name: str, position: int) -> DataFrame:
+    counts = table.groupBy(table[name].alias("value")).count()
+    return counts.selectExpr(f"{position} AS position", "value IS NOT NULL AS filled", "count")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -28,8 +20,22 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     Each column is counted in its own type by a scan that reads only that column.
     """
-    columns = enumerate(table.columns, start=1)
-    return stack(_profile_column(table, name, position) for position, name in columns)
+    names = F.lit(table.columns)
+    numbered = list(enumerate(table.columns, start=1))
+    # Every column gets a row, also if the table is empty.
+    positions = table.sparkSession.range(1, len(numbered) + 1, numPartitions=1)
+    frequencies = stack(_frequencies(table, name, position) for position, name in numbered)
+    figures = (
+        stack([frequencies, positions.selectExpr("int(id) AS position")])
+        .groupBy("position")
+        .agg(
+            or_zero(F.sum("count")).alias("total_rows"),
+            sum_where(~F.col("filled"), "count").alias("null_count"),
+            F.count_if("filled").alias("distinct_count"),
+            or_zero(F.max(F.when(F.col("filled"), F.col("count")))).alias("top_count"),
+        )
+    )
+    return figures.select(F.element_at(names, F.col("position")).alias("column_name"), "*")
 
 
 def label_distribution(payments: DataFrame) -> DataFrame:

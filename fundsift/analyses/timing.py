@@ -12,7 +12,13 @@ from fundsift.functions.money import ratio, summable
 from fundsift.functions.payments import SENDER, TIME_ORDER, is_labelled, is_transfer
 from fundsift.functions.times import DAY, interval
 from fundsift.operators.folds import max_of, min_of, row_count, sum_of
-from fundsift.operators.time_joins import latest_before, trailing_window
+from fundsift.operators.ordered import scan
+from fundsift.operators.time_joins import (
+    latest_before,
+    leading_window,
+    trailing_window,
+    with_echoes,
+)
 
 
 def _timed(payments: DataFrame) -> DataFrame:
@@ -39,25 +45,32 @@ def structuring_within(
 def velocity_peak(
     payments: DataFrame, span: timedelta = DAY, limits: RuleLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Senders that break the velocity limit within some ``span``, with their earliest peak."""
-    timed = _timed(payments)
-    windows = trailing_window(
-        timed.select(*SENDER, *TIME_ORDER),
-        timed,
+    """Senders that break the velocity limit within some ``span``, with their earliest peak.
+
+    A payment enters the window at its time and leaves it ``span`` later, so what the window holds
+    is a running sum of those changes. At one time, all leave before any enters.
+    """
+    changes, leaves = with_echoes(_timed(payments), span)
+    step, amount = F.when(leaves, -1).otherwise(1), summable("amount_paid")
+    windows = scan(
+        changes,
         SENDER,
-        span,
-        includes="end",
-        peak_wires=row_count(),
-        peak_amount=sum_of(summable("amount_paid")),
+        ["txn_time", step, "txn_id"],
+        peak_wires=sum_of(step),
+        priced_wires=sum_of(F.when(F.isnotnull("amount_paid"), step)),
+        amount=sum_of(F.when(leaves, -amount).otherwise(amount)),
+        total_wires=sum_of(F.when(~leaves, 1)).of_group(),
     )
     busiest_first = F.struct(
-        F.negative("peak_wires"), F.col("txn_time").alias("peak_end"), "peak_wires", "peak_amount"
+        F.negative("peak_wires"),
+        F.col("txn_time").alias("peak_end"),
+        "peak_wires",
+        F.when(F.col("priced_wires") > 0, F.col("amount")).alias("peak_amount"),
     )
-    too_busy = F.when(limits.is_high_velocity("peak_wires"), busiest_first)
     return (
-        windows.groupBy(*SENDER)
-        .agg(F.min(too_busy).alias("peak"), F.count("*").alias("total_wires"))
-        .where("peak IS NOT NULL")
+        windows.where(limits.is_high_velocity("peak_wires"))
+        .groupBy(*SENDER, "total_wires")
+        .agg(F.min(busiest_first).alias("peak"))
         .select(*SENDER, "peak.peak_end", "peak.peak_wires", "peak.peak_amount", "total_wires")
     )
 
@@ -93,34 +106,20 @@ def payment_history_context(payments: DataFrame, span: timedelta = 7 * DAY) -> D
 def dispersal_after_fraud(payments: DataFrame, span: timedelta = DAY) -> DataFrame:
     """What the receiver of each known laundering payment sends on to others within ``span``."""
     timed = _timed(payments)
-    # Looking ahead from a payment is looking back from the end of its window.
-    deadlines = timed.where(is_labelled() & F.isnotnull("to_account")).select(
-        "txn_id",
-        F.col("to_account").alias("account"),
-        F.col("txn_time").alias("received_at"),
-        (F.col("txn_time") + interval(span)).alias("txn_time"),
-        "amount_received",
+    receipts = timed.where(is_labelled() & F.isnotnull("to_account")).selectExpr(
+        "txn_id", "to_account AS account", "txn_time", "amount_received"
     )
     leaves_account = "from_account IS NOT NULL AND NOT from_account <=> to_account"
-    onward = timed.where(leaves_account).withColumnRenamed("from_account", "account")
-    return trailing_window(
-        deadlines,
-        onward,
+    dispersed = leading_window(
+        receipts,
+        timed.where(leaves_account).withColumnRenamed("from_account", "account"),
         ["account"],
         span,
-        includes="end",
-        wires=row_count(),
+        onward_wires=row_count(),
         onward_amount=sum_of(summable("amount_paid")),
         first_onward=min_of("txn_time"),
-    ).select(
-        "txn_id",
-        F.col("account").alias("to_account"),
-        F.col("received_at").alias("txn_time"),
-        "amount_received",
-        or_zero("wires").alias("onward_wires"),
-        "onward_amount",
-        "first_onward",
     )
+    return dispersed.withColumnRenamed("account", "to_account").fillna({"onward_wires": 0})
 
 
 def pass_through_payments(

@@ -37,4 +37,8 @@ def txn_date() -> Column:
 
 def wire_id() -> Column:
     """The id of the wire message that stands for the payment."""
-    return F.format_string("WT-%06d", F.col("txn_id") + 1).alias("wire_id")
+    number = F.col("txn_id") + 1
+    # Formatting is slow, and only the first payments need its padding.
+    unpadded = F.concat(F.lit("WT-"), number.cast("string"))
+    padded = F.format_string("WT-%06d", number)
+    return F.when(number >= 100_000, unpadded).otherwise(padded).alias("wire_id")

@@ -13,6 +13,8 @@ from fundsift.functions.columns import ColumnOrName, as_column
 
 DAY = timedelta(days=1)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def whole_seconds(span: timedelta) -> int:
     """The length of a window in seconds."""
@@ -32,6 +34,17 @@ def time_block(time: ColumnOrName, span: timedelta) -> Column:
     return F.floor(elapsed.cast("bigint") / whole_seconds(span))
 
 
+def as_instant(time: ColumnOrName) -> Column:
+    """Read a time as UTC, for the parts of Spark that take only instants, such as watermarks."""
+    return F.timestamp_seconds((as_column(time) - F.expr(_EPOCH)).cast("decimal(18,6)"))
+
+
+def as_wall_time(instant: ColumnOrName) -> Column:
+    """The inverse of :func:`as_instant`."""
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def format_minute(time: ColumnOrName) -> Column:
     """Write a time as ``yyyy/MM/dd HH:mm``."""
     dashed = F.substring_index(as_column(time).cast("string"), ":", 2)

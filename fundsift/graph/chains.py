@@ -1,4 +1,10 @@
-"""Layering: money that is converted again each time it moves on."""
+"""Layering: money that is converted again each time it moves on.
+
+Between busy accounts a chain can have a step for every minute of the month, so chains are not
+grown one step at a time. Each conversion picks one predecessor, the chains that result are
+measured all at once, and conversions pick again until none can do better. This is Howard's policy
+iteration; it takes a handful of passes, however long the chains are.
+"""
 
 from datetime import timedelta
 
@@ -7,26 +13,35 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.payments import CURRENCY_PAIR, TIME_ORDER, is_conversion
 from fundsift.functions.times import DAY
-from fundsift.graph.traversal import transfers
-from fundsift.operators.folds import min_of
-from fundsift.operators.ranking import keep_last
-from fundsift.operators.stacking import stack
+from fundsift.graph.traversal import climb_to_roots, transfers
+from fundsift.operators.folds import max_of
 from fundsift.operators.time_joins import trailing_window
-from fundsift.sources.scratch import materialize
+from fundsift.sources.scratch import Iteration
 
-_HOLDING = ["account", "currency"]
+# The longest chain, then the lowest first id. The latest conversion is the best guess on a tie.
+_PREFERENCE = "struct(chain_length, ~first_txn_id, txn_time, txn_id, first_txn_id)"
+_DOES_BETTER = """pick.chain_length + 1 > chain_length
+    OR pick.chain_length + 1 = chain_length AND pick.first_txn_id < first_txn_id"""
 
 
-def _extend(ends: DataFrame, span: timedelta) -> DataFrame:
-    """From the conversions that end a chain of some length, those that end one a step longer."""
-    spending = ends.drop("first_txn_id").selectExpr(
-        "*", "src AS account", "payment_currency AS currency"
-    )
-    receiving = ends.selectExpr("*", "dst AS account", "receiving_currency AS currency")
-    following = trailing_window(
-        spending, receiving, _HOLDING, span, includes="start", first_txn_id=min_of("first_txn_id")
+def _pick_predecessors(chains: DataFrame, span: timedelta) -> DataFrame:
+    """The conversions that follow any other, with the ``pick`` that ends the best known chain."""
+    known = ["chain_length", "first_txn_id", *TIME_ORDER]
+    spending = chains.selectExpr("src AS account", "payment_currency AS currency", *known)
+    receiving = chains.selectExpr("dst AS account", "receiving_currency AS currency", *known)
+    best = max_of(F.expr(_PREFERENCE))
+    picked = trailing_window(spending, receiving, ["account", "currency"], span, "start", pick=best)
+    return picked.where("pick IS NOT NULL").select("txn_id", "chain_length", "first_txn_id", "pick")
+
+
+def _measure(conversions: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each conversion with the chain that the picked predecessors lead back along."""
+    paths = climb_to_roots(picks.selectExpr("txn_id AS node", "pick.txn_id AS parent"))
+    return conversions.join(paths.withColumnRenamed("node", "txn_id"), "txn_id", "left").selectExpr(
+        *conversions.columns,
+        "coalesce(depth, 0) + 1 AS chain_length",
+        "coalesce(root, txn_id) AS first_txn_id",
     )
-    return following.where("first_txn_id IS NOT NULL").drop(*_HOLDING)
 
 
 def layering_chains(payments: DataFrame, span: timedelta = DAY, min_length: int = 3) -> DataFrame:
@@ -36,16 +51,21 @@ def layering_chains(payments: DataFrame, span: timedelta = DAY, min_length: int
     and in the currency that the other paid into. ``first_txn_id`` is the lowest id that starts a
     longest chain. Chains are never listed, so their number does not matter.
     """
-    ends = (
+    columns = ["src", "dst", *CURRENCY_PAIR, *TIME_ORDER]
+    measured, picked = Iteration(), Iteration()
+    chains = measured.advance(
         transfers(payments)
         .where(is_conversion() & F.isnotnull("txn_time"))
-        .selectExpr("src", "dst", *CURRENCY_PAIR, *TIME_ORDER, "txn_id AS first_txn_id")
+        .selectExpr(*columns, "1 AS chain_length", "bigint(NULL) AS first_txn_id")
     )
-    by_length = []
-    while not by_length or not ends.isEmpty():
-        by_length.append(ends.withColumn("chain_length", F.lit(len(by_length) + 1)))
-        ends = materialize(_extend(ends, span))
-    long_enough = stack(by_length).where(F.col("chain_length") >= min_length)
-    return keep_last(long_enough, ["txn_id"], ["chain_length"]).selectExpr(
-        "txn_id", "dst AS to_account", "receiving_currency", "chain_length", "first_txn_id"
+    picks = picked.advance(_pick_predecessors(chains, span))
+    while not picks.where(_DOES_BETTER).isEmpty():
+        chains = measured.advance(_measure(chains.select(columns), picks))
+        picks = picked.advance(_pick_predecessors(chains, span))
+    return chains.where(F.col("chain_length") >= min_length).selectExpr(
+        "txn_id",
+        "dst AS to_account",
+        "receiving_currency",
+        "chain_length",
+        "coalesce(first_txn_id, txn_id) AS first_txn_id",
     )

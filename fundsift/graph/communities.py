@@ -1,9 +1,8 @@
 """Communities: groups of accounts that trade far more with each other than chance explains.
 
-They are found by raising modularity in the manner of Blondel et al., "Fast unfolding of
-communities in large networks" (2008): accounts move to the neighbouring group that suits them
-best, then each group becomes one node and the groups move. Modularity discounts ties to busy
-groups, so a hub does not draw the whole network into one community.
+They are found by raising modularity (Newman and Girvan, 2004), which discounts ties to busy
+groups, so a hub does not draw the whole network into one community. All groups merge at once with
+the neighbour that suits them best, a few times over. Then each account may change its group.
 """
 
 from pyspark.sql import DataFrame
@@ -11,68 +10,86 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.columns import descending
 from fundsift.functions.money import ratio
-from fundsift.graph.traversal import Links, payment_edges, reverse, with_end_values
+from fundsift.graph.traversal import climb_to_roots, payment_edges, with_end_values
 from fundsift.operators.folds import sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.ranking import ranked
 from fundsift.operators.skew import join_lookup
-from fundsift.sources.scratch import Iteration, materialize
+from fundsift.sources.scratch import materialize
 
+# Each level makes communities about four times as large.
+LEVELS = 3
 
-def _summed(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("src", "dst").agg(F.sum("wires").alias("wires"))
 
+def _ties(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """The ``wires`` between each two nodes in either direction, and those within a node."""
+    ends = F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")
+    return materialize(edges.groupBy(*ends).agg(F.sum("wires").alias("wires")))
 
-def _move(links: Links, nodes: DataFrame, all_wires: int, turn: int) -> DataFrame:
-    """Let half of the nodes join the group that adds most to modularity.
 
-    If all moved at once, neighbours would swap places for ever. Each pair of turns draws two new
-    halves and moves one after the other.
-    """
-    weighed = scan(nodes, ["community"], ["account"], volume=sum_of("degree").of_group())
-    ties = links.follow(weighed).where("src != dst")
-    options = (
-        ties.selectExpr("dst AS account", "community", "volume", "wires", "dst_degree AS degree")
-        .where(f"pmod(xxhash64(account, {turn // 2}), 2) = {turn % 2}")
-        .withColumn("is_own", F.lit(False))
-        .unionByName(weighed.selectExpr("*", "0L AS wires", "true AS is_own"))
-        .groupBy("account", "degree", "community", "volume")
-        .agg(F.expr("sum(wires) AS wires"), F.expr("bool_or(is_own) AS is_own"))
+def _merge_neighbours(ties: DataFrame, all_ends: int) -> DataFrame:
+    """Each node's ``degree``, and its ``community`` once all have joined their best neighbour."""
+    degrees = materialize(
+        ties.selectExpr("explode(array(src, dst)) AS account", "wires")
+        .groupBy("account")
+        .agg(F.sum("wires").alias("degree"))
+    )
+    by_chance = F.col("src_degree") / all_ends * F.col("dst_degree")
+    # Both ends rank a tie alike, so the only loops are two nodes that choose each other.
+    favourites = (
+        with_end_values(ties.where("src != dst"), degrees)
+        .withColumn("gain", F.col("wires") - by_chance)
+        .where("gain > 0")
+        .selectExpr("explode(array(src, dst)) AS node", "gain", "src", "dst")
+        .groupBy("node")
+        .agg(F.expr("max(struct(gain, xxhash64(src, dst), src, dst)) AS tie"))
+    )
+    parents = (
+        favourites.groupBy("tie.src", "tie.dst")
+        .agg(F.max("node").alias("node"))
+        .selectExpr("node", "if(node = src, dst, src) AS parent")
     )
-    loss = f"degree / {all_wires} * (volume - if(is_own, degree, 0)) - wires"
-    choice = F.expr(f"min(struct({loss}, NOT is_own, community)).community AS community")
-    return options.groupBy("account", "degree").agg(choice)
+    roots = climb_to_roots(materialize(parents)).withColumnRenamed("node", "account")
+    merged = degrees.join(roots, "account", "left")
+    return merged.selectExpr("account", "degree", "coalesce(root, account) AS community")
 
 
-def _group_nodes(ties: DataFrame, all_wires: int, turns: int) -> DataFrame:
-    """A ``community`` for each node of a graph whose edges are given in both directions."""
-    degrees = ties.groupBy(F.col("dst").alias("account")).agg(F.sum("wires").alias("degree"))
-    steps = Iteration()
-    nodes = steps.advance(degrees.withColumn("community", F.col("account")))
-    of_receiver = nodes.selectExpr("account AS dst", "degree AS dst_degree")
-    with Links(join_lookup(ties, of_receiver, ["dst"], spread_by=["src"])) as links:
-        for turn in range(turns):
-            nodes = steps.advance(_move(links, nodes, all_wires, turn))
-    return nodes.select("account", "community")
+def _reconsider(ties: DataFrame, members: DataFrame, all_ends: int) -> DataFrame:
+    """Let each account stay or move to a partner's community, whichever suits it best."""
+    weighed = materialize(
+        scan(members, ["community"], ["account"], volume=sum_of("degree").of_group())
+    )
+    option = ("account", "degree", "community", "volume")
+    seen_from_both_ends = f"""stack(2,
+        src, src_degree, dst_community, dst_volume,
+        dst, dst_degree, src_community, src_volume) AS ({", ".join(option)})"""
+    loss = f"degree / {all_ends} * (volume - if(is_own, degree, 0)) - wires"
+    return (
+        with_end_values(ties, weighed)
+        .selectExpr(seen_from_both_ends, "wires", "false AS is_own")
+        .unionByName(weighed.selectExpr(*option, "0L AS wires", "true AS is_own"))
+        .groupBy(*option)
+        .agg(F.expr("sum(wires) AS wires"), F.expr("bool_or(is_own) AS is_own"))
+        .groupBy("account")
+        .agg(F.expr(f"min(struct({loss}, NOT is_own, community)).community AS community"))
+    )
 
 
-def detect_communities(edges: DataFrame, levels: int = 3, turns: int = 6) -> DataFrame:
+def detect_communities(edges: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Each ``account`` of a stored table of payment edges with a ``community`` label."""
-    ties = materialize(_summed(edges.unionByName(reverse(edges))))
-    all_wires = ties.agg(F.sum("wires")).first()[0] or 1
-    members = groups = _group_nodes(ties, all_wires, turns)
+    ties = account_ties = _ties(edges, "src", "dst")
+    all_ends = 2 * (ties.agg(F.sum("wires")).first()[0] or 1)
+    members = groups = materialize(_merge_neighbours(ties, all_ends))
     for _ in range(1, levels):
-        between = with_end_values(ties, groups)
-        ties = materialize(
-            _summed(between.selectExpr("src_community AS src", "dst_community AS dst", "wires"))
-        )
-        groups = _group_nodes(ties, all_wires, turns)
-        merged = join_lookup(members, groups.toDF("community", "merged"), ["community"], ["account"])
-        members = materialize(merged.selectExpr("account", "merged AS community"))
-    return members
+        ties = _ties(with_end_values(ties, groups), "src_community", "dst_community")
+        groups = _merge_neighbours(ties, all_ends)
+        mergers = groups.selectExpr("account AS community", "community AS merged")
+        merged = join_lookup(members, mergers, ["community"], spread_by=["account"])
+        members = materialize(merged.selectExpr("account", "degree", "merged AS community"))
+    return materialize(_reconsider(account_ties, members, all_ends))
 
 
-def account_communities(payments: DataFrame, levels: int = 3, turns: int = 6) -> DataFrame:
+def account_communities(payments: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Every account with its community, and the communities ranked by known laundering.
 
     ``community_id`` is the lowest account number in it. ``community_wires`` counts the payments
@@ -80,7 +97,7 @@ def account_communities(payments: DataFrame, levels: int = 3, turns: int = 6) ->
     labelled ones. ``community_rank`` is 1 for the highest ``fraud_share`` of payments sent.
     """
     edges = materialize(payment_edges(payments))
-    members = detect_communities(edges, levels, turns)
+    members = detect_communities(edges, levels)
     traffic = (
         with_end_values(edges, members)
         .groupBy(F.col("src_community").alias("community"))

@@ -1,5 +1,7 @@
 """Groups of accounts that known laundering ties together."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,17 @@ from fundsift.functions.payments import is_labelled
 from fundsift.graph.traversal import Links, payment_edges, reverse, settle, with_end_values
 from fundsift.operators.folds import min_of, row_count, sum_of
 from fundsift.operators.ordered import scan
-from fundsift.operators.skew import join_lookup
 from fundsift.operators.stacking import stack
 from fundsift.sources.scratch import materialize
 
+# A fragment of the graph with at most this many edges is searched for cycles inside a task.
+MAX_FRAGMENT_EDGES = 500
 
-def _leaders(edges: DataFrame, symmetric: bool) -> DataFrame:
-    """Each ``account``'s ``leader``: of all accounts that can reach it, the first in a hash order.
+_FRAGMENT = ("upstream", "downstream")
+
+
+def _leaders(edges: DataFrame, draw: str, symmetric: bool) -> DataFrame:
+    """Each ``account``'s ``leader``: of all that can reach it, the one with the lowest ``draw``.
 
     An account listens to its leader as well as to its neighbours, so that a whole following
     changes sides in one step and long chains need about a logarithmic number of steps. If edges
@@ -25,18 +31,20 @@ def _leaders(edges: DataFrame, symmetric: bool) -> DataFrame:
         def better_leaders(state: DataFrame) -> DataFrame:
             changed = state.where("changed")
             followers = state.selectExpr("account", "best.leader")
-            leaders = state.selectExpr("account AS leader", "best")
+            # A leader that follows nobody has no news, which keeps the largest followings out of
+            # this join. Both sides are plain rows, so adaptive execution splits any other.
+            overtaken = state.where("account != best.leader").selectExpr("account AS leader", "best")
             offers = [
                 links.follow(changed).selectExpr("dst AS account", "best"),
-                join_lookup(followers, leaders, ["leader"], ["account"], "inner").drop("leader"),
+                followers.join(overtaken, "leader").drop("leader"),
             ]
             if symmetric:
                 offers.append(changed.selectExpr("earlier.leader AS account", "best"))
             return stack(offers)
 
-        accounts = links.edges.selectExpr("explode(array(src, dst)) AS account")
-        own = "struct(xxhash64(account) AS draw, account AS leader) AS best"
-        settled = settle(accounts.selectExpr("account", own), better_leaders)
+        heard_of = edges.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (account, leader)")
+        start = heard_of.selectExpr("account", f"struct({draw} AS draw, leader) AS best")
+        settled = settle(start, better_leaders)
     return settled.select("account", "best.leader")
 
 
@@ -57,23 +65,30 @@ def laundering_networks(payments: DataFrame) -> DataFrame:
     """Accounts connected by labelled payments in either direction, to be one case each."""
     edges = materialize(payment_edges(payments.where(is_labelled())))
     both_ways = edges.unionByName(reverse(edges)).select("src", "dst")
-    return _described(_leaders(both_ways, symmetric=True), edges, "network")
+    return _described(_leaders(both_ways, "xxhash64(leader)", symmetric=True), edges, "network")
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges of accounts that only pay or are only paid, which lie on no cycle."""
-    relays = edges.selectExpr("src AS account").intersect(edges.select("dst"))
-    return with_end_values(edges, relays)
+    relays = (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (account, pays)")
+        .groupBy("account")
+        .agg(F.expr("min(pays) != max(pays) AS relays"))
+    )
+    return with_end_values(edges, relays.where("relays").select("account"))
 
 
 def _leaders_both_ways(edges: DataFrame) -> DataFrame:
-    """Each account's leader ``upstream`` and ``downstream``, from one search over two copies."""
+    """Each account's leader ``upstream`` and ``downstream``, from one search over two copies.
+
+    An account has the same draw in both copies, so the lowest of all leads itself both ways.
+    """
     copies = (
         copy.selectExpr(*(f"struct({end} AS name, {up} AS up) AS {end}" for end in ("src", "dst")))
         for up, copy in ((True, edges), (False, reverse(edges)))
     )
     return (
-        _leaders(stack(copies), symmetric=False)
+        _leaders(stack(copies), "xxhash64(leader.name)", symmetric=False)
         .groupBy(F.col("account.name").alias("account"))
         .agg(
             F.expr("max(leader.name) FILTER (WHERE account.up) AS upstream"),
@@ -82,24 +97,53 @@ def _leaders_both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def circular_flow_groups(payments: DataFrame) -> DataFrame:
+def _fragments(edges: DataFrame, undecided: DataFrame) -> DataFrame:
+    """The edges whose ends share both leaders, with the number of edges that share them too."""
+    inside = (
+        with_end_values(edges, undecided)
+        .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+        .selectExpr("src", "dst", *(f"src_{leader} AS {leader}" for leader in _FRAGMENT))
+    )
+    return scan(materialize(inside), _FRAGMENT, ["src", "dst"], size=row_count().of_group())
+
+
+def _fragment_groups(fragment: pa.Table) -> pa.Table:
+    """Group a small fragment's accounts by who reaches whom (Warshall's transitive closure)."""
+    ends = pa.chunked_array(fragment["src"].chunks + fragment["dst"].chunks)
+    numbered = ends.combine_chunks().dictionary_encode()
+    accounts = numbered.dictionary
+    payer, payee = numbered.indices.to_numpy().reshape(2, -1)
+    reaches = np.eye(len(accounts), dtype=bool)
+    reaches[payer, payee] = True
+    for via in range(len(accounts)):
+        reaches[reaches[:, via]] |= reaches[via]
+    leaders = accounts.take((reaches & reaches.T).argmax(axis=1))
+    return pa.table({"account": accounts, "leader": leaders})
+
+
+def circular_flow_groups(
+    payments: DataFrame, max_fragment_edges: int = MAX_FRAGMENT_EDGES
+) -> DataFrame:
     """Largest groups in which labelled payments lead from every account to every other.
 
     An account whose two leaders are the same is on a cycle with that leader, so their group is
-    complete. Accounts that differ in either leader cannot share a cycle, so the edges between them
-    go. The search repeats on what remains, which falls apart quickly.
+    complete. Accounts that differ in either leader cannot share a cycle, so the rest of the graph
+    falls into fragments. Small ones are finished in tasks, and the search repeats on the others.
     """
     edges = materialize(payment_edges(payments.where(is_labelled())))
+    is_small = F.col("size") <= max_fragment_edges
     remaining, found = edges.select("src", "dst"), []
     while not found or not remaining.isEmpty():
-        leaders = materialize(_leaders_both_ways(_without_dead_ends(remaining)))
-        found.append(leaders.where("upstream = downstream"))
-        undecided = leaders.where("upstream != downstream")
-        remaining = materialize(
-            with_end_values(remaining, undecided)
-            .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-            .select("src", "dst")
-        )
-    members = stack(found).selectExpr("account", "upstream AS leader")
+        candidates = materialize(_without_dead_ends(remaining))
+        leaders = materialize(_leaders_both_ways(candidates))
+        complete = leaders.where("upstream = downstream")
+        fragments = _fragments(candidates, leaders.where("upstream != downstream"))
+        small = fragments.where(is_small).groupBy(*_FRAGMENT)
+        found += [
+            complete.selectExpr("account", "upstream AS leader"),
+            small.applyInArrow(_fragment_groups, "account string, leader string"),
+        ]
+        remaining = materialize(fragments.where(~is_small).select("src", "dst"))
+    members = materialize(stack(found))
     inner_edges = with_end_values(edges, members).where("src_leader = dst_leader")
     return _described(members, inner_edges, "group").where("group_accounts > 1")

@@ -48,7 +48,7 @@ def _spread(transitions: DataFrame, steps: int) -> DataFrame:
     """What each node holds after all score has started in the pool."""
     checkpoints = Iteration()
     held = transitions.sparkSession.sql(f"SELECT '{_POOL}' AS account, 1D AS held")
-    with Links(transitions) as links:
+    with Links(materialize(transitions)) as links:
         for step in range(1, steps + 1):
             moved = links.follow(held).selectExpr("dst AS account", "held * share AS held")
             held = moved.groupBy("account").agg(F.expr("sum(held) AS held"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fundsift.graph.traversal import Links, payment_edges, settle, transfers
+from fundsift.sources.scratch import materialize
 
 
 def hops_from_fraud(payments: DataFrame) -> DataFrame:
@@ -10,8 +11,9 @@ def hops_from_fraud(payments: DataFrame) -> DataFrame:
 
     Launderers themselves have 0 ``hops``. Of equally near ones, the lowest number is named.
     """
-    with Links(payment_edges(payments)) as links:
-        launderers = links.edges.where("fraud_wires > 0")
+    edges = materialize(payment_edges(payments))
+    launderers = edges.where("fraud_wires > 0")
+    with Links(edges.select("src", "dst")) as links:
 
         def one_hop_further(state: DataFrame) -> DataFrame:
             return links.follow(state.where("changed")).selectExpr(
@@ -43,7 +45,7 @@ def trace_labelled_funds(payments: DataFrame) -> DataFrame:
             carrying = links.follow(state.where("changed")).where("txn_time > best.txn_time")
             return carrying.selectExpr("dst AS account", f"{arrival} AS best")
 
-        labelled = links.edges.where("direct").selectExpr("dst AS account", f"{arrival} AS best")
+        labelled = timed.where("direct").selectExpr("dst AS account", f"{arrival} AS best")
         exposed = settle(labelled, sent_on_later)
     return exposed.selectExpr(
         "account AS account_number",

@@ -58,8 +58,10 @@ def _candidates(rows: DataFrame, row_id: str, settings: IsolationSettings) -> Da
     hands = max(1, rows.count() // (2 * settings.rows_per_tree + 64))
     deals = math.ceil(settings.trees / hands)
     hand = F.pmod(F.xxhash64(F.lit(settings.seed), "deal", row_id), F.lit(hands))
+    # Without a generator in the way, features are computed only for the rows that are kept.
+    deal = F.explode(F.sequence(F.lit(0), F.lit(deals - 1))) if deals > 1 else F.lit(0)
     return (
-        rows.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
+        rows.withColumn("deal", deal)
         .withColumn("tree_id", F.col("deal") * hands + hand)
         .where(F.col("tree_id") < settings.trees)
         .select("tree_id", F.col(row_id).alias("row_id"), "features.*")

@@ -66,11 +66,13 @@ def low_quantile(rows: DataFrame, value: str, row_id: str, share: float) -> floa
     A sketch gives a value that is sure to lie above the quantile, and only the rows up to that
     value are put in order. The sketch varies between runs; the result does not.
     """
-    size = rows.where(F.isnotnull(value)).count()
+    margin = 2 / _SKETCH_ACCURACY
+    sketched = F.percentile_approx(value, min(1.0, share + 2 * margin), _SKETCH_ACCURACY)
+    size, ceiling, highest = rows.agg(F.count(value), sketched, F.max(value)).first()
     if size == 0:
         return None
-    safe_share = min(1.0, share + 2 / _SKETCH_ACCURACY + 2 / size)
-    ceiling = rows.agg(F.percentile_approx(value, safe_share, _SKETCH_ACCURACY)).first()[0]
+    if margin * size < 2:
+        ceiling = highest
     lowest = rows.select(value, row_id).where(F.col(value) <= ceiling)
-    numbered = scan(lowest, [], [value, row_id], _rank=row_count()).withColumn("_size", F.lit(size))
-    return _interpolated(numbered, [], value, share).first()[0]
+    numbered = scan(lowest, [], [value, row_id], _rank=row_count())
+    return _interpolated(numbered.withColumn("_size", F.lit(size)), [], value, share).first()[0]

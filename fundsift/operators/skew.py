@@ -8,7 +8,7 @@ rows are processed and never changes a result.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.session import shuffle_partitions
@@ -32,12 +32,17 @@ def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
+def rows_per_share(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_ROWS_PER_SHARE)))
+
+
 def sample_shares(rows: DataFrame, row_count: int | None = None) -> DataFrame | None:
     """About ``SAMPLES_PER_SHARE`` rows from every share; ``None`` if there is nothing to split."""
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
-    min_rows = int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_ROWS_PER_SHARE)))
-    shares = min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES, row_count // min_rows)
+    wanted = min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
+    shares = min(wanted, row_count // rows_per_share(spark))
     if shares < 2:
         return None
     return rows.sample(fraction=min(1.0, shares * SAMPLES_PER_SHARE / row_count), seed=0)
@@ -111,12 +116,17 @@ def join_lookup(
     return HotKeys.find(rows, keys).join(rows, lookup, spread_by, how)
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored table of short rows for broadcast, unless it has more than ``max_rows``."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan of a few files before a step that costs much per row.
+    """Deal out a small scan before a step that costs much per row. A large one is left as it is.
 
-    Parquet splits no finer than its row groups. A table of many files is left as it is.
+    Parquet splits no finer than its row groups, so a small table would keep most cores idle.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.isStreaming or not 0 < len(scanned.inputFiles()) < cores // 2:
+    if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
         return scanned
-    return scanned.repartition(cores, scanned.columns[0])
+    return scanned.repartition(cores)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsift.functions.times import interval, time_block
@@ -17,6 +17,20 @@ from fundsift.operators.folds import Fold, last_of
 from fundsift.operators.ordered import scan
 
 _PROBE = "_probe"
+_IS_ECHO = "_is_echo"
+
+
+def with_echoes(rows: DataFrame, span: timedelta) -> tuple[DataFrame, Column]:
+    """Each row as it is and again ``span`` later, and the condition that marks the later one."""
+    is_echo, time = F.col(_IS_ECHO), F.col("txn_time")
+    doubled = rows.withColumn(_IS_ECHO, F.expr("explode(array(false, true))"))
+    shifted = F.when(is_echo, time + interval(span)).otherwise(time)
+    return doubled.withColumn("txn_time", shifted), is_echo
+
+
+def _folded_values(events: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+    values = (fold.value.alias(f"_value_{name}") for name, fold in folds.items())
+    return events.select(*keys, "txn_time", "txn_id", *values)
 
 
 def _merge(probes: DataFrame, events: DataFrame) -> DataFrame:
@@ -53,16 +67,7 @@ def trailing_window(
     twice: at its own time, and in the next block at the time when it expires. A probe's window
     is what has happened before it in its block, plus what is still to expire after it.
     """
-    values = [fold.value.alias(f"_value_{name}") for name, fold in folds.items()]
-    expires = F.col("_expires")
-    appearances = (
-        events.select(*keys, "txn_time", "txn_id", *values)
-        .withColumn("_expires", F.expr("explode(array(false, true))"))
-        .withColumn(
-            "txn_time",
-            F.when(expires, F.col("txn_time") + interval(span)).otherwise(F.col("txn_time")),
-        )
-    )
+    appearances, expires = with_echoes(_folded_values(events, keys, folds), span)
     merged = _merge(probes, appearances).withColumn("_block", time_block("txn_time", span))
 
     halves = {}
@@ -77,3 +82,31 @@ def trailing_window(
         for name, fold in folds.items()
     }
     return answered.where(_PROBE).withColumns(results).select(*probes.columns, *results)
+
+
+def leading_window(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], span: timedelta, **folds: Fold
+) -> DataFrame:
+    """Add one column per fold, over the events after the probe's time by at most ``span``.
+
+    This suits few probes among many events. Blocks are as in :func:`trailing_window`, but it is
+    the probe that appears twice, at both ends of its window, and its two answers are then merged.
+    """
+    ends, closes = with_echoes(probes, span)
+    merged = _merge(ends, _folded_values(events, keys, folds))
+    blocks = merged.withColumn("_block", time_block("txn_time", span))
+
+    halves, results = {}, []
+    for name, fold in folds.items():
+        opening, closing = f"_opening_{name}", f"_closing_{name}"
+        halves[closing] = fold.on(F.col(f"_value_{name}"))
+        halves[opening] = halves[closing].after()
+        half = F.when(closes, F.col(closing)).otherwise(F.col(opening))
+        results.append(fold.aggregate(half).alias(name))
+    return (
+        scan(blocks, [*keys, "_block"], ["txn_time", _PROBE, "txn_id"], **halves)
+        .where(_PROBE)
+        .groupBy(probes.drop("txn_time").columns)
+        .agg(F.min("txn_time").alias("txn_time"), *results)
+        .select(*probes.columns, *folds)
+    )

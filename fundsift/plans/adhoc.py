@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundsift.plans.load import PAYMENTS
+from fundsift.plans.wires import MESSAGES, message_table
 from fundsift.sources.scratch import checkpoint
+from fundsift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -19,6 +22,12 @@ class Answer:
     row_count: int
 
 
+def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The warehouse's payments and message tables by name, as far as they have been written."""
+    tables = {PAYMENTS: warehouse.table(PAYMENTS), MESSAGES: message_table(warehouse)}
+    return {name: table.read() for name, table in tables.items() if table.exists()}
+
+
 def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> Answer:
     """Run a Spark SQL statement once, with ``tables`` registered as views under their names."""
     for name, table in tables.items():

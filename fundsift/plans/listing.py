@@ -19,6 +19,11 @@ class Listing:
     rows: DataFrame
     counts: dict[str, int]
 
+    def lists(self) -> dict[str, DataFrame]:
+        """The rows of each list by its name."""
+        name_column = F.col(self.rows.columns[0])
+        return {name: self.rows.where(name_column == name) for name in self.counts}
+
 
 def publish_lists(
     lists: dict[str, DataFrame], name_column: str, columns: dict[str, str], table: Table

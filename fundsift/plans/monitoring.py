@@ -11,6 +11,7 @@ from fundsift.operators.stacking import stack
 from fundsift.plans import anomaly_run, history_run, load, report, risk_run, rule_run, wires
 from fundsift.sources.csv_files import delivery_fingerprint
 from fundsift.sources.files import create_marker, list_names
+from fundsift.sources.scratch import scratch_scope
 from fundsift.sources.warehouse import Warehouse
 
 FINISHED_STAGES = "_finished_stages"
@@ -69,7 +70,8 @@ def run_monitoring(delivery: str, warehouse: Warehouse, bank: str, date: str) ->
             logger.info("stage %d, %s: already finished", number, stage.name)
         else:
             logger.info("stage %d, %s: starting", number, stage.name)
-            stage.run()
+            with scratch_scope(spark):
+                stage.run()
             create_marker(spark, f"{markers}/{marker}")
         outcomes.append(
             stage.read_output().agg(

@@ -4,9 +4,45 @@ They run the library with its default limits. Whatever a job stores on the way g
 space; call the job in :mod:`fundsift.plans` or :mod:`fundsift.streaming` to keep it.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from fundsift.queries import (
+    alerts,
+    anomalies,
+    histories,
+    networks,
+    overviews,
+    quality,
+    risk,
+    streams,
+    wires,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (quality, alerts, histories, overviews, wires, anomalies, risk, networks, streams)
+
+
+def catalog() -> dict[str, Query]:
+    """All ready-made queries by name."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
 
 def plain_sql(query_name: str) -> str:
     """The query restated in DuckDB's SQL with no thought for scale, as a specification and test."""
     return files(__name__).joinpath("sql", f"{query_name}.sql").read_text(encoding="utf-8")
+
+
+def names_with_plain_sql() -> list[str]:
+    """The queries that :func:`plain_sql` has a statement for."""
+    statements = files(__name__).joinpath("sql").iterdir()
+    return sorted(statement.name.removesuffix(".sql") for statement in statements)

@@ -7,10 +7,8 @@ with its text, file and line number. Large files are read in parallel splits.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundsift.functions.columns import first_name_where
 from fundsift.functions.parsing import parse_as
-from fundsift.operators.folds import row_count
-from fundsift.operators.ordered import scan
+from fundsift.operators.skew import broadcast_if_few, use_all_cores
 from fundsift.sources.schemas import PAYMENT_FIELDS, ddl
 from fundsift.sources.scratch import materialize
 
@@ -19,6 +17,10 @@ _MISSHAPEN = "misshapen"
 _RECORD_SCHEMA = ddl(dict.fromkeys([*PAYMENT_FIELDS, _MISSHAPEN], "string"))
 _RECORD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
 
+_SPLIT = ["file_name", "split_start"]
+# At Spark's default split size, this many splits are 128 TB of text.
+_MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def _located(text: DataFrame) -> DataFrame:
     # File names come percent-encoded, but with "+" standing for itself.
@@ -62,35 +64,37 @@ def _validated(lines: DataFrame) -> DataFrame:
     split = lines.select("*", F.inline_outer(F.array(split_record(F.col("line_text")))))
     typed = {name: parse_as(F.col(name), data_type) for name, data_type in PAYMENT_FIELDS.items()}
     parsed = split.withColumns({f"_{name}": value for name, value in typed.items()})
-    faults = {"field_count": F.isnotnull(_MISSHAPEN) | (F.col("line_text") == "")}
+    faults = [f"WHEN {_MISSHAPEN} IS NOT NULL OR line_text = '' THEN 'field_count'"]
     for name, data_type in PAYMENT_FIELDS.items():
         if data_type != "string":
-            faults[name] = (F.col(name) != "") & F.isnull(f"_{name}")
-    checked = parsed.select(
+            faults.append(f"WHEN {name} != '' AND _{name} IS NULL THEN '{name}'")
+    checked = parsed.selectExpr(
         *lines.columns,
-        *(F.col(f"_{name}").alias(name) for name in PAYMENT_FIELDS),
-        first_name_where(faults).alias("reason"),
+        *(f"_{name} AS {name}" for name in PAYMENT_FIELDS),
+        f"CASE {' '.join(faults)} END AS reason",
     )
     return checked.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Store freshly read lines and number them within their files.
+def _split_shifts(counted: DataFrame) -> DataFrame:
+    """Per split, what turns a task's two counters into ``line_no`` and ``txn_id``.
 
-    A task numbers the lines of a split consecutively, so a line number is that number shifted by
-    a constant per split. Only the table of splits is put in order, never the lines.
+    Only this table is put in order, and it has one row for each task's worth of a file.
     """
-    stored = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()))
-    splits = stored.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("lines"), F.max("read_order").alias("last_read")
+    starts_valid = "min(line_counter) <=> min(line_counter) FILTER (WHERE reason IS NULL)"
+    splits = counted.groupBy(_SPLIT).agg(
+        F.count("*").alias("lines"),
+        # A file's first line is its header even if it would pass for a record.
+        F.expr(f"count(record_counter) - int(split_start = 0 AND {starts_valid}) AS records"),
+        F.max("line_counter").alias("last_line"),
+        F.max("record_counter").alias("last_record"),
     )
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shift = (last_line - F.col("last_read")).alias("shift")
-    shifts = materialize(splits.select("file_name", "split_start", shift))
-    return (
-        stored.join(shifts, ["file_name", "split_start"])
-        .withColumn("line_no", F.col("read_order") + F.col("shift"))
-        .drop("split_start", "read_order", "shift")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    records_so_far = F.sum("records").over(Window.orderBy(_SPLIT))
+    return splits.select(
+        *_SPLIT,
+        (records_so_far - 1 - F.col("last_record")).alias("record_shift"),
+        (lines_so_far - F.col("last_line")).alias("line_shift"),
     )
 
 
@@ -98,28 +102,39 @@ def file_records(lines: DataFrame) -> DataFrame:
     """Validate the result of :func:`read_lines`, or a micro-batch of :func:`stream_lines`.
 
     One row per line that is neither a header nor empty: ``file_name``, ``line_no``, the typed
-    payment fields and, if the line is refused, ``reason`` and ``line_text``. Files are read once.
+    payment fields and, if the line is refused, ``reason`` and ``line_text``. ``txn_id`` numbers the
+    other lines from 0 by file name and line.
+
+    Files are read once and lines are never shuffled: a task counts the lines and the valid records
+    as it reads them, and within a split both numbers are its counters plus a constant.
     """
-    numbered = _with_line_numbers(_validated(lines))
+    counters = {
+        "line_counter": F.monotonically_increasing_id(),
+        "record_counter": F.when(F.isnull("reason"), F.monotonically_increasing_id()),
+    }
+    counted = materialize(_validated(lines).withColumns(counters))
+    shifts = broadcast_if_few(materialize(_split_shifts(counted)), _MAX_BROADCAST_SPLITS)
+    numbered = counted.join(shifts, _SPLIT).selectExpr(
+        "file_name",
+        "line_counter + line_shift AS line_no",
+        "record_counter + record_shift AS txn_id",
+        *PAYMENT_FIELDS,
+        "reason",
+        "line_text",
+    )
     return numbered.where("line_no > 1 AND (reason IS NULL OR line_text != '')")
 
 
 def archived_records(payment_lines: DataFrame) -> DataFrame:
-    """Like :func:`file_records` for a delivery that is kept as a table of numbered lines."""
-    return _validated(payment_lines.where("line_no != 1 AND line_text != ''"))
+    """Like :func:`file_records`, less ``txn_id``, for a delivery kept as a table of its lines."""
+    return _validated(use_all_cores(payment_lines.where("line_no != 1 AND line_text != ''")))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
     """The valid records, with the file and line that each came from."""
-    return records.where("reason IS NULL").select("file_name", "line_no", *PAYMENT_FIELDS)
+    return records.where("reason IS NULL").drop("reason", "line_text")
 
 
 def rejected_lines(records: DataFrame) -> DataFrame:
     """The refused lines. ``reason`` is ``field_count`` or the name of the first bad field."""
     return records.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
-
-
-def number_payments(accepted: DataFrame) -> DataFrame:
-    """Turn accepted records into payments: ``txn_id`` counts from 0 by file name, then line."""
-    numbered = scan(accepted, [], ["file_name", "line_no"], number=row_count())
-    return numbered.select((F.col("number") - 1).alias("txn_id"), *PAYMENT_FIELDS)

@@ -5,5 +5,7 @@ its checkpoint beside its tables. Started again on the same warehouse, it resume
 or repeating a row. With ``every`` (such as ``"1 minute"``) it runs until it is stopped; without,
 it works off what has arrived and ends.
 
-Payments can arrive weeks late and must still count, so no job drops rows behind a watermark.
+Payments can arrive weeks late and must still count, so by default no job drops rows behind a
+watermark. The jobs whose state grows with time take a ``max_delay``: with it, they forget whatever
+lies further behind the newest time seen, and ignore rows that come as late as that.
 """

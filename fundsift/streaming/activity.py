@@ -14,9 +14,9 @@ from fundsift.analyses.portfolio import fraud_counts, fraud_rate
 from fundsift.analyses.rules import DEFAULT_LIMITS, RuleLimits
 from fundsift.functions.money import total
 from fundsift.functions.payments import SENDER, txn_date
-from fundsift.functions.times import interval, time_block
+from fundsift.functions.times import as_wall_time, interval, whole_seconds
 from fundsift.sources.warehouse import KeyedTable, Warehouse
-from fundsift.streaming.runtime import each_batch, start, upserting
+from fundsift.streaming.runtime import each_batch, start, upserting, with_event_time
 
 
 def velocity_alerts(warehouse: Warehouse) -> KeyedTable:
@@ -31,12 +31,16 @@ def start_velocity_alerts(
     limits: RuleLimits = DEFAULT_LIMITS,
     length: str = "24 hours",
     slide: str = "6 hours",
+    max_delay: timedelta | None = None,
 ) -> StreamingQuery:
     """Count each sender's payments in sliding windows and keep the alerts current."""
     alerts = (
-        payments.groupBy(F.window("txn_time", length, slide).start.alias("window_start"), *SENDER)
+        with_event_time(payments, "txn_time", "paid_at", max_delay)
+        .groupBy(F.window("paid_at", length, slide), *SENDER)
         .agg(F.count("*").alias("wire_count"), total("amount_paid").alias("total_amount"))
         .where(limits.is_high_velocity("wire_count"))
+        .select(as_wall_time("window.start").alias("window_start"), "*")
+        .drop("window")
     )
     return start(upserting(alerts, velocity_alerts(warehouse)), warehouse, "velocity_alerts", every)
 
@@ -88,6 +92,7 @@ def start_payment_bursts(
     every: str | None = None,
     gap: timedelta = timedelta(minutes=30),
     min_wires: int = 10,
+    max_delay: timedelta | None = None,
 ) -> StreamingQuery:
     """Find runs of at least ``min_wires`` payments of a sender with no pause longer than ``gap``.
 
@@ -96,14 +101,16 @@ def start_payment_bursts(
     apart by more, and the slots are merged again for the senders that a micro-batch touches.
     """
     slot_totals = (
-        payments.where("txn_time IS NOT NULL")
-        .groupBy(*SENDER, time_block("txn_time", gap).alias("slot"))
+        with_event_time(payments, "txn_time", "paid_at", max_delay)
+        .groupBy(*SENDER, F.window("paid_at", f"{whole_seconds(gap)} seconds"))
         .agg(
             F.min("txn_time").alias("first_wire"),
             F.max("txn_time").alias("last_wire"),
             F.count("*").alias("wire_count"),
             total("amount_paid").alias("total_amount"),
         )
+        .withColumn("slot", F.unix_seconds("window.start"))
+        .drop("window")
     )
     slots = warehouse.keyed_table("payment_burst_slots", [*SENDER, "slot"])
 

@@ -35,15 +35,16 @@ def start_file_loader(
     def load(lines: DataFrame, batch_id: int) -> None:
         records = csv_files.file_records(lines)
         landed_rejects(warehouse).append_once(csv_files.rejected_lines(records), batch_id)
-        landed_records(warehouse).append_once(csv_files.accepted_records(records), batch_id)
+        accepted = csv_files.accepted_records(records).drop("txn_id")
+        landed_records(warehouse).append_once(accepted, batch_id)
 
     lines = csv_files.stream_lines(warehouse.spark, folder, files_per_batch)
     return start(each_batch(lines, load), warehouse, "file_loader", every)
 
 
-def landed_files(warehouse: Warehouse) -> DataFrame:
-    """For each loaded file that had any record: what was accepted and what was refused."""
-    records = stack([landed_records(warehouse).read(), landed_rejects(warehouse).read()])
+def file_outcomes(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """From the loader's two tables, for each file with any record: what became of its lines."""
+    records = stack([accepted, rejected])
     return records.groupBy("file_name").agg(
         F.count_if(F.isnull("reason")).alias("accepted"),
         F.count("reason").alias("rejected"),

@@ -12,14 +12,14 @@ from fundsift.analyses.messages import WIRE_FORMAT
 from fundsift.functions.columns import or_zero
 from fundsift.functions.parsing import parse_integer
 from fundsift.functions.payments import mismatch_flag, wire_id
-from fundsift.functions.times import interval, time_block
+from fundsift.functions.times import time_block, whole_seconds
 from fundsift.models.anomaly import AnomalyModel
 from fundsift.operators.stacking import stack
 from fundsift.plans.anomaly_run import saved_anomaly_model
 from fundsift.sources.scratch import materialize
 from fundsift.sources.warehouse import Table, Warehouse
 from fundsift.sources.xml_reader import accepted_messages, parse_payloads
-from fundsift.streaming.runtime import each_batch, start
+from fundsift.streaming.runtime import each_batch, start, with_event_time
 
 
 def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,6 +42,7 @@ def start_message_match(
     warehouse: Warehouse,
     every: str | None = None,
     deadline: timedelta = timedelta(hours=1),
+    max_delay: timedelta | None = None,
 ) -> StreamingQuery:
     """Join wire payments with the accepted messages that carry their id within ``deadline``.
 
@@ -59,12 +60,13 @@ def start_message_match(
         .withColumn("period", time_block("received_at", deadline))
     )
     period = time_block("txn_time", deadline)
-    sent_at = F.col("txn_time")
+    awaited = expected.withColumn("period", F.explode(F.array(period, period + 1)))
+    in_time = f"seen_at BETWEEN sent_at AND sent_at + INTERVAL {whole_seconds(deadline)} SECONDS"
     confirmed = (
-        expected.withColumn("period", F.explode(F.array(period, period + 1)))
-        .join(received, ["wire_id", "period"])
-        .where(F.col("received_at").between(sent_at, sent_at + interval(deadline)))
-        .drop("period")
+        with_event_time(awaited, "txn_time", "sent_at", max_delay)
+        .join(with_event_time(received, "received_at", "seen_at", max_delay), ["wire_id", "period"])
+        .where(in_time)
+        .select(*expected.columns, "received_at", "copies")
     )
     writer = each_batch(stack([expected, confirmed]), _confirmation_log(warehouse).append_once)
     return start(writer, warehouse, "message_match", every)

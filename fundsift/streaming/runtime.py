@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fundsift.functions.times import as_instant, whole_seconds
 from fundsift.sources.scratch import scratch_scope
 from fundsift.sources.warehouse import KeyedTable, Warehouse
 
@@ -42,6 +44,14 @@ def start(
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def with_event_time(
+    stream: DataFrame, time: str, name: str, max_delay: timedelta | None
+) -> DataFrame:
+    """Add the column ``time`` as the instant ``name``, watermarked if there is a ``max_delay``."""
+    timed = stream.withColumn(name, as_instant(time))
+    return timed.withWatermark(name, f"{whole_seconds(max_delay)} seconds") if max_delay else timed
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
