@@ -16,6 +16,7 @@ from fundsift.models.payment_features import CODED_COLUMNS, PAYMENT_FEATURES, wi
 from fundsift.operators.ranking import low_quantile
 from fundsift.operators.skew import use_all_cores
 from fundsift.sources.scratch import materialize
+from fundsift.sources.tables import one_row
 
 
 def _normality(featured: DataFrame, forest: IsolationForest) -> DataFrame:
@@ -53,8 +54,8 @@ class AnomalyModel:
         """Write the model to a new folder, as three Parquet tables that an auditor can query."""
         self.forest.nodes.write.parquet(f"{folder}/nodes")
         self.codes.table.write.parquet(f"{folder}/codes")
-        one_row = self.codes.table.sparkSession.range(0, 1, numPartitions=1)
-        one_row.select(F.lit(self.threshold).alias("threshold")).write.parquet(f"{folder}/threshold")
+        threshold = one_row(self.codes.table.sparkSession, threshold=F.lit(self.threshold))
+        threshold.write.parquet(f"{folder}/threshold")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AnomalyModel":

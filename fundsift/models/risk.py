@@ -21,6 +21,7 @@ from fundsift.models.splits import (
 from fundsift.operators.stacking import stack
 from fundsift.session import side_by_side
 from fundsift.sources.scratch import materialize
+from fundsift.sources.tables import one_row
 
 # The lowest risk score of each tier, most urgent first.
 RISK_TIERS = {"CRITICAL": 70, "HIGH": 40, "MEDIUM": 20, "LOW": 0}
@@ -124,9 +125,9 @@ class RiskModel:
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
         self.codes.table.write.parquet(f"{folder}/codes")
-        one_row = self.codes.table.sparkSession.range(0, 1, numPartitions=1)
-        only_class = F.lit(self.only_class).cast("int").alias("only_class")
-        one_row.select(only_class).write.parquet(f"{folder}/classes")
+        only_class = F.lit(self.only_class).cast("int")
+        classes = one_row(self.codes.table.sparkSession, only_class=only_class)
+        classes.write.parquet(f"{folder}/classes")
         if self.forest is not None:
             self.forest.save(f"{folder}/forest")
 

@@ -1,6 +1,6 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -13,6 +13,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.tvf.inline(F.array().cast(ArrayType(StructType.fromDDL(schema)))).limit(0)
 
 
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of constants."""
+    return spark.range(0, 1, numPartitions=1).withColumns(columns).select(*columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
