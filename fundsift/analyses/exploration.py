@@ -1,14 +1,13 @@
 """A first look at delivered CSV files, before anything is validated or stored."""
 
-import csv
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsift.functions.columns import descending, or_zero
 from fundsift.operators.ranking import ranked
 from fundsift.operators.stacking import stack_named
-from fundsift.sources.csv_files import split_record
+from fundsift.sources.csv_files import split_fields
+from fundsift.sources.schemas import PAYMENT_FIELDS
 from fundsift.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -38,10 +37,11 @@ def _label_counts(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     counted = lines.where("line_text != ''").select("line_text", F.lit(1).alias("n"))
     discounted = headers.select("line_text", F.lit(-1).alias("n"))
-    label = F.expr("if(record.misshapen IS NULL, nullif(record.is_laundering, ''), NULL)")
+    is_whole = F.size("fields") == len(PAYMENT_FIELDS)
+    label = F.when(is_whole, F.nullif(F.element_at("fields", -1), F.lit("")))
     return (
         counted.union(discounted)
-        .withColumn("record", split_record(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .groupBy(label.alias("item"))
         .agg(F.sum("n").alias("n"))
         .where("n > 0")
@@ -58,8 +58,9 @@ def explore_lines(lines: DataFrame, preview_rows: int = 5) -> DataFrame:
     headers = heads.where("is_header")
     labels = materialize(_label_counts(lines, headers))
 
-    header = headers.orderBy("file_name").first()
-    names = next(csv.reader([header.line_text.removeprefix(_BYTE_ORDER_MARK)])) if header else []
+    header_fields = split_fields(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)))
+    header = headers.orderBy("file_name").select(header_fields).first()
+    names = header[0] if header else []
     columns = lines.sparkSession.tvf.posexplode(F.lit(names).cast("array<string>"))
     shape = labels.agg(or_zero(F.sum("n")).alias("lines")).selectExpr(
         f"stack(2, 1, 'rows', lines, 2, 'columns', {len(names)}L) AS (position, item, n)"

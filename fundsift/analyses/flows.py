@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsift.functions.columns import most_frequent, or_zero, sum_where
+from fundsift.functions.columns import most_frequent, sum_where
 from fundsift.functions.money import ratio, summable, total
 from fundsift.functions.payments import (
     CURRENCY_PAIR,

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters do not copy the expression into each condition."""
+    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+
+
 def or_zero(column: ColumnOrName) -> Column:
     """The number itself, or zero of the same type in place of null."""
     return F.coalesce(column, F.lit(0))

@@ -1,5 +1,6 @@
 """The anomaly model: learns what payments usually look like, without labels, and flags the rest."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +70,19 @@ class AnomalyModel:
 
 
 def fit_anomaly_model(
-    payments: DataFrame, settings: IsolationSettings = DEFAULT_ISOLATION
+    payments: DataFrame,
+    settings: IsolationSettings = DEFAULT_ISOLATION,
+    keep: Sequence[str] | None = None,
 ) -> tuple[AnomalyModel, DataFrame]:
     """Learn from all payments; return the model and those payments as it scores them.
 
     The threshold is a quantile of all scores, so fitting has to score every payment anyway. It
-    does so once.
+    does so once and stores the scores with ``txn_id`` and the ``keep`` columns, by default all.
     """
     codes = CodeBook.learn(payments, CODED_COLUMNS)
     forest = IsolationForest.grow(with_features(payments, codes), "txn_id", settings)
-    rated = materialize(_normality(with_features(use_all_cores(payments), codes), forest))
+    rated = _normality(with_features(use_all_cores(payments), codes), forest)
+    rated = materialize(rated if keep is None else rated.select("txn_id", *keep, "normality"))
     quantile = low_quantile(rated, "normality", "txn_id", settings.contamination)
     # With nothing to learn from, no score can fall below the threshold.
     threshold = -1.0 if quantile is None else quantile

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from fundsift.analyses.rules import DEFAULT_LIMITS, RuleLimits, converted_pair
 from fundsift.functions.columns import or_zero, sum_where
 from fundsift.functions.money import percent
-from fundsift.functions.payments import SENDER, is_labelled, mismatch_flag
+from fundsift.functions.payments import CURRENCY_PAIR, SENDER, is_labelled, mismatch_flag
 from fundsift.operators.ranking import ranked
 
+# What these functions read of a payment, besides its id and score.
+COLUMNS_USED = (*SENDER, "to_bank", "amount_paid", *CURRENCY_PAIR, "payment_format", "is_laundering")
+
 
 def _is_flagged() -> Column:
     return F.col("anomaly_score") < 0

@@ -6,11 +6,14 @@ carry their numbers in a struct called ``features``.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ _NODE_ARROW_SCHEMA = pa.schema(
 # A forest is broadcast for scoring, so its size is limited: it has under two nodes per sampled row.
 MAX_SAMPLED_ROWS = 1_000_000
 
+# For scoring, a branch is a leaf's number or (column, threshold, left branch, right branch). These
+# are plain values, so executors need not import this module to read the broadcast.
+_Branch = np.integer | tuple
+
 
 @dataclass(frozen=True)
 class IsolationSettings:
@@ -105,53 +112,38 @@ def _grow_trees(
     return hands.groupBy("tree_id").applyInArrow(grow, NODE_SCHEMA)
 
 
-def expected_depth(rows: np.ndarray) -> np.ndarray:
+def expected_depth(rows: int) -> float:
     """The mean number of further cuts that it takes to isolate one of so many rows."""
-    many = np.maximum(rows, 3)
-    harmonic = np.log(many - 1) + np.euler_gamma
-    return np.where(rows > 2, 2 * harmonic - 2 * (many - 1) / many, rows - 1)
+    if rows <= 2:
+        return rows - 1
+    return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-@dataclass(frozen=True)
-class _PaddedForest:
-    """Trees filled up to one depth, as arrays by tree and node, so all rows walk in step."""
+def _nested(nodes: dict[int, dict], names: Sequence[str]) -> tuple[_Branch, np.ndarray]:
+    """A tree's root, and each leaf's path length relative to what is usual for its sample."""
+    sampled = nodes[1]["n_rows"]
+    usual, leaf_number = expected_depth(sampled), np.min_scalar_type(sampled - 1).type
+    paths = []
 
-    depth: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    relative_path: np.ndarray
+    def branch(node_id: int) -> _Branch:
+        node = nodes[node_id]
+        if node["feature"] is None:
+            path = node_id.bit_length() - 1 + expected_depth(node["n_rows"])
+            paths.append(path / usual if usual else 1.0)
+            return leaf_number(len(paths) - 1)
+        children = branch(2 * node_id), branch(2 * node_id + 1)
+        return names.index(node["feature"]), node["threshold"], *children
 
-    @classmethod
-    def of(cls, nodes: pa.Table, names: Sequence[str]) -> "_PaddedForest":
-        table = nodes.to_pandas()
-        table["depth"] = np.log2(table.node_id).astype(int)
-        inner, leaves = table[table.feature.notna()], table[table.feature.isna()]
-        depth = max(table.depth, default=0)
-        shape = (table.tree_id.nunique(), 2 ** (depth + 1))
-
-        # Below a leaf the threshold is infinite, so rows fall straight down its left edge.
-        feature, threshold = np.zeros(shape, np.intp), np.full(shape, np.inf)
-        feature[inner.tree_id, inner.node_id] = inner.feature.map(list(names).index)
-        threshold[inner.tree_id, inner.node_id] = inner.threshold
-
-        relative_path = np.ones(shape)
-        usual = expected_depth(np.array(max(table.n_rows, default=1)))
-        if usual > 0:
-            bottom = leaves.node_id * 2 ** (depth - leaves.depth)
-            path = leaves.depth + expected_depth(leaves.n_rows)
-            relative_path[leaves.tree_id, bottom] = path / usual
-        return cls(depth, feature, threshold, relative_path)
-
-    def mean_relative_path(self, columns: np.ndarray) -> np.ndarray:
-        size = columns.shape[1]
-        values, row = columns.ravel(), np.arange(size)
-        paths = np.zeros(size)
-        for start, threshold, path in zip(self.feature * size, self.threshold, self.relative_path):
-            node = np.ones(size, np.intp)
-            for _ in range(self.depth):
-                node += node + (values[start[node] + row] > threshold[node])
-            paths += path[node]
-        return paths / len(self.feature) if len(self.feature) else np.ones(size)
+    return branch(1), np.array(paths)
+
+
+def _leaves_reached(branch: _Branch, columns: list[np.ndarray]) -> np.ndarray:
+    if not isinstance(branch, tuple):
+        return branch
+    column, threshold, left, right = branch
+    # Leaves are numbered from the left, so a maximum picks the side without branching.
+    to_the_right = (columns[column] > threshold).view(np.uint8) * _leaves_reached(right, columns)
+    return np.maximum(_leaves_reached(left, columns), to_the_right)
 
 
 class IsolationForest:
@@ -159,9 +151,15 @@ class IsolationForest:
 
     def __init__(self, nodes: DataFrame, names: Sequence[str]) -> None:
         self.nodes = nodes
-        padded = _PaddedForest.of(nodes.toArrow(), names)
-        # A broadcast holds plain values only, so that executors need not import this module.
-        self._arrays = nodes.sparkSession.sparkContext.broadcast(vars(padded))
+        self._names = names
+
+    @cached_property
+    def _trees(self) -> Broadcast:
+        by_tree = defaultdict(dict)
+        for node in self.nodes.toArrow().to_pylist():
+            by_tree[node["tree_id"]][node["node_id"]] = node
+        trees = [_nested(by_tree[tree_id], self._names) for tree_id in sorted(by_tree)]
+        return self.nodes.sparkSession.sparkContext.broadcast(trees)
 
     @classmethod
     def grow(
@@ -173,11 +171,14 @@ class IsolationForest:
 
     def isolation(self, features: str) -> Column:
         """A score between 0 and 1: near 1 for an outlier, and about 0.5 or less otherwise."""
-        arrays = self._arrays
+        trees = self._trees
 
         @F.arrow_udf("double")
         def mean_relative_path(rows: pa.Array) -> pa.Array:
-            columns = np.stack([column.to_numpy() for column in rows.flatten()])
-            return pa.array(_PaddedForest(**arrays.value).mean_relative_path(columns))
+            columns = [column.to_numpy() for column in rows.flatten()]
+            total = np.zeros(len(rows))
+            for root, paths in trees.value:
+                total += paths.take(_leaves_reached(root, columns))
+            return pa.array(total / len(trees.value) if trees.value else np.ones(len(rows)))
 
         return F.pow(2.0, -mean_relative_path(features))

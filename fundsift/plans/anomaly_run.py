@@ -39,11 +39,11 @@ class AnomalyRun:
 
 def train_anomaly_model(
     payments: DataFrame, warehouse: Warehouse, settings: IsolationSettings = DEFAULT_ISOLATION
-) -> tuple[AnomalyModel, DataFrame]:
-    """Fit a model and make it the warehouse's current one; return it and the scored payments."""
-    model, scored = fit_anomaly_model(payments, settings)
+) -> AnomalyModel:
+    """Fit a model and make it the warehouse's current one, without storing any scores."""
+    model, _ = fit_anomaly_model(payments, settings, keep=())
     warehouse.folder(ANOMALY_MODEL).publish(model.save)
-    return model, scored
+    return model
 
 
 def saved_anomaly_model(warehouse: Warehouse) -> AnomalyModel:
@@ -55,7 +55,8 @@ def run_anomaly_detection(
     payments: DataFrame, warehouse: Warehouse, settings: IsolationSettings = DEFAULT_ISOLATION
 ) -> AnomalyRun:
     """Store the model, all scores, their evaluation and three lists drawn from them."""
-    model, scored = train_anomaly_model(payments, warehouse, settings)
+    model, scored = fit_anomaly_model(payments, settings, keep=anomaly_findings.COLUMNS_USED)
+    warehouse.folder(ANOMALY_MODEL).publish(model.save)
     stored = warehouse.replace_tables(
         {
             ANOMALY_SCORES: scored.select(*_SCORE_COLUMNS),

@@ -1,5 +1,7 @@
 """Queries around the anomaly model. Each one that needs the model fits it on all payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsift.models import anomaly_findings, codes, payment_features
@@ -9,8 +11,10 @@ from fundsift.sources.tables import read_payments
 from fundsift.sources.warehouse import Warehouse
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scored = fit_anomaly_model(read_payments(spark, data_dir))
+def _scored(
+    spark: SparkSession, data_dir: str, keep: Sequence[str] = anomaly_findings.COLUMNS_USED
+) -> DataFrame:
+    _, scored = fit_anomaly_model(read_payments(spark, data_dir), keep=keep)
     return scored
 
 
@@ -39,7 +43,7 @@ def anomaly_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag rate, confusion counts, recall and precision."""
-    return anomaly_findings.evaluation(_scored(spark, data_dir))
+    return anomaly_findings.evaluation(_scored(spark, data_dir, keep=["is_laundering"]))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,8 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalies_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags, and the known cases among them, in each payment format."""
-    return anomaly_findings.flags_by_format(_scored(spark, data_dir))
+    scored = _scored(spark, data_dir, keep=["payment_format", "is_laundering"])
+    return anomaly_findings.flags_by_format(scored)
 
 
 def anomalies_caught(spark: SparkSession, data_dir: str) -> DataFrame:

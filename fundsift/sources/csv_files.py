@@ -7,15 +7,15 @@ with its text, file and line number. Large files are read in parallel splits.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundsift.functions.columns import with_computed
 from fundsift.functions.parsing import parse_as
 from fundsift.operators.skew import broadcast_if_few, use_all_cores
-from fundsift.sources.schemas import PAYMENT_FIELDS, ddl
+from fundsift.sources.schemas import PAYMENT_FIELDS
 from fundsift.sources.scratch import materialize
 
 _FILE_OPTIONS = {"pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}", "lineSep": "\n"}
-_MISSHAPEN = "misshapen"
-_RECORD_SCHEMA = ddl(dict.fromkeys([*PAYMENT_FIELDS, _MISSHAPEN], "string"))
-_RECORD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
+# A field with the comma that ends it. Quotes count only if they enclose the whole field.
+_FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
 
 _SPLIT = ["file_name", "split_start"]
 # At Spark's default split size, this many splits are 128 TB of text.
@@ -53,27 +53,36 @@ def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
     return files.selectExpr(digest).first()[0]
 
 
-def split_record(line: Column) -> Column:
-    """The line's fields as text, bound by position; ``misshapen`` is set unless there are 11."""
-    return F.from_csv(line, _RECORD_SCHEMA, _RECORD_OPTIONS)
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line as an array of text.
+
+    Spark's ``from_csv`` fails the whole job on a line with too many commas, and cuts a line short
+    at the character that it uses as a line end.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _validated(lines: DataFrame) -> DataFrame:
     """Add the typed fields and ``reason``, the first fault. Only faulty lines keep their text."""
-    # Going through a generator keeps later filters from copying the parse into each condition.
-    split = lines.select("*", F.inline_outer(F.array(split_record(F.col("line_text")))))
-    typed = {name: parse_as(F.col(name), data_type) for name, data_type in PAYMENT_FIELDS.items()}
-    parsed = split.withColumns({f"_{name}": value for name, value in typed.items()})
-    faults = [f"WHEN {_MISSHAPEN} IS NOT NULL OR line_text = '' THEN 'field_count'"]
-    for name, data_type in PAYMENT_FIELDS.items():
+    typed, faults = {}, [f"WHEN size(fields) != {len(PAYMENT_FIELDS)} THEN 'field_count'"]
+    for place, (name, data_type) in enumerate(PAYMENT_FIELDS.items()):
+        text = f"get(fields, {place})"
+        typed[name] = parse_as(F.expr(text), data_type)
         if data_type != "string":
-            faults.append(f"WHEN {name} != '' AND _{name} IS NULL THEN '{name}'")
-    checked = parsed.selectExpr(
-        *lines.columns,
-        *(f"_{name} AS {name}" for name in PAYMENT_FIELDS),
-        f"CASE {' '.join(faults)} END AS reason",
+            faults.append(f"WHEN {name} IS NULL AND {text} != '' THEN '{name}'")
+    return (
+        with_computed(lines, "fields", split_fields(F.col("line_text")))
+        .withColumns(typed)
+        .withColumn("reason", F.expr(f"CASE {' '.join(faults)} END"))
+        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+        .drop("fields")
     )
-    return checked.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
 def _split_shifts(counted: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Every write goes to a new version folder and counts only once an empty marker of the same name
 exists::
 
-    payments/_commits/0000000002-full-5f1c09aa
+    payments/_commits/0000000/0000000002-full-5f1c09aa
     payments/0000000002-full-5f1c09aa/part-....parquet
 
 So a stopped job leaves the last good version in place, and readers never meet half of an update.
@@ -11,8 +11,9 @@ Nothing is deleted: how long superseded records are kept is a compliance decisio
 has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile, islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ from fundsift.sources.tables import empty_table
 _FULL = "full"
 _PART = "part"
 _VERSION = "_version"
+_MARKERS_PER_PAGE = 1_000
 
 
 class VersionedFolder:
@@ -35,44 +37,49 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_commits")
+    def _commits(self) -> Iterator[str]:
+        """Finished versions, newest first. A stream's old markers are not listed unless needed."""
+        log = f"{self.path}/_commits"
+        for page in reversed(list_names(self.spark, log)):
+            yield from reversed(list_names(self.spark, f"{log}/{page}"))
 
     def _next_version(self) -> int:
-        commits = self._commits()
-        return int(commits[-1].split("-")[0]) + 1 if commits else 1
+        return int(next(self._commits(), "0").split("-")[0]) + 1
 
     def _commit(self, write: Callable[[str], None], label: str) -> str:
-        name = f"{self._next_version():010d}-{label}-{uuid4().hex[:8]}"
+        version = self._next_version()
+        name = f"{version:010d}-{label}-{uuid4().hex[:8]}"
         write(f"{self.path}/{name}")
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
+        create_marker(self.spark, f"{self.path}/_commits/{version // _MARKERS_PER_PAGE:07d}/{name}")
         return f"{self.path}/{name}"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return any(self._commits())
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Replace the content by what ``write`` puts in the folder it is given; return that."""
         return self._commit(write, _FULL)
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the present content, oldest first."""
-        commits = self._commits()
-        if not commits:
+        """The folders that hold the present content, newest first."""
+        folders = []
+        for name in self._commits():
+            folders.append(f"{self.path}/{name}")
+            if f"-{_FULL}-" in name:
+                break
+        if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        full = [index for index, name in enumerate(commits) if name.split("-")[1] == _FULL]
-        return [f"{self.path}/{name}" for name in commits[max(full, default=0) :]]
+        return folders
 
     def latest_folder(self) -> str:
         """The folder of the last finished write."""
-        return self.current_folders()[-1]
+        return self.current_folders()[0]
 
     def superseded_folders(self) -> list[str]:
         """Finished versions that no new reader needs, for a retention job to archive."""
-        current = set(self.current_folders())
-        finished = (f"{self.path}/{name}" for name in self._commits())
-        return [folder for folder in finished if folder not in current]
+        older = dropwhile(lambda name: f"-{_FULL}-" not in name, self._commits())
+        return [f"{self.path}/{name}" for name in islice(older, 1, None)]
 
 
 class Table(VersionedFolder):
@@ -110,9 +117,9 @@ class Table(VersionedFolder):
         return reader.parquet(self.publish(write))
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one micro-batch, unless an earlier attempt already did."""
+        """Add the rows of one micro-batch, unless the last attempt at that batch already did."""
         label = f"{_PART}{batch_id}"
-        if all(name.split("-")[1] != label for name in self._commits()):
+        if f"-{label}-" not in next(self._commits(), ""):
             self._commit(rows.write.parquet, label)
         else:
             # A stream's state moves on only when its micro-batch is computed.

@@ -112,6 +112,7 @@ def payment_lines() -> list[dict]:
     }
     odd = [csv_line(good, **{name: text}) for name, texts in faults.items() for text in texts]
     odd += [None, "", " ", HEADER, "," * 10, "," * 11, csv_line(good)[:40], csv_line(good) + ",x"]
+    odd += ["," * 30_000, *(csv_line(good, to_account=text) for text in ("a\uffffb", '"', "a\\"))]
     usual = [csv_line(row) for row in payments()[:300]]
     files = {
         "b.csv": [HEADER, *usual[:200], *odd],

@@ -1,6 +1,6 @@
 """Graph searches on shapes whose answer is known: long chains, rings, hubs and planted groups."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
@@ -110,4 +110,7 @@ def test_planted_schemes_are_found_and_near_misses_are_not(spark):
     found = schemes.scatter_gather_schemes(payments_frame(spark, book))
     columns = ["origin", "destination", "branches", "layers", "amount_split", "labelled_share"]
     expected = [("PLAIN", "PLAIN END", 3, 1, 27_000, 1 / 3), ("DEEP", "DEEP END", 3, 2, 27_000, 0.0)]
-    assert_rows(found.select(columns), expected)
+    assert_rows(found.select(columns), 3 * expected)
+    for route in found.collect():
+        steps = [(book[txn_id]["from_account"], book[txn_id]["to_account"]) for txn_id in route.txn_ids]
+        assert steps == list(pairwise([route.origin, *route.middlemen, route.destination]))

@@ -40,7 +40,8 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(warehouse):
         warehouse.table("figures").read()
 
 
-def test_a_repeated_batch_is_appended_once(spark, warehouse):
+def test_a_repeated_batch_is_appended_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("fundsift.sources.warehouse._MARKERS_PER_PAGE", 2)
     table = warehouse.table("log", SCHEMA)
     for batch_id in (1, 10, 10):
         table.append_once(frame(spark, [("batch", batch_id)], SCHEMA), batch_id)
