@@ -1,4 +1,8 @@
-"""A first look at delivered CSV files, before anything is validated or stored."""
+"""A first look at delivered CSV files, before anything is validated or stored.
+
+The files are read whole once, to count. A line cannot tell that it is a header, so all lines are
+counted and each file's first is taken off again. Only the leading files are read a second time.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,41 +15,50 @@ from fundsift.sources.schemas import PAYMENT_FIELDS
 from fundsift.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_LINE_ORDER = ("split_start", "read_order")
-
+_LINE_ORDER = ["file_name", "split_start", "read_order"]
 
-def _file_heads(lines: DataFrame, rows: int) -> DataFrame:
-    """Each file's header and at least its first ``rows`` data lines, without the empty ones.
 
-    Spark applies the row limit in each task before the shuffle, so only these lines move.
-    """
-    ordered = lines.withColumn("read_order", F.monotonically_increasing_id())
-    alike = Window.partitionBy("file_name", F.col("line_text") == "").orderBy(*_LINE_ORDER)
-    in_file = Window.partitionBy("file_name").orderBy(*_LINE_ORDER)
-    return (
-        ordered.withColumn("nth", F.row_number().over(alike))
-        .where(F.col("nth") <= rows + 1)
-        .withColumn("is_header", F.row_number().over(in_file) == 1)
-        .where("line_text != ''")
-    )
+def _in_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def _label_counts(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines by their label text, which is null if it is empty or the line is misshapen.
+def _tallies(lines: DataFrame) -> DataFrame:
+    """Non-empty lines ``n`` per file and label ``item``, and a row of -1 for each such header.
 
-    A line cannot tell that it is a header, so all are counted and the headers taken off again.
+    The label is null if it is empty or the line has the wrong number of fields.
     """
-    counted = lines.where("line_text != ''").select("line_text", F.lit(1).alias("n"))
-    discounted = headers.select("line_text", F.lit(-1).alias("n"))
     is_whole = F.size("fields") == len(PAYMENT_FIELDS)
     label = F.when(is_whole, F.nullif(F.element_at("fields", -1), F.lit("")))
-    return (
-        counted.union(discounted)
+    kinds = materialize(
+        _in_order(lines)
         .withColumn("fields", split_fields(F.col("line_text")))
-        .groupBy(label.alias("item"))
-        .agg(F.sum("n").alias("n"))
-        .where("n > 0")
+        .groupBy("file_name", F.expr("line_text != '' AS filled"), label.alias("item"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(if(split_start = 0, read_order, NULL)) AS since"))
     )
+    in_file = Window.partitionBy("file_name").orderBy(F.asc_nulls_last("since"))
+    headers = kinds.withColumn("nth", F.row_number().over(in_file)).where("nth = 1 AND filled")
+    counted = kinds.where("filled").select("file_name", "item", "n")
+    return counted.union(headers.select("file_name", "item", F.lit(-1)))
+
+
+def _column_names(lines: DataFrame, files: DataFrame) -> list[str]:
+    headed = files.where("has_header").orderBy("file_name").first()
+    if headed is None:
+        return []
+    opening = lines.where((F.col("file_name") == headed.file_name) & (F.col("split_start") == 0))
+    header = _in_order(opening).orderBy(_LINE_ORDER).limit(1)
+    return header.select(split_fields(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)))).first()[0]
+
+
+def _preview(lines: DataFrame, files: DataFrame, rows: int) -> DataFrame:
+    leading = files.where("data_lines > 0").orderBy("file_name").take(rows)
+    in_leading = F.col("file_name").isin([file.file_name for file in leading])
+    in_headed = F.col("file_name").isin([file.file_name for file in leading if file.has_header])
+    filled = lines.where(in_leading & (F.col("line_text") != ""))
+    opening = ranked(_in_order(filled), _LINE_ORDER, top=2 * rows)
+    opens_file = F.row_number().over(Window.partitionBy("file_name").orderBy("position")) == 1
+    data_lines = opening.withColumn("is_header", in_headed & opens_file).where("NOT is_header")
+    return ranked(data_lines, _LINE_ORDER, top=rows)
 
 
 def explore_lines(lines: DataFrame, preview_rows: int = 5) -> DataFrame:
@@ -54,23 +67,19 @@ def explore_lines(lines: DataFrame, preview_rows: int = 5) -> DataFrame:
     Takes the result of :func:`fundsift.sources.csv_files.read_lines`. Lines count whether they
     are valid or not. Column names come from the first file that has a header.
     """
-    heads = materialize(_file_heads(lines, preview_rows))
-    headers = heads.where("is_header")
-    labels = materialize(_label_counts(lines, headers))
-
-    header_fields = split_fields(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)))
-    header = headers.orderBy("file_name").select(header_fields).first()
-    names = header[0] if header else []
-    columns = lines.sparkSession.tvf.posexplode(F.lit(names).cast("array<string>"))
-    shape = labels.agg(or_zero(F.sum("n")).alias("lines")).selectExpr(
-        f"stack(2, 1, 'rows', lines, 2, 'columns', {len(names)}L) AS (position, item, n)"
+    tallies = _tallies(lines)
+    files = tallies.groupBy("file_name").agg(
+        F.expr("sum(n) AS data_lines"), F.expr("min(n) < 0 AS has_header")
     )
-    preview = ranked(heads.where("NOT is_header"), ["file_name", *_LINE_ORDER], top=preview_rows)
+    labels = tallies.dropna(subset="item").groupBy("item").agg(F.expr("sum(n) AS n")).where("n > 0")
+    names = _column_names(lines, files)
+    columns = lines.sparkSession.tvf.posexplode(F.lit(names).cast("array<string>"))
+    shape = f"stack(2, 1, 'rows', lines, 2, 'columns', {len(names)}L) AS (position, item, n)"
     sections = {
-        "shape": shape,
+        "shape": tallies.agg(or_zero(F.sum("n")).alias("lines")).selectExpr(shape),
         "column": columns.selectExpr("pos + 1 AS position", "col AS item"),
-        "preview": preview.selectExpr("position", "line_text AS item"),
-        "label": ranked(labels.dropna(subset="item"), [*descending("n"), "item"]),
+        "preview": _preview(lines, files, preview_rows).selectExpr("position", "line_text AS item"),
+        "label": ranked(labels, [*descending("n"), "item"]),
     }
     return stack_named("section", sections).select(
         "section", F.col("position").cast("int"), "item", "n"

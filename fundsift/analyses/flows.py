@@ -1,18 +1,11 @@
-"""Where money goes: both sides of each payment, summed by account, bank and currency pair."""
+"""Where money goes: both sides of each payment, summed by account and by bank."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsift.functions.columns import most_frequent, sum_where
-from fundsift.functions.money import ratio, summable, total
-from fundsift.functions.payments import (
-    CURRENCY_PAIR,
-    is_conversion,
-    is_labelled,
-    is_transfer,
-    txn_date,
-)
-from fundsift.operators.ranking import group_quantile
+from fundsift.functions.money import summable
+from fundsift.functions.payments import CURRENCY_PAIR, is_labelled, is_transfer, txn_date
 
 
 def both_sides(rows: DataFrame, **sides: tuple[str, str]) -> DataFrame:
@@ -106,20 +99,3 @@ def bank_exposure(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     figures = traffic.columns[1:]
     return traffic.join(names, "bank_id", "left").select("bank_id", "bank_name", *figures)
-
-
-def currency_corridors(payments: DataFrame) -> DataFrame:
-    """Volume, known laundering and the exact median rate paid for each kind of conversion."""
-    conversions = payments.where(is_conversion())
-    volumes = conversions.groupBy(*CURRENCY_PAIR).agg(
-        F.count("*").alias("conversions"),
-        F.count_if(is_labelled()).alias("fraud_count"),
-        F.count_distinct("from_account").alias("senders"),
-        total("amount_paid").alias("total_paid"),
-        total("amount_received").alias("total_received"),
-    )
-    rates = conversions.where("amount_paid > 0 AND amount_received > 0").withColumn(
-        "rate", ratio("amount_received", "amount_paid")
-    )
-    medians = group_quantile(rates, CURRENCY_PAIR, "rate", "txn_id", 0.5)
-    return volumes.join(medians, list(CURRENCY_PAIR), "left").withColumnRenamed("rate", "median_rate")

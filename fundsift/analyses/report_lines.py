@@ -89,7 +89,9 @@ def _format_lines(payments: DataFrame) -> DataFrame:
 
 def _sections(payments: DataFrame, limits: RuleLimits, top: int | None) -> dict[int, DataFrame]:
     totals = materialize(portfolio.sender_totals(payments))
-    splitting = _with_figures(rules.structuring(payments, limits), "wire_count", cents("total_sent"))
+    splitting = _with_figures(
+        rules.structuring(payments, limits), "wire_count", cents("total_sent")
+    )
     racing = _with_figures(
         totals.where(limits.is_high_velocity("total_wires")), "total_wires", cents("total_amount")
     )

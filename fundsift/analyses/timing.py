@@ -103,6 +103,37 @@ def payment_history_context(payments: DataFrame, span: timedelta = 7 * DAY) -> D
     )
 
 
+def dormant_reactivations(
+    payments: DataFrame, silence: timedelta = 14 * DAY, min_amount: Decimal = Decimal(10_000)
+) -> DataFrame:
+    """Payments with which an account that sent nothing for ``silence`` outdoes all it sent before.
+
+    Bought and hijacked accounts tend to lie idle until they are needed.
+    """
+    histories = scan(
+        _timed(payments).where(F.isnotnull("from_account")),
+        ["from_account"],
+        TIME_ORDER,
+        silent_since=max_of("txn_time").before(),
+        earlier_wires=row_count().before(),
+        earlier_max=max_of("amount_paid").before(),
+    )
+    paid = F.col("amount_paid")
+    return (
+        histories.where(F.col("txn_time") >= F.col("silent_since") + interval(silence))
+        .where((paid >= min_amount) & (paid > or_zero("earlier_max")))
+        .select(
+            "txn_id",
+            *SENDER,
+            "txn_time",
+            "amount_paid",
+            "silent_since",
+            "earlier_wires",
+            "earlier_max",
+        )
+    )
+
+
 def dispersal_after_fraud(payments: DataFrame, span: timedelta = DAY) -> DataFrame:
     """What the receiver of each known laundering payment sends on to others within ``span``."""
     timed = _timed(payments)

@@ -115,6 +115,7 @@ def account_communities(payments: DataFrame, levels: int = LEVELS) -> DataFrame:
         .fillna(0)
     )
     riskiest_first = [*descending("fraud_share"), *descending("fraud_wires"), "community_id"]
-    described = join_lookup(members, ranked(communities, riskiest_first), ["community"], ["account"])
+    ranking = ranked(communities, riskiest_first)
+    described = join_lookup(members, ranking, ["community"], spread_by=["account"])
     names = {"account": "account_number", "position": "community_rank"}
     return described.drop("community").withColumnsRenamed(names)

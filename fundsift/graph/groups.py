@@ -33,7 +33,7 @@ def _leaders(edges: DataFrame, draw: str, symmetric: bool) -> DataFrame:
             followers = state.selectExpr("account", "best.leader")
             # A leader that follows nobody has no news, which keeps the largest followings out of
             # this join. Both sides are plain rows, so adaptive execution splits any other.
-            overtaken = state.where("account != best.leader").selectExpr("account AS leader", "best")
+            overtaken = state.selectExpr("account AS leader", "best").where("leader != best.leader")
             offers = [
                 links.follow(changed).selectExpr("dst AS account", "best"),
                 followers.join(overtaken, "leader").drop("leader"),

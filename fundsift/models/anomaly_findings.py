@@ -10,7 +10,14 @@ from fundsift.functions.payments import CURRENCY_PAIR, SENDER, is_labelled, mism
 from fundsift.operators.ranking import ranked
 
 # What these functions read of a payment, besides its id and score.
-COLUMNS_USED = (*SENDER, "to_bank", "amount_paid", *CURRENCY_PAIR, "payment_format", "is_laundering")
+COLUMNS_USED = (
+    *SENDER,
+    "to_bank",
+    "amount_paid",
+    *CURRENCY_PAIR,
+    "payment_format",
+    "is_laundering",
+)
 
 
 def _is_flagged() -> Column:

@@ -80,5 +80,6 @@ def score_reasons(
     return (
         risky.join(credited, "from_account")
         .select(*account, F.posexplode(F.sort_array(F.array(*reasons), asc=False)))
-        .selectExpr(*account, "pos + 1 AS position", "col.feature", "col.feature_value", "col.points")
+        .withColumn("position", F.col("pos") + 1)
+        .select(*account, "position", "col.feature", "col.feature_value", "col.points")
     )

@@ -28,7 +28,7 @@ def write_case_files(
     warehouse: Warehouse,
     limits: RuleLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Store a table of structuring cases and one of their supporting payments; return the latter."""
+    """Store the structuring cases and their supporting payments; return the latter."""
     evidence = cases.structuring_evidence(payments, accounts, limits)
     stored = warehouse.table(CASE_PAYMENTS).replace(evidence)
     case_columns = [*SENDER, "owner_id", "owner_name", "case_wires", "case_total"]

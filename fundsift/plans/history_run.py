@@ -22,6 +22,10 @@ _COLUMNS = {
 }
 
 
+def _largest(payments: DataFrame, measure: str, top: int) -> DataFrame:
+    return ranked(payments, [*descending(measure), "txn_id"], top)
+
+
 def _top_accounts(payments: DataFrame, top: int) -> DataFrame:
     """Whoever outranks a listed sender is listed too, so ranking the short list is exact."""
     senders = history.labelled_account_stats(payments)
@@ -37,8 +41,8 @@ def run_history(payments: DataFrame, warehouse: Warehouse, top: int = 15) -> Lis
     payments with a successor (``next_wire``, the change) and the senders (``account_rank``).
     """
     labelled = materialize(payments.where(is_labelled()))
-    spikes = ranked(history.amount_spikes(payments), [*descending("pct_of_previous"), "txn_id"], top)
-    next_wires = ranked(history.next_wire(labelled), [*descending("current_amount"), "txn_id"], top)
+    spikes = _largest(history.amount_spikes(payments), "pct_of_previous", top)
+    next_wires = _largest(history.next_wire(labelled), "current_amount", top)
     figures = {
         "amount_rank": (history.rank_by_amount(labelled), "rank_by_amount"),
         "running_total": (history.running_total(labelled), "running_total"),

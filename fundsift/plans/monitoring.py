@@ -16,6 +16,8 @@ from fundsift.sources.warehouse import Warehouse
 
 FINISHED_STAGES = "_finished_stages"
 
+_PaymentsJob = Callable[[DataFrame, Warehouse], object]
+
 logger = logging.getLogger(__name__)
 
 
@@ -33,7 +35,7 @@ class _Stage:
 def _stages(delivery: str, warehouse: Warehouse, bank: str, date: str) -> list[_Stage]:
     payments = warehouse.table(load.PAYMENTS).read
 
-    def on_payments(name: str, job: Callable[[DataFrame, Warehouse], object], output: str) -> _Stage:
+    def on_payments(name: str, job: _PaymentsJob, output: str) -> _Stage:
         return _Stage(name, lambda: job(payments(), warehouse), warehouse.table(output).read)
 
     return [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsift.analyses import cases, report_lines, rule_tuning, rules, timing
+from fundsift.analyses import cases, exchange, report_lines, rule_tuning, rules, timing
 from fundsift.plans import casework, report, rule_run
 from fundsift.sources.tables import read_payments, read_table
 from fundsift.sources.warehouse import Warehouse
@@ -42,6 +42,16 @@ def velocity_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.velocity_peak(read_payments(spark, data_dir))
 
 
+def structuring_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders of three or more payments worth 9,000 to 9,999 dollars, in any currency."""
+    return exchange.structuring_by_value(read_payments(spark, data_dir))
+
+
+def off_market_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions at a rate more than a tenth off the usual one for their currency pair."""
+    return exchange.off_market_conversions(read_payments(spark, data_dir))
+
+
 def owner_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners who spread structuring over several of their accounts."""
     return cases.owner_structuring(*_payments_and_accounts(spark, data_dir))

@@ -56,6 +56,11 @@ def payment_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.payment_history_context(read_payments(spark, data_dir))
 
 
+def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account's largest payment so far, of 10,000 or more, after two weeks of silence."""
+    return timing.dormant_reactivations(read_payments(spark, data_dir))
+
+
 def dispersal_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast and how much the receiver of each known laundering payment sends on."""
     return timing.dispersal_after_fraud(read_payments(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsift.analyses import estimates, flows, portfolio
+from fundsift.analyses import estimates, exchange, flows, portfolio
 from fundsift.sources.tables import read_payments, read_table
 
 
@@ -28,7 +28,7 @@ def fraud_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money, the known cases and the median rate of each currency conversion."""
-    return flows.currency_corridors(read_payments(spark, data_dir))
+    return exchange.currency_corridors(read_payments(spark, data_dir))
 
 
 def bank_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

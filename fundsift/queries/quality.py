@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsift.analyses import cases, portfolio, quality
+from fundsift.models.drift import payment_drift
 from fundsift.plans.adhoc import run_sql
 from fundsift.sources import csv_files
 from fundsift.sources.tables import read_payments, read_table
@@ -30,6 +31,12 @@ def payment_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.rejected_lines(csv_files.archived_records(lines))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a new delivery's mix of currencies, formats and sizes is from the stored payments."""
+    records = csv_files.archived_records(read_table(spark, data_dir, "payment_lines"))
+    return payment_drift(read_payments(spark, data_dir), csv_files.accepted_records(records))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, fraud and legitimate counts of the payments table, and its fraud rate."""
     return portfolio.load_summary(read_payments(spark, data_dir))

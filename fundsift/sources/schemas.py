@@ -51,6 +51,7 @@ TABLE_SCHEMAS = {
     "wire_batches": "batch_id bigint, file_name string, received_at timestamp_ntz, xml_text string",
     "stored_wires": f"wire_id string, {ddl(MESSAGE_FIELDS)}, parsed_at timestamp_ntz",
     "accounts": (
-        "account_number string, bank_id bigint, bank_name string, owner_id bigint, owner_name string"
+        "account_number string, bank_id bigint, bank_name string, "
+        "owner_id bigint, owner_name string"
     ),
 }

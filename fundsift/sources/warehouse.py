@@ -173,7 +173,7 @@ class KeyedTable(VersionedFolder):
         self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of all rows that have one of their keys; return them as stored."""
+        """Store ``rows`` in place of all rows with one of their keys; return them as stored."""
         stored = self._write(rows, _PART)
         if len(self.current_folders()) > self.max_parts:
             self.replace(self.read())
@@ -212,5 +212,8 @@ class Warehouse:
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side and return them as stored."""
-        stored = side_by_side(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
-        return dict(zip(tables, stored))
+
+        def replace(name: str) -> DataFrame:
+            return self.table(name).replace(tables[name])
+
+        return dict(zip(tables, side_by_side(self.spark, replace, tables)))

@@ -9,6 +9,7 @@ import csv
 import io
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from random import Random
 from xml.sax.saxutils import escape
 
@@ -22,7 +23,7 @@ HEADER = (
 )
 
 # The last two sort one way by code point and the other way in UTF-16.
-_ODD_TEXT = [None, "", " ", "café", "café", 'a&b<c>,"d"', "x" * 300, "～", "\U0001f600"]
+_ODD_TEXT = [None, "", " ", "café", "cafe\u0301", 'a&b<c>,"d"', "x" * 300, "\uFF5E", "\U0001f600"]
 _ACCOUNTS = [f"A{number:02}" for number in range(70)] + ["8000E1230", "000000012", "hot", "HOT "]
 _CURRENCIES = ["Euro"] * 6 + ["Yen", "US Dollar"]
 _FORMATS = ["ACH", "Wire", "Wire", "Cash", "Credit Card", "wire"]
@@ -65,7 +66,10 @@ def payments() -> list[dict]:
     rows += [dict.fromkeys(PAYMENT_FIELDS)] * 2
     rows += [payment("OLD", txn_time=datetime(1969, 12, 31, 23, 59), is_laundering=1)] * 51
     for name, size in (("PAIR", 2), ("RING", 7)):
-        rows += [payment(f"{name}{n}", f"{name}{(n + 1) % size}", is_laundering=1) for n in range(size)]
+        ring = [f"{name}{place % size}" for place in range(size + 1)]
+        rows += [payment(*step, is_laundering=1) for step in pairwise(ring)]
+    for name, silence in (("WOKEN", 14 * 24), ("DOZING", 14 * 24 - 1)):
+        rows += [payment(name), payment(name, amount=10_000, txn_time=at(hours=silence))]
     rows.append(payment("PAIR0", "RING3", is_laundering=1))
     random.shuffle(rows)
     return [{"txn_id": 61 * number, **row} for number, row in enumerate(rows)]
@@ -103,7 +107,7 @@ def csv_line(row: dict, **texts: str) -> str:
 def payment_lines() -> list[dict]:
     good = payment("A01")
     faults = {
-        "txn_time": ["2024/02/30 10:00", "2024/3/4 10:00", "2024/03/04 10:00:00", " ", "2024-03-04"],
+        "txn_time": ["2024/02/30 10:00", "2024/3/4 10:00", "2024/03/04 10:00:00", " ", "today"],
         "from_bank": ["007", " +7 ", "1.0", "7x", str(2**63), " "],
         "to_bank": ["-0", "0x10", "1e3"],
         "amount_received": ["1,250.00", "nan", ".5", "5.", "1e18", "1e3d"],
@@ -117,7 +121,7 @@ def payment_lines() -> list[dict]:
     files = {
         "b.csv": [HEADER, *usual[:200], *odd],
         "B.csv": ["", *usual[200:]],
-        "a only header.csv": ["﻿" + HEADER.upper()],
+        "a only header.csv": ["\uFEFF" + HEADER.upper()],
         "no+header%20.csv": usual[:3],
     }
     return [
@@ -169,8 +173,8 @@ def wire_batches() -> list[dict]:
         batch(*whole[:40]),
     ]
     return [
-        {"batch_id": 3 * number, "file_name": f"{9 - number}.xml", "received_at": at(), "xml_text": xml}
-        for number, xml in enumerate(documents)
+        {"batch_id": 3 * n, "file_name": f"{9 - n}.xml", "received_at": at(), "xml_text": xml}
+        for n, xml in enumerate(documents)
     ]
 
 

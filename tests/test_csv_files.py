@@ -24,7 +24,7 @@ def delivery(tmp_path):
 
 def test_fields_are_bound_by_position_and_accounts_stay_text(delivery, warehouse):
     lines = [
-        "﻿" + HEADER,
+        "\uFEFF" + HEADER,
         '2024/03/10 02:30,010,8000E1230,+21,000000012,9.5e3, Euro,0.0000005,"a,""b""",ACH,1',
         ",,,,,,,,,,",
         "",
@@ -88,10 +88,12 @@ def test_the_load_check_notices_lost_rows_and_gaps(spark):
 def test_exploring_counts_lines_whether_valid_or_not(spark, delivery):
     lines = [csv_line(payment(f"A{n}"), is_laundering=label) for n, label in enumerate("00x10")]
     (delivery / "1.csv").write_text("\n".join(["", "", "short", *lines[:2]]))
-    (delivery / "2.csv").write_text("\n".join(['﻿Account,"Bank, to",Account', *lines[2:]]))
+    (delivery / "2.csv").write_text("\n".join(['\uFEFFAccount,"Bank, to",Account', *lines[2:]]))
     (delivery / "3.csv").write_text(HEADER)
+    names = ["Account", "Bank, to", "Account"]
     expected = [("shape", 1, "rows", 6), ("shape", 2, "columns", 3)]
-    expected += [("column", n, name, None) for n, name in enumerate(["Account", "Bank, to", "Account"], 1)]
+    expected += [("column", n, name, None) for n, name in enumerate(names, 1)]
     expected += [("preview", n, line, None) for n, line in enumerate(["short", *lines[:4]], 1)]
     expected += [("label", 1, "0", 3), ("label", 2, "1", 1), ("label", 3, "x", 1)]
-    assert_rows(explore_lines(read_lines(spark, str(delivery))), expected)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 64):
+        assert_rows(explore_lines(read_lines(spark, str(delivery))), expected)

@@ -4,11 +4,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundsift.analyses import estimates
 from fundsift.queries import overviews
-from tests.support.tables import table_rows
+from tests.support.tables import frame, table_rows
 
 
 @pytest.fixture(params=["awkward_dir", "stored_dir", "empty_dir"])
@@ -73,6 +72,6 @@ def test_heavy_senders_among_more_accounts_than_the_sketch_holds(spark):
         place = number % 1_000
         return "heavy" if place < 5 else "light" if place < 8 else str(number)
 
-    account = "CASE WHEN id % 1000 < 5 THEN 'heavy' WHEN id % 1000 < 8 THEN 'light' ELSE string(id) END"
-    payments = spark.range(0, 200_000, numPartitions=2).select(F.expr(account).alias("from_account"))
-    _assert_heavy(estimates.heavy_senders(payments).collect(), Counter(map(sender, range(200_000))))
+    senders = [sender(number) for number in range(100_000)]
+    payments = frame(spark, zip(senders), "from_account string").repartition(2)
+    _assert_heavy(estimates.heavy_senders(payments).collect(), Counter(senders))

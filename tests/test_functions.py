@@ -69,15 +69,16 @@ def test_times_must_be_real_and_fully_written(spark):
         "2024/02/29 23:59": datetime(2024, 2, 29, 23, 59),
         "2024/03/10 02:30": datetime(2024, 3, 10, 2, 30),
     }
-    expected |= dict.fromkeys(
-        ["2023/02/29 10:00", "2024/3/4 10:00", "2024/03/04 24:00", "2024/03/04 10:00 ", "2024/03/04"]
-    )
+    expected |= dict.fromkeys(["2023/02/29 10:00", "2024/03/04 24:00"])
+    expected |= dict.fromkeys(["2024/3/4 10:00", "2024/03/04 10:00 ", "2024/03/04"])
     assert evaluate(spark, parsing.parse_minute, "string", expected) == expected
 
 
 def test_a_time_survives_the_trip_to_an_instant_and_back(spark):
     moments = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1), datetime.max]
-    found = evaluate(spark, lambda t: times.as_wall_time(times.as_instant(t)), "timestamp_ntz", moments)
+    found = evaluate(
+        spark, lambda time: times.as_wall_time(times.as_instant(time)), "timestamp_ntz", moments
+    )
     assert found == {moment: moment for moment in moments}
 
 
@@ -88,7 +89,8 @@ def test_wire_ids_are_padded_but_never_cut(spark):
 
 
 @pytest.mark.parametrize(
-    ("rate", "text", "bar"), [("0.746", "0.746", "#" * 7), ("0", "0.0", ""), ("1.2", "1.2", "#" * 12)]
+    ("rate", "text", "bar"),
+    [("0.746", "0.746", "#" * 7), ("0", "0.0", ""), ("1.2", "1.2", "#" * 12)],
 )
 def test_rates_are_worded_without_trailing_zeros(spark, rate, text, bar):
     figure = F.lit(rate).cast("decimal(38,3)")

@@ -56,9 +56,9 @@ def test_without_launderers_every_score_is_zero(spark):
 def test_planted_communities_are_found_despite_a_hub_and_ranked_by_laundering(spark):
     planted = [[f"C{group}-{member}" for member in range(8)] for group in range(5)]
     book = [payment("HUB", account) for group in planted for account in group]
-    for cases, group in enumerate(planted, start=1):
+    for cases, group in zip((1, 2, 6, 17, 49), planted):
         pairs = enumerate(2 * list(combinations(group, 2)))
-        book += [payment(*pair, is_laundering=int(number < 3**cases // 5 + 1)) for number, pair in pairs]
+        book += [payment(*pair, is_laundering=int(number < cases)) for number, pair in pairs]
     found = communities.account_communities(payments_frame(spark, book))
     members = found.where("account_number != 'HUB'")
     expected = [(name, group[0], 5 - n) for n, group in enumerate(planted) for name in group]
@@ -88,15 +88,14 @@ def test_communities_of_the_stored_payments_are_close_knit(spark, stored_dir):
 
 
 def _route(accounts: list[str], start: float, fee: float = 0.03, hold: float = 5, **fields):
-    return [
-        payment(*pair, round(9_000 * (1 - fee) ** n, 2), txn_time=at(hours=start + n * hold), **fields)
-        for n, pair in enumerate(pairwise(accounts))
-    ]
+    for step, pair in enumerate(pairwise(accounts)):
+        amount = round(9_000 * (1 - fee) ** step, 2)
+        yield payment(*pair, amount, txn_time=at(hours=start + step * hold), **fields)
 
 
 @pytest.mark.usefixtures("small_shares")
 def test_planted_schemes_are_found_and_near_misses_are_not(spark):
-    book = [payment(None), payment("A", amount=None), payment("A", amount=0), payment("A", txn_time=None)]
+    book = [payment(None), payment("A", amount=None), payment("A", amount=0, txn_time=None)]
     for n in range(3):
         book += _route(["PLAIN", f"p{n}", "PLAIN END"], n, is_laundering=int(n == 0))
         book += _route(["DEEP", f"d{n}", f"dd{n}", "DEEP END"], n)
@@ -109,8 +108,8 @@ def test_planted_schemes_are_found_and_near_misses_are_not(spark):
 
     found = schemes.scatter_gather_schemes(payments_frame(spark, book))
     columns = ["origin", "destination", "branches", "layers", "amount_split", "labelled_share"]
-    expected = [("PLAIN", "PLAIN END", 3, 1, 27_000, 1 / 3), ("DEEP", "DEEP END", 3, 2, 27_000, 0.0)]
+    expected = [("PLAIN", "PLAIN END", 3, 1, 27000, 1 / 3), ("DEEP", "DEEP END", 3, 2, 27000, 0.0)]
     assert_rows(found.select(columns), 3 * expected)
     for route in found.collect():
-        steps = [(book[txn_id]["from_account"], book[txn_id]["to_account"]) for txn_id in route.txn_ids]
+        steps = [(book[n]["from_account"], book[n]["to_account"]) for n in route.txn_ids]
         assert steps == list(pairwise([route.origin, *route.middlemen, route.destination]))

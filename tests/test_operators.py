@@ -24,10 +24,8 @@ def _rows() -> list[tuple]:
     random = Random(3)
     keys = ["hot"] * 20 + [None] * 10 + [f"k{n}" for n in range(20)]
     values = [None] * 60 + list(range(-20, 40))
-    return [
-        (n, random.choice(keys), at(hours=random.choice([7, random.randrange(40)])), random.choice(values))
-        for n in range(600)
-    ]
+    times = [at(hours=hour) for hour in [7] * 40 + list(range(40))]
+    return [(n, *map(random.choice, (keys, times, values))) for n in range(600)]
 
 
 ROWS = _rows()
@@ -145,4 +143,5 @@ def test_shared_rank_leaves_gaps_after_ties(spark):
 def test_low_quantile_is_exact(spark, size):
     values = np.random.default_rng(size).normal(size=size).round(3)
     rows = frame(spark, enumerate(values.tolist()), "id bigint, value double")
-    assert ranking.low_quantile(rows, "value", "id", 0.01) == pytest.approx(np.quantile(values, 0.01))
+    found = ranking.low_quantile(rows, "value", "id", 0.01)
+    assert found == pytest.approx(np.quantile(values, 0.01))

@@ -27,8 +27,12 @@ def _book(signal: bool) -> list[dict]:
         fraud = number % 6 == 0
         for nth in range(random.randint(1, 5)):
             amount = round(random.lognormvariate(8 if fraud and signal else 6, 1), 2)
-            fields = {"to_bank": random.randrange(4), "payment_format": random.choice(["ACH", "Wire"])}
-            book.append(payment(f"A{number}", amount=amount, is_laundering=int(fraud > nth), **fields))
+            fields = {
+                "to_bank": random.randrange(4),
+                "payment_format": random.choice(["ACH", "Wire"]),
+                "is_laundering": int(fraud and nth == 0),
+            }
+            book.append(payment(f"A{number}", amount=amount, **fields))
     return book
 
 
@@ -79,7 +83,8 @@ def test_tiers_and_queue_follow_from_the_scores(run, scores):
     riskiest = sorted(scores.values(), key=lambda row: (-row.risk_score, row.from_account))[:15]
     statuses = {0: "unconfirmed", 1: "CONFIRMED FRAUD"}
     queue = run.findings["investigation_queue"].select("position", "from_account", "status")
-    assert_rows(queue, [(n, r.from_account, statuses[r.is_fraud]) for n, r in enumerate(riskiest, 1)])
+    expected = [(n, row.from_account, statuses[row.is_fraud]) for n, row in enumerate(riskiest, 1)]
+    assert_rows(queue, expected)
 
 
 def test_reasons_add_up_to_the_score(run, scores):
@@ -104,16 +109,15 @@ def test_the_saved_model_scores_a_delivery_by_behaviour_alone(trained, scores, t
         if row["from_account"] in twins
     ]
     (tmp_path / "new.csv").write_text("\n".join([HEADER, *lines, "a line broken on purpose"]))
-    expected = [
-        (name, name in scores, scores[name].risk_score if name in scores else None, scores[like].risk_score)
-        for like, name in twins.items()
-    ]
+    known = {account: row.risk_score for account, row in scores.items()}
+    expected = [(name, name in known, known.get(name), known[like]) for like, name in twins.items()]
     found = rescore_delivery(str(tmp_path), trained)
-    assert_rows(found.select("from_account", "seen_before", "previous_score", "risk_score"), expected)
+    assert_rows(found.drop("total_wires", "total_amount", "risk_category"), expected)
 
 
 def test_an_unseen_format_gets_the_next_free_code(spark, run):
-    formats = frame(spark, enumerate(["ACH", "Wire", None, "Telex"]), "id int, common_format string")
+    numbered = enumerate(["ACH", "Wire", None, "Telex"])
+    formats = frame(spark, numbered, "id int, common_format string")
     coded = run.model.codes.encode(formats, "common_format", "code", "id", unseen_like_null=False)
     assert_rows(coded.select("id", "code"), enumerate(range(4)))
 
@@ -122,7 +126,7 @@ def test_cross_validation_finds_no_signal_where_there_is_none(spark):
     payments = payments_frame(spark, _book(signal=False))
     rows = cross_validated_scores(payments, settings=RiskSettings(trees=20)).collect()
     folds = Counter((row.is_fraud, row.fold) for row in rows)
-    assert folds == {(label, fold): size for label, size in ((0, 100), (1, 20)) for fold in range(1, 6)}
+    assert folds == {(label, n): 20 if label else 100 for label in (0, 1) for n in range(1, 6)}
     assert _area_under_curve(rows) == pytest.approx(0.5, abs=0.1)
 
 
@@ -145,7 +149,8 @@ def test_the_split_holds_out_an_exact_and_unbiased_fifth(spark):
 
 
 def test_tiers_start_at_their_lowest_score(spark):
-    tiers = {0.0: "LOW", 19.9: "LOW", 20.0: "MEDIUM", 39.9: "MEDIUM", 40.0: "HIGH", 70.0: "CRITICAL"}
+    tiers = {0.0: "LOW", 20.0: "MEDIUM", 40.0: "HIGH", 70.0: "CRITICAL"}
+    tiers |= {19.9: "LOW", 39.9: "MEDIUM", 69.9: "HIGH", 100.0: "CRITICAL"}
     rated = frame(spark, [(score,) for score in tiers], "risk_score double")
     assert_rows(rated.select("risk_score", risk_category()), tiers.items())
 

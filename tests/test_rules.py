@@ -72,7 +72,8 @@ def test_history_run_looks_past_unlabelled_payments_except_for_spikes(spark, war
 
 
 def test_report_is_one_text_file_with_its_sections_in_order(spark, warehouse):
-    book = [payment("Zoë", amount=9000.005, receiving_currency="Yen", from_bank=b) for b in (1, 2) * 3]
+    converted = payment("Zoë", amount=9000.005, receiving_currency="Yen")
+    book = [converted, converted | {"from_bank": 2}] * 3
     book += [payment("BUSY")] * 1_000 + [payment("BUSY", is_laundering=1)] * 2
     report = write_report(payments_frame(spark, book), warehouse, as_of=datetime(2024, 3, 18, 6))
 

@@ -64,7 +64,11 @@ def crash(monkeypatch):
 
 @pytest.mark.parametrize(
     ("name", "writes_before_crash"),
-    [*((name, 1) for name in PAYMENT_JOBS), ("stream_structuring_alerts", 2), ("stream_amount_spikes", 2)],
+    [
+        *((name, 1) for name in PAYMENT_JOBS),
+        ("stream_structuring_alerts", 2),
+        ("stream_amount_spikes", 2),
+    ],
 )
 def test_payment_jobs_resume_after_a_crash(
     spark, awkward_dir, warehouse, tmp_path, crash, name, writes_before_crash
@@ -109,8 +113,9 @@ def test_landing_files_are_loaded_once(warehouse, tmp_path, crash):
     def land(name: str, *lines: str) -> None:
         (folder / name).write_text("\n".join([HEADER, *lines]))
 
-    good, labelled = csv_line(payment("A")), csv_line(payment("B", txn_time=at(days=1), is_laundering=1))
-    land("b.csv", good, "cut short", "", good, labelled)
+    good = csv_line(payment("A"))
+    labelled = csv_line(payment("B", txn_time=at(days=1), is_laundering=1))
+    land("b.csv", good, "cut", "", good, labelled)
     land("only header.csv")
     crash(lambda: ingest.start_file_loader(str(folder), warehouse))
     land("a.csv", HEADER)
@@ -118,11 +123,12 @@ def test_landing_files_are_loaded_once(warehouse, tmp_path, crash):
 
     rejects = ingest.landed_rejects(warehouse).read()
     outcomes = ingest.file_outcomes(ingest.landed_records(warehouse).read(), rejects)
-    assert_rows(outcomes, [("a.csv", 0, 1, 0, *[None] * 3), ("b.csv", 3, 1, 1, 300, at(), at(days=1))])
-    assert_rows(rejects, [("a.csv", 2, "txn_time", HEADER), ("b.csv", 3, "field_count", "cut short")])
+    expected = [("a.csv", 0, 1, 0, None, None, None), ("b.csv", 3, 1, 1, 300, at(), at(days=1))]
+    assert_rows(outcomes, expected)
+    assert_rows(rejects, [("a.csv", 2, "txn_time", HEADER), ("b.csv", 3, "field_count", "cut")])
 
 
-def test_the_highest_message_wins_whenever_it_is_read(spark, awkward_dir, warehouse, tmp_path, crash):
+def test_the_highest_message_wins_in_any_order(spark, awkward_dir, warehouse, tmp_path, crash):
     def start():
         stored = read_table(spark, awkward_dir, "stored_wires")
         return ingest.start_message_upsert(feed.stream, warehouse, stored)
