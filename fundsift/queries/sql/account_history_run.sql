@@ -1,7 +1,8 @@
 WITH labelled AS (
     SELECT *,
-           row_number() OVER (PARTITION BY from_account ORDER BY amount_paid DESC NULLS LAST, txn_id)
-               AS place,
+           row_number() OVER (
+               PARTITION BY from_account ORDER BY amount_paid DESC NULLS LAST, txn_id
+           ) AS place,
            sum(amount_paid) OVER history AS so_far,
            lead(amount_paid) OVER history AS next_amount
     FROM payments

@@ -25,4 +25,6 @@ WITH RECURSIVE transfers AS (
         GROUP BY step, to_account
     ) JOIN starts ON account_number = to_account
 )
-SELECT account_number, is_source, score FROM scores JOIN nodes USING (account_number) WHERE step = 20
+SELECT account_number, is_source, score
+FROM scores JOIN nodes USING (account_number)
+WHERE step = 20

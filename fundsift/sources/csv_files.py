@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.columns import with_computed
 from fundsift.functions.parsing import parse_as
+from fundsift.operators.folds import sum_of
+from fundsift.operators.ordered import scan
 from fundsift.operators.skew import broadcast_if_few, use_all_cores
 from fundsift.sources.schemas import PAYMENT_FIELDS
 from fundsift.sources.scratch import materialize
@@ -99,10 +101,9 @@ def _split_shifts(counted: DataFrame) -> DataFrame:
         F.max("record_counter").alias("last_record"),
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    records_so_far = F.sum("records").over(Window.orderBy(_SPLIT))
-    return splits.select(
+    return scan(materialize(splits), [], _SPLIT, records_so_far=sum_of("records")).select(
         *_SPLIT,
-        (records_so_far - 1 - F.col("last_record")).alias("record_shift"),
+        F.expr("records_so_far - 1 - last_record AS record_shift"),
         (lines_so_far - F.col("last_line")).alias("line_shift"),
     )
 

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from fundsift.session import is_local
 from fundsift.sources.files import locate
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -24,7 +25,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fundsift-"))
     return context.getCheckpointDir()

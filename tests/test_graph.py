@@ -96,9 +96,10 @@ def _route(accounts: list[str], start: float, fee: float = 0.03, hold: float = 5
 @pytest.mark.usefixtures("small_shares")
 def test_planted_schemes_are_found_and_near_misses_are_not(spark):
     book = [payment(None), payment("A", amount=None), payment("A", amount=0, txn_time=None)]
+    gaps = [{"payment_currency": None}, {"receiving_currency": None}, {"amount_received": None}]
     for n in range(3):
         book += _route(["PLAIN", f"p{n}", "PLAIN END"], n, is_laundering=int(n == 0))
-        book += _route(["DEEP", f"d{n}", f"dd{n}", "DEEP END"], n)
+        book += _route(["DEEP", f"d{n}", f"dd{n}", "DEEP END"], n, **gaps[n])
         book += _route(["SLOW", f"s{n}", "SLOW END"], n, hold=100)
         book += _route(["KEPT", f"k{n}", "KEPT END"], n, fee=0.5)
         book += _route(["BACKWARDS", f"b{n}", "BACKWARDS END"], n, hold=-1)
