@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,14 @@ from fundsift.streaming import activity, arrivals, ingest, messages, profiles
 # The results of a command by the title that they are printed under.
 Results = dict[str, DataFrame]
 
+# Errors that a wrong argument causes, for which a message helps more than a traceback.
+_REFUSALS = (
+    AnalysisException,
+    FileNotFoundError,
+    load.LoadCheckError,
+    monitoring.DeliveryChangedError,
+)
+
 # Each streaming job with the tables that it follows.
 _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
     "velocity": (activity.start_velocity_alerts, ("payments",)),
@@ -211,9 +220,14 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of each of its results."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fundsift").setLevel(logging.INFO)
-    for title, rows in args.run(build_session(args.master), args).items():
+    try:
+        results = args.run(build_session(args.master), args)
+    except _REFUSALS as refusal:
+        parser.exit(1, f"{parser.prog}: {str(refusal).strip().splitlines()[0]}\n")
+    for title, rows in results.items():
         print(title)
         rows.show(args.show, truncate=False)

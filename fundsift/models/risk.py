@@ -146,7 +146,7 @@ def fit_risk_model(
 ) -> tuple[RiskModel, DataFrame]:
     """Train on the training accounts; return the model and all profiles with split and score.
 
-    Training accounts score flatteringly well. Judge the model on the ``test`` rows only.
+    Training accounts score flatteringly well. Measure the model on the ``test`` rows only.
     """
     profiles, codes = coded_profiles(payments)
     accounts = materialize(stratified_split(profiles, settings.test_share, settings.seed))

@@ -48,11 +48,16 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _located(reader.format("text").load(folder))
 
 
-def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A short text that changes with the names and sizes of the files. No file is opened."""
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``length`` of each CSV file that is not empty. No file is opened."""
     files = spark.read.options(**_FILE_OPTIONS).format("binaryFile").load(folder)
-    digest = "hex(coalesce(bit_xor(xxhash64(substring_index(path, '/', -1), length)), 0))"
-    return files.selectExpr(digest).first()[0]
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
+
+
+def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short text that changes with the names and sizes of the files."""
+    digest = "hex(coalesce(bit_xor(xxhash64(file_name, length)), 0))"
+    return delivered_files(spark, folder).selectExpr(digest).first()[0]
 
 
 def _unquoted(field: Column) -> Column:

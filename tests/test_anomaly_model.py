@@ -12,10 +12,11 @@ from fundsift.models.anomaly import fit_anomaly_model
 from fundsift.models.isolation_forest import IsolationSettings
 from fundsift.models.payment_features import transaction_features
 from fundsift.plans.anomaly_run import run_anomaly_detection, saved_anomaly_model
-from fundsift.queries import plain_sql
-from fundsift.sources.tables import read_payments, stream_table
+from fundsift.queries import anomalies, plain_sql, streams
+from fundsift.session import side_by_side
+from fundsift.sources.tables import read_payments, read_table, stream_table
 from fundsift.sources.warehouse import Warehouse
-from fundsift.streaming.messages import scored_messages, start_anomaly_scoring
+from fundsift.streaming.messages import score_messages, scored_messages, start_anomaly_scoring
 from tests.support.awkward import message
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import at, payment, payments_frame, table_rows, write_tables
@@ -139,6 +140,26 @@ def test_rule_agreement_matches_marking_each_payment(spark, awkward_dir, trained
     assert_rows(agreement, [(rule, *counts) for rule, counts in totals.items()])
 
 
+def test_ready_made_queries_fit_the_same_model(spark, awkward_dir, run):
+    rescored = run.model.score(read_payments(spark, awkward_dir))
+    feed = read_table(spark, awkward_dir, "wire_messages")
+    expected = {
+        anomalies.anomaly_detection_run: run.scores,
+        anomalies.anomaly_forest_model: run.model.forest.nodes,
+        anomalies.anomaly_evaluation: run.findings["anomaly_evaluation"],
+        anomalies.top_anomalies: run.findings["top_anomalies"],
+        anomalies.anomalies_by_format: run.findings["anomalies_by_format"],
+        anomalies.anomalies_caught: run.findings["anomalies_caught"],
+        anomalies.anomaly_rule_agreement: anomaly_findings.rule_agreement(rescored),
+        streams.stream_anomaly_scoring: score_messages(feed, run.model),
+    }
+
+    def check(query) -> None:
+        assert_rows(query(spark, awkward_dir), expected[query].collect())
+
+    side_by_side(spark, check, expected)
+
+
 def test_a_streamed_message_scores_like_the_same_payment(spark, run, trained, tmp_path):
     alike = [
         (message("WT-1", AmountPaid="7e6"), payment("A", amount_paid=7_000_000)),

@@ -1,18 +1,21 @@
 """Exploring and loading real CSV files. The broken lines are made up for the tests."""
 
+import csv
 import gzip
+import io
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import Row
 
 from fundsift.analyses.exploration import explore_lines
 from fundsift.plans.load import PAYMENTS, LoadCheckError, check_load, load_delivery
-from fundsift.sources.csv_files import read_lines
+from fundsift.sources.csv_files import read_lines, split_fields
 from tests.support.awkward import HEADER, csv_line
 from tests.support.compare import assert_rows
-from tests.support.tables import payment, payments_frame, setting
+from tests.support.tables import frame, payment, payments_frame, setting
 
 
 @pytest.fixture
@@ -22,6 +25,20 @@ def delivery(tmp_path):
     return folder
 
 
+def test_whatever_a_csv_writer_joins_is_split_back(spark):
+    random, records = Random(6), []
+    for number in range(2_000):
+        fields = [
+            "".join(random.choices('a,"\\ é\uFFFF\U0001F600', k=random.randrange(5)))
+            for _ in range(random.randint(2, 4))
+        ]
+        line, quoting = io.StringIO(), random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
+        records.append((number, line.getvalue(), fields))
+    lines = frame(spark, (record[:2] for record in records), "number int, line string")
+    assert_rows(lines.select("*", split_fields(lines.line)), records)
+
+
 def test_fields_are_bound_by_position_and_accounts_stay_text(delivery, warehouse):
     lines = [
         "\uFEFF" + HEADER,
@@ -70,7 +87,15 @@ def test_ids_and_line_numbers_hold_across_splits_and_loading_again(spark, delive
     assert_rows(warehouse.table(PAYMENTS).read(), loaded.payments.collect())
 
 
-def test_an_empty_delivery_gives_an_empty_table(delivery, warehouse):
+def test_a_folder_without_csv_files_does_not_wipe_the_table(spark, delivery, warehouse):
+    table = warehouse.table(PAYMENTS)
+    table.replace(payments_frame(spark, [payment("A")]))
+    with pytest.raises(LoadCheckError, match="no CSV files"):
+        load_delivery(str(delivery), warehouse)
+    assert table.read().count() == 1
+
+
+def test_an_empty_first_delivery_gives_an_empty_table(delivery, warehouse):
     loaded = load_delivery(str(delivery), warehouse)
     assert tuple(loaded.summary) == (0, 0, 0, None)
     assert warehouse.table(PAYMENTS).read().collect() == []

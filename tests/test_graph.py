@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from fundsift.graph import chains, communities, groups, propagation, schemes
+from fundsift.graph import chains, communities, groups, propagation
 from fundsift.queries import networks, plain_sql
 from fundsift.sources.tables import read_payments
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -94,7 +94,7 @@ def _route(accounts: list[str], start: float, fee: float = 0.03, hold: float = 5
 
 
 @pytest.mark.usefixtures("small_shares")
-def test_planted_schemes_are_found_and_near_misses_are_not(spark):
+def test_planted_schemes_are_found_and_near_misses_are_not(spark, tmp_path):
     book = [payment(None), payment("A", amount=None), payment("A", amount=0, txn_time=None)]
     gaps = [{"payment_currency": None}, {"receiving_currency": None}, {"amount_received": None}]
     for n in range(3):
@@ -107,7 +107,7 @@ def test_planted_schemes_are_found_and_near_misses_are_not(spark):
     for n in range(100):
         book += _route(["REGULAR", "one middleman", "REGULAR END"], n)
 
-    found = schemes.scatter_gather_schemes(payments_frame(spark, book))
+    found = networks.laundering_shape_search(spark, write_tables(tmp_path, payments=numbered(book)))
     columns = ["origin", "destination", "branches", "layers", "amount_split", "labelled_share"]
     expected = [("PLAIN", "PLAIN END", 3, 1, 27000, 1 / 3), ("DEEP", "DEEP END", 3, 2, 27000, 0.0)]
     assert_rows(found.select(columns), 3 * expected)

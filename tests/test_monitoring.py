@@ -88,6 +88,12 @@ def test_streaming_commands_catch_up_and_end(delivery, awkward_dir, warehouse):
     assert activity.daily_format_rates(warehouse).exists()
 
 
+def test_a_job_before_any_load_ends_with_a_message(warehouse, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["report", "--warehouse", warehouse.root])
+    assert "nothing has been written" in capsys.readouterr().err
+
+
 def test_an_unknown_query_is_refused_with_the_list_of_known_ones(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "anywhere"])

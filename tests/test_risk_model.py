@@ -11,10 +11,13 @@ from fundsift.models.profiles import ACCOUNT_FEATURES
 from fundsift.models.risk import RiskSettings, cross_validated_scores, fit_risk_model, risk_category
 from fundsift.models.risk_reasons import score_reasons
 from fundsift.plans.risk_run import rescore_delivery, run_risk_scoring, saved_risk_model
+from fundsift.queries import risk
+from fundsift.session import side_by_side
+from fundsift.sources.tables import read_payments
 from fundsift.sources.warehouse import Warehouse
 from tests.support.awkward import HEADER, csv_line
 from tests.support.compare import assert_rows
-from tests.support.tables import frame, payment, payments_frame
+from tests.support.tables import frame, numbered, payment, payments_frame, write_tables
 
 SCORED = "is_fraud int, split string, fraud_probability double, risk_score double"
 
@@ -47,8 +50,13 @@ def trained(spark) -> Warehouse:
 
 
 @pytest.fixture(scope="module")
-def run(spark, trained):
-    return run_risk_scoring(payments_frame(spark, _book(signal=True)), trained)
+def data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("signal"), payments=numbered(_book(signal=True)))
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_dir, trained):
+    return run_risk_scoring(read_payments(spark, data_dir), trained)
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +83,25 @@ def test_training_again_on_shuffled_rows_gives_the_same_scores(spark, scores):
     assert found == {account: row.fraud_probability for account, row in scores.items()}
 
 
+def test_ready_made_queries_train_the_same_model(spark, data_dir, run):
+    expected = {
+        risk.stratified_split: run.scores,
+        risk.account_risk_scoring_run: run.scores,
+        risk.risk_distribution: run.findings["risk_distribution"],
+        risk.investigation_queue: run.findings["investigation_queue"],
+        risk.risk_model_metrics: run.findings["risk_model_metrics"],
+        risk.risk_feature_importance: run.findings["risk_feature_importance"],
+        risk.risk_threshold_curve: risk_findings.threshold_curve(run.scores),
+        risk.risk_score_reasons: score_reasons(run.model, run.scores),
+    }
+
+    def check(query) -> None:
+        found = query(spark, data_dir)
+        assert_rows(found, expected[query].select(found.columns).collect())
+
+    side_by_side(spark, check, expected)
+
+
 def test_tiers_and_queue_follow_from_the_scores(run, scores):
     tiers = Counter(row.risk_category for row in scores.values())
     distribution = run.findings["risk_distribution"]
@@ -122,6 +149,10 @@ def test_an_unseen_format_gets_the_next_free_code(spark, run):
     assert_rows(coded.select("id", "code"), enumerate(range(4)))
 
 
+def test_cross_validation_finds_the_planted_signal(spark, data_dir):
+    assert _area_under_curve(risk.risk_cross_validation(spark, data_dir).collect()) > 0.9
+
+
 def test_cross_validation_finds_no_signal_where_there_is_none(spark):
     payments = payments_frame(spark, _book(signal=False))
     rows = cross_validated_scores(payments, settings=RiskSettings(trees=20)).collect()

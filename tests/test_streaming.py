@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fundsift.queries import plain_sql
+from fundsift.queries import plain_sql, streams
 from fundsift.sources import warehouse as storage
 from fundsift.sources.schemas import TABLE_SCHEMAS
 from fundsift.sources.tables import read_table, stream_table
@@ -142,6 +142,7 @@ def test_the_highest_message_wins_in_any_order(spark, awkward_dir, warehouse, tm
     accepted = slow.accepted_feed(rows)
     expected = slow.upserted(table_rows(awkward_dir, "stored_wires"), list(accepted.items()))
     assert_rows(ingest.live_messages(warehouse).read().drop("parsed_at"), expected)
+    assert_rows(streams.stream_message_upsert(spark, awkward_dir).drop("parsed_at"), expected)
     refused = [(r["message_seq"], r["payload"]) for r in rows if r["message_seq"] not in accepted]
     assert_rows(ingest.feed_rejects(warehouse).read().select("message_seq", "payload"), refused)
 
@@ -173,6 +174,7 @@ def test_payments_meet_their_messages_whichever_comes_first(
             outcome = len(times), min(times, default=None), "confirmed" if times else "overdue"
             expected.append((row["txn_id"], wire_id, sent, *outcome))
     assert_rows(messages.confirmations(warehouse), expected)
+    assert_rows(streams.stream_message_match(spark, awkward_dir), expected)
 
 
 def test_max_delay_lets_the_match_forget_old_rows(spark, warehouse, tmp_path):
