@@ -10,6 +10,7 @@ from fundsift.functions.payments import is_labelled
 from fundsift.graph.traversal import Links, payment_edges, reverse, settle, with_end_values
 from fundsift.operators.folds import min_of, row_count, sum_of
 from fundsift.operators.ordered import scan
+from fundsift.operators.skew import HotKeys
 from fundsift.operators.stacking import stack
 from fundsift.sources.scratch import materialize
 
@@ -31,12 +32,11 @@ def _leaders(edges: DataFrame, draw: str, symmetric: bool) -> DataFrame:
         def better_leaders(state: DataFrame) -> DataFrame:
             changed = state.where("changed")
             followers = state.selectExpr("account", "best.leader")
-            # A leader that follows nobody has no news, which keeps the largest followings out of
-            # this join. Both sides are plain rows, so adaptive execution splits any other.
             overtaken = state.selectExpr("account AS leader", "best").where("leader != best.leader")
+            popular = HotKeys.find(followers, ["leader"], links.edge_count)
             offers = [
                 links.follow(changed).selectExpr("dst AS account", "best"),
-                followers.join(overtaken, "leader").drop("leader"),
+                popular.join(followers, overtaken, ["account"], "inner").drop("leader"),
             ]
             if symmetric:
                 offers.append(changed.selectExpr("earlier.leader AS account", "best"))

@@ -65,7 +65,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
-        """Sample ``rows`` for hot keys. Pass ``row_count`` if it is known, to save a scan."""
+        """Sample ``rows`` for hot keys. A ``row_count``, even a rough one, saves a scan."""
         sample = sample_shares(rows.select(key_hash(keys).alias("hash")), row_count)
         if sample is None:
             return cls(tuple(keys))
