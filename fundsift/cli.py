@@ -65,6 +65,7 @@ _ARGUMENTS = {
     "--bank": {"required": True, "help": "bank named in the exported batches"},
     "--date": {"required": True, "help": "date named in the exported batches"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
+    "--files-per-batch": {"type": int, "help": "most files in one micro-batch; default: all new"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
 }
 
@@ -173,14 +174,16 @@ def _query(spark: SparkSession, args: Namespace) -> Results:
 
 def _watch(spark: SparkSession, args: Namespace) -> Results:
     """Load CSV files as they land in a folder, each exactly once."""
-    ingest.start_file_loader(args.delivery, _warehouse(spark, args), args.every).awaitTermination()
+    warehouse = _warehouse(spark, args)
+    loader = ingest.start_file_loader(args.delivery, warehouse, args.every, args.files_per_batch)
+    loader.awaitTermination()
     return {}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> Results:
     """Run a streaming job on the files that are added to a data folder's tables."""
     start_job, tables = _STREAMS[args.job]
-    feeds = (stream_table(spark, args.data, table) for table in tables)
+    feeds = (stream_table(spark, args.data, table, args.files_per_batch) for table in tables)
     start_job(*feeds, _warehouse(spark, args), every=args.every).awaitTermination()
     return {}
 
@@ -200,8 +203,8 @@ _COMMANDS = {
     "monitor": (_monitor, ["delivery", "--warehouse", "--bank", "--date"]),
     "sql": (_sql, ["statement", "--warehouse"]),
     "query": (_query, ["query", "data", "--output"]),
-    "watch": (_watch, ["delivery", "--warehouse", "--every"]),
-    "stream": (_stream, ["job", "data", "--warehouse", "--every"]),
+    "watch": (_watch, ["delivery", "--warehouse", "--every", "--files-per-batch"]),
+    "stream": (_stream, ["job", "data", "--warehouse", "--every", "--files-per-batch"]),
 }
 
 

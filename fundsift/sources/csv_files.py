@@ -12,6 +12,7 @@ from fundsift.functions.parsing import parse_as
 from fundsift.operators.folds import sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.skew import broadcast_if_few, use_all_cores
+from fundsift.sources.files import name_within
 from fundsift.sources.schemas import PAYMENT_FIELDS
 from fundsift.sources.scratch import materialize
 
@@ -24,11 +25,13 @@ _SPLIT = ["file_name", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def _located(text: DataFrame) -> DataFrame:
-    # File names come percent-encoded, but with "+" standing for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _located(text: DataFrame, folder: str) -> DataFrame:
+    # Paths come percent-encoded, but with "+" standing for itself.
+    path = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    path = F.when(path.contains("%"), decoded).otherwise(path)
     return text.select(
-        file_name.alias("file_name"),
+        name_within(text.sparkSession, folder, path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
@@ -36,7 +39,7 @@ def _located(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``split_start`` and ``line_text`` of every line, in order within a split."""
-    return _located(spark.read.options(**_FILE_OPTIONS).format("text").load(folder))
+    return _located(spark.read.options(**_FILE_OPTIONS).format("text").load(folder), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,13 +48,13 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.options(**_FILE_OPTIONS, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.format("text").load(folder))
+    return _located(reader.format("text").load(folder), folder)
 
 
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``length`` of each CSV file that is not empty. No file is opened."""
     files = spark.read.options(**_FILE_OPTIONS).format("binaryFile").load(folder)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
+    return files.select(name_within(spark, folder, files.path).alias("file_name"), "length")
 
 
 def delivery_fingerprint(spark: SparkSession, folder: str) -> str:

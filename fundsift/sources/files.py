@@ -1,7 +1,8 @@
 """File metadata on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession | SparkContext, path: str):
@@ -10,6 +11,13 @@ def locate(spark: SparkSession | SparkContext, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def name_within(spark: SparkSession, folder: str, file_path: Column) -> Column:
+    """A file's path below ``folder``, or its whole path if ``folder`` is a pattern."""
+    file_system, location = locate(spark, folder)
+    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    return F.substring_index(file_path, f"{prefix}/", -1)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

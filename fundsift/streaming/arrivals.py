@@ -86,12 +86,13 @@ def start_amount_spikes(
     Per-key state functions would hand all of a busy account's new payments to one task. An
     ordered scan of the micro-batch spreads them out.
     """
-    memory = warehouse.keyed_table("last_payments", ["from_account"])
+    memory = warehouse.keyed_table("last_payments", ["from_account"], precedence="txn_id")
 
     def flag(arrived: DataFrame, batch_id: int) -> None:
         previous = previous_row("txn_id", "amount_paid")
         spikes = (
             scan(_with_remembered(arrived, memory), memory.keys, ["txn_id"], previous=previous)
+            .where("is_new")
             .selectExpr(
                 "txn_id",
                 "from_account",

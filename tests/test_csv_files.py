@@ -87,6 +87,16 @@ def test_ids_and_line_numbers_hold_across_splits_and_loading_again(spark, delive
     assert_rows(warehouse.table(PAYMENTS).read(), loaded.payments.collect())
 
 
+@pytest.mark.parametrize("pattern", ["", "/day=*"])
+def test_files_of_the_same_name_in_two_folders_stay_apart(delivery, warehouse, pattern):
+    for day in ("day=1", "day=2"):
+        (delivery / day).mkdir()
+        (delivery / day / "payments.csv").write_text(f"{HEADER}\n{csv_line(payment(day))}")
+    loaded = load_delivery(f"{delivery}{pattern}", warehouse)
+    assert_rows(loaded.payments.select("txn_id", "from_account"), [(0, "day=1"), (1, "day=2")])
+    assert loaded.rejected_lines.isEmpty()
+
+
 def test_a_folder_without_csv_files_does_not_wipe_the_table(spark, delivery, warehouse):
     table = warehouse.table(PAYMENTS)
     table.replace(payments_frame(spark, [payment("A")]))

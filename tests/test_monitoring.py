@@ -82,7 +82,7 @@ def test_query_command_writes_the_whole_result(spark, awkward_dir, tmp_path):
 
 
 def test_streaming_commands_catch_up_and_end(delivery, awkward_dir, warehouse):
-    cli.main(["watch", delivery, "--warehouse", warehouse.root])
+    cli.main(["watch", delivery, "--warehouse", warehouse.root, "--files-per-batch", "1"])
     cli.main(["stream", "format-rates", awkward_dir, "--warehouse", warehouse.root])
     assert ingest.landed_records(warehouse).read().count() == len(BOOK)
     assert activity.daily_format_rates(warehouse).exists()

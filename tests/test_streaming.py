@@ -95,6 +95,16 @@ def test_a_late_payment_joins_two_bursts(spark, warehouse, tmp_path):
         assert_rows(found.select("first_wire", "last_wire", "wire_count"), expected)
 
 
+def test_a_payment_out_of_order_does_not_repeat_a_spike(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "payments")
+    rows = numbered(payment("A", amount=amount) for amount in (2_000, 2_000, 20_000, 30_000))
+    for arrived in (rows[1:3], rows[:1], rows[3:]):
+        feed.add(arrived)
+        arrivals.start_amount_spikes(feed.stream, warehouse).awaitTermination()
+    spikes = arrivals.amount_spikes(warehouse).read()
+    assert_rows(spikes.select("txn_id", "previous_txn_id"), [(2, 1)])
+
+
 def test_max_delay_ignores_only_what_is_later_than_that(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, "payments")
     for days_by_sender in ({"ON TIME": 20}, {"LATE": 18, "TOO LATE": 0}):
