@@ -14,6 +14,7 @@ from fundsift.functions.payments import SENDER, TIME_ORDER
 from fundsift.operators.folds import row_count, sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.skew import HotKeys
+from fundsift.sources.scratch import materialize
 
 
 def _ownerships(accounts: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def structuring_evidence(
     Of several owners the one with the lowest id is named, by the lowest of their recorded names.
     """
     details = ["txn_time", "to_account", "amount_paid", "payment_currency"]
-    in_band = payments.where(limits.in_band()).select("txn_id", *SENDER, *details)
+    in_band = materialize(payments.where(limits.in_band()).select("txn_id", *SENDER, *details))
     items = scan(
         in_band,
         SENDER,

@@ -8,27 +8,33 @@ from fundsift.functions.money import AMOUNT_TYPE, ratio, total
 from fundsift.functions.payments import CURRENCY_PAIR, SENDER, is_conversion, is_labelled
 from fundsift.operators.ranking import group_quantile
 from fundsift.operators.skew import join_lookup
+from fundsift.sources.scratch import materialize
 
 # The currency in which the reporting threshold is set.
 REPORTING_CURRENCY = "US Dollar"
 
+_AMOUNTS = ("amount_paid", "amount_received")
 
-def _with_rates(payments: DataFrame) -> DataFrame:
-    priced = payments.where(is_conversion()).where("amount_paid > 0 AND amount_received > 0")
-    return priced.withColumn("rate", ratio("amount_received", "amount_paid"))
 
+def _conversions(payments: DataFrame, *columns: str) -> DataFrame:
+    """Conversions with their ``rate``, if both amounts are positive. They are few, and stored."""
+    is_priced = F.expr("amount_paid > 0 AND amount_received > 0")
+    rate = F.when(is_priced, ratio("amount_received", "amount_paid")).alias("rate")
+    conversions = payments.where(is_conversion())
+    return materialize(conversions.select("txn_id", *CURRENCY_PAIR, rate, *columns))
 
-def median_rates(payments: DataFrame) -> DataFrame:
+
+def _median_rates(conversions: DataFrame) -> DataFrame:
     """Per currency pair, the exact median of what was received for one unit paid."""
-    medians = group_quantile(_with_rates(payments), CURRENCY_PAIR, "rate", "txn_id", 0.5)
+    medians = group_quantile(conversions, CURRENCY_PAIR, "rate", "txn_id", 0.5)
     return medians.withColumnRenamed("rate", "median_rate")
 
 
 def currency_corridors(payments: DataFrame) -> DataFrame:
     """Volume, known laundering and the median rate of each kind of conversion."""
+    conversions = _conversions(payments, "from_account", *_AMOUNTS, "is_laundering")
     return (
-        payments.where(is_conversion())
-        .groupBy(*CURRENCY_PAIR)
+        conversions.groupBy(*CURRENCY_PAIR)
         .agg(
             F.count("*").alias("conversions"),
             F.count_if(is_labelled()).alias("fraud_count"),
@@ -36,7 +42,7 @@ def currency_corridors(payments: DataFrame) -> DataFrame:
             total("amount_paid").alias("total_paid"),
             total("amount_received").alias("total_received"),
         )
-        .join(median_rates(payments), list(CURRENCY_PAIR), "left")
+        .join(_median_rates(conversions), list(CURRENCY_PAIR), "left")
     )
 
 
@@ -46,8 +52,8 @@ def off_market_conversions(payments: DataFrame, tolerance: float = 0.1) -> DataF
     A wrong price moves value to the other side without a payment that shows it. ``excess`` is how
     much more was received than the median rate would have given.
     """
-    rated = _with_rates(payments)
-    compared = join_lookup(rated, median_rates(payments), CURRENCY_PAIR, ["txn_id"], "inner")
+    rated = _conversions(payments, *SENDER, "to_account", *_AMOUNTS)
+    compared = join_lookup(rated, _median_rates(rated), CURRENCY_PAIR, ["txn_id"], "inner")
     deviation = F.col("rate") / F.col("median_rate") - 1
     return compared.where(F.abs(deviation) > tolerance).selectExpr(
         "txn_id",
@@ -71,7 +77,7 @@ def structuring_by_value(
     """
     is_foreign = F.col("payment_currency") != currency
     into_currency = payments.where(F.col("receiving_currency") == currency)
-    rates = median_rates(into_currency).drop("receiving_currency")
+    rates = _median_rates(_conversions(into_currency)).drop("receiving_currency")
     valued = join_lookup(payments.where(is_foreign), rates, ["payment_currency"], ["txn_id"])
     worth = F.round(F.col("amount_paid") * F.col("median_rate"), 2).try_cast(AMOUNT_TYPE)
     return (

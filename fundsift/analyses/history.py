@@ -1,7 +1,7 @@
 """Each payment seen in its sender's history: ranks, running totals, spikes and what came next.
 
 A history belongs to an account number, whatever the bank. To study known cases only, pass
-``payments.where(is_labelled())`` to the first two functions.
+:func:`known_cases` to :func:`rank_by_amount`, :func:`running_total` or :func:`next_wire`.
 """
 
 from dataclasses import dataclass
@@ -43,6 +43,12 @@ def pct_of_previous() -> Column:
     return percent("current_amount", "previous_amount", 1)
 
 
+def known_cases(payments: DataFrame) -> DataFrame:
+    """The labelled payments. They are few, so they are stored and the rest is scanned only once."""
+    columns = ["txn_id", *SENDER, "txn_time", "amount_paid", "payment_format"]
+    return materialize(payments.where(is_labelled()).select(columns))
+
+
 def rank_by_amount(payments: DataFrame) -> DataFrame:
     """Number each account's payments from its largest; the earlier arrival wins a tie."""
     columns = payments.select("txn_id", *SENDER, "amount_paid", "payment_format", "txn_time")
@@ -76,10 +82,8 @@ def amount_spikes(
     )
 
 
-def next_wire(payments: DataFrame, labelled_only: bool = True) -> DataFrame:
-    """Pair each known laundering payment with the account's next one, if that has an amount."""
-    if labelled_only:
-        payments = payments.where(is_labelled())
+def next_wire(payments: DataFrame) -> DataFrame:
+    """Pair each payment with its account's next one, if that has an amount."""
     earlier = previous_row("txn_id", "from_bank", "txn_time", "amount_paid")
     return (
         scan(payments, _HISTORY, TIME_ORDER, earlier=earlier)

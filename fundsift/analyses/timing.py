@@ -19,6 +19,7 @@ from fundsift.operators.time_joins import (
     trailing_window,
     with_echoes,
 )
+from fundsift.sources.scratch import materialize
 
 
 def _timed(payments: DataFrame) -> DataFrame:
@@ -29,9 +30,10 @@ def structuring_within(
     payments: DataFrame, span: timedelta = DAY, limits: RuleLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each just-under-threshold payment that completes a structuring alert within ``span``."""
-    in_band = _timed(payments).where(limits.in_band())
+    columns = ["txn_id", *SENDER, "txn_time", "amount_paid"]
+    in_band = materialize(_timed(payments).where(limits.in_band()).select(columns))
     return trailing_window(
-        in_band.select("txn_id", *SENDER, "txn_time"),
+        in_band.drop("amount_paid"),
         in_band,
         SENDER,
         span,

@@ -16,6 +16,7 @@ from fundsift.models.isolation_forest import (
 from fundsift.models.payment_features import CODED_COLUMNS, PAYMENT_FEATURES, with_features
 from fundsift.operators.ranking import low_quantile
 from fundsift.operators.skew import use_all_cores
+from fundsift.session import side_by_side
 from fundsift.sources.scratch import materialize
 from fundsift.sources.tables import one_row
 
@@ -53,10 +54,13 @@ class AnomalyModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder, as three Parquet tables that an auditor can query."""
-        self.forest.nodes.write.parquet(f"{folder}/nodes")
-        self.codes.table.write.parquet(f"{folder}/codes")
-        threshold = one_row(self.codes.table.sparkSession, threshold=F.lit(self.threshold))
-        threshold.write.parquet(f"{folder}/threshold")
+        spark = self.codes.table.sparkSession
+        tables = {
+            "nodes": self.forest.nodes,
+            "codes": self.codes.table,
+            "threshold": one_row(spark, threshold=F.lit(self.threshold)),
+        }
+        side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AnomalyModel":

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from fundsift.analyses import history
 from fundsift.functions.columns import descending
 from fundsift.functions.money import TOTAL_TYPE
-from fundsift.functions.payments import SENDER, is_labelled
+from fundsift.functions.payments import SENDER
 from fundsift.operators.ranking import ranked
 from fundsift.plans.listing import Listing, publish_lists
-from fundsift.sources.scratch import materialize
 from fundsift.sources.warehouse import Warehouse
 
 HISTORY_RESULTS = "history_results"
@@ -40,7 +39,7 @@ def run_history(payments: DataFrame, warehouse: Warehouse, top: int = 15) -> Lis
     labelled ones. The ``top`` are kept of the steepest spikes (``spike``, in percent), the largest
     payments with a successor (``next_wire``, the change) and the senders (``account_rank``).
     """
-    labelled = materialize(payments.where(is_labelled()))
+    labelled = history.known_cases(payments)
     spikes = _largest(history.amount_spikes(payments), "pct_of_previous", top)
     next_wires = _largest(history.next_wire(labelled), "current_amount", top)
     figures = {

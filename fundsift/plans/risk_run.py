@@ -2,6 +2,8 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from fundsift.models import risk_findings
 from fundsift.models.profiles import build_profiles, with_format_code
 from fundsift.models.risk import DEFAULT_RISK, RiskModel, RiskSettings, fit_risk_model
 from fundsift.plans.load import receive_delivery
+from fundsift.session import side_by_side
 from fundsift.sources.warehouse import Warehouse
 
 RISK_MODEL = "risk_model"
@@ -36,8 +39,12 @@ def train_risk_model(
 ) -> tuple[RiskModel, DataFrame]:
     """Fit a model and store it with every account's profile and score; return both."""
     model, scored = fit_risk_model(payments, settings)
-    warehouse.folder(RISK_MODEL).publish(model.save)
-    return model, warehouse.table(RISK_SCORES).replace(scored)
+    writes = (
+        partial(warehouse.folder(RISK_MODEL).publish, model.save),
+        partial(warehouse.table(RISK_SCORES).replace, scored),
+    )
+    _, scores = side_by_side(warehouse.spark, call, writes)
+    return model, scores
 
 
 def saved_risk_model(warehouse: Warehouse) -> RiskModel:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.analyses import history, timing
-from fundsift.functions.payments import is_labelled
 from fundsift.plans.history_run import run_history
 from fundsift.sources.tables import read_payments
 from fundsift.sources.warehouse import Warehouse
 
 
+def _known_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.known_cases(read_payments(spark, data_dir))
+
+
 def account_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount ranks, running totals, spikes, next wires and account ranks of known cases."""
     return run_history(read_payments(spark, data_dir), Warehouse.in_scratch(spark)).rows
@@ -17,7 +20,7 @@ def account_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's known laundering payments, numbered from the largest."""
-    return history.rank_by_amount(read_payments(spark, data_dir).where(is_labelled()))
+    return history.rank_by_amount(_known_cases(spark, data_dir))
 
 
 def rank_all_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def rank_all_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laundered money that each account has sent after each of its known cases."""
-    return history.running_total(read_payments(spark, data_dir).where(is_labelled()))
+    return history.running_total(_known_cases(spark, data_dir))
 
 
 def running_total_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,7 @@ def amount_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_labelled_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known laundering payment beside the same account's next one."""
-    return history.next_wire(read_payments(spark, data_dir))
+    return history.next_wire(_known_cases(spark, data_dir))
 
 
 def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:

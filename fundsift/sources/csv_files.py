@@ -30,10 +30,11 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     path = F.when(path.contains("%"), decoded).otherwise(path)
+    line = F.when(text.value.endswith("\r"), F.rtrim("value", F.lit("\r"))).otherwise(text.value)
     return text.select(
         name_within(text.sparkSession, folder, path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        line.alias("line_text"),
     )
 
 

@@ -1,6 +1,7 @@
 """Stored outputs change all at once or not at all, and scratch tables stay on shared storage."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -47,6 +48,11 @@ def test_a_repeated_batch_is_appended_once(spark, warehouse, monkeypatch):
         table.append_once(frame(spark, [("batch", batch_id)], SCHEMA), batch_id)
     assert_rows(table.read(), [("batch", 1), ("batch", 10)])
 
+    table.replace(table.read())
+    table.append_once(frame(spark, [("batch", 11)], SCHEMA), 11)
+    assert_rows(table.read(), [("batch", 1), ("batch", 10), ("batch", 11)])
+    assert len(table.current_folders()) == 2
+
 
 def test_upserts_replace_by_key_and_are_merged_in_time(spark, warehouse):
     table = KeyedTable(spark, warehouse.path("keyed"), ["key"], max_parts=2)
@@ -75,6 +81,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert _local_path(scratch.materialize(session.range(3))).is_relative_to(tmp_path)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(cluster, "table")
+
+
 def test_a_scope_drops_only_its_own_tables(spark):
     outside = _local_path(scratch.materialize(spark.range(3)))
     with scratch.scratch_scope(spark):
