@@ -105,15 +105,18 @@ def test_a_payment_out_of_order_does_not_repeat_a_spike(spark, warehouse, tmp_pa
     assert_rows(spikes.select("txn_id", "previous_txn_id"), [(2, 1)])
 
 
-def test_max_delay_ignores_only_what_is_later_than_that(spark, warehouse, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "alerts"), [("stream_velocity_windows", 4), ("stream_payment_bursts", 1)]
+)
+def test_max_delay_ignores_only_what_is_later_than_that(spark, warehouse, tmp_path, name, alerts):
+    start, table = PAYMENT_JOBS[name]
     feed = Feed(spark, tmp_path, "payments")
     for days_by_sender in ({"ON TIME": 20}, {"LATE": 18, "TOO LATE": 0}):
         senders = days_by_sender.items()
-        feed.add(numbered([payment(name, txn_time=at(days=day)) for name, day in senders] * 51))
-        query = activity.start_velocity_alerts(feed.stream, warehouse, max_delay=timedelta(days=5))
-        query.awaitTermination()
-    alerts = activity.velocity_alerts(warehouse).read()
-    assert_rows(alerts.groupBy("from_account").count(), [("ON TIME", 4), ("LATE", 4)])
+        feed.add(numbered([payment(who, txn_time=at(days=day)) for who, day in senders] * 51))
+        start(feed.stream, warehouse, max_delay=timedelta(days=5)).awaitTermination()
+    found = table(warehouse).read().groupBy("from_account").count()
+    assert_rows(found, [("ON TIME", alerts), ("LATE", alerts)])
 
 
 def test_landing_files_are_loaded_once(warehouse, tmp_path, crash):
