@@ -36,18 +36,26 @@ class _Cuts:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    /,
+    *,
+    rough_count: int | None = None,
+    row_weight: int = 1,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, computed within each group of ``keys`` in the given order.
 
     ``order`` is ascending with nulls first and must tell all rows of a group apart. No keys make
     the whole input one group. ``rows`` is read more than once (only the key, order and folded
     columns, but for the last time), so materialize it first if it is costly or not repeatable.
+    A ``rough_count`` of the rows saves one reading. Wide rows are cut finer by ``row_weight``.
     """
     order = [as_column(column) for column in order]
     fields = [column.alias(f"by{index}") for index, column in enumerate(order)]
     placed = rows.withColumn(_PLACE, F.struct(key_hash(keys).alias("hash"), *fields))
-    cuts = _find_cuts(placed.select(_PLACE))
+    cuts = _find_cuts(sample_shares(placed.select(_PLACE), rough_count, row_weight))
     if cuts is None:
         return rows.withColumns({name: _over(fold, keys, order) for name, fold in folds.items()})
 
@@ -61,9 +69,8 @@ def scan(
     return joined.withColumns(merged).drop(_SEGMENT, *within, *(f"_far_{name}" for name in folds))
 
 
-def _find_cuts(places: DataFrame) -> _Cuts | None:
+def _find_cuts(sample: DataFrame | None) -> _Cuts | None:
     """Walk the sorted sample share by share and cut wherever one key has filled a whole share."""
-    sample = sample_shares(places)
     if sample is None:
         return None
     step = SAMPLES_PER_SHARE
@@ -76,7 +83,7 @@ def _find_cuts(places: DataFrame) -> _Cuts | None:
     )
     if not found.hashes:
         return None
-    place_type = places.schema[_PLACE].dataType.simpleString()
+    place_type = sample.schema[_PLACE].dataType.simpleString()
     points = F.from_json(F.lit(found.points), f"array<{place_type}>")
     return _Cuts(points, len(found.hashes), sorted(set(found.hashes)))
 

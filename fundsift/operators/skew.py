@@ -32,17 +32,19 @@ def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
-def rows_per_share(spark: SparkSession) -> int:
-    """The fewest rows that are worth a task of their own."""
-    return int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_ROWS_PER_SHARE)))
+def rows_per_share(spark: SparkSession, row_weight: int = 1) -> int:
+    """The fewest rows that are worth a task, if each costs as much as ``row_weight`` payments."""
+    return max(1, int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_ROWS_PER_SHARE))) // row_weight)
 
 
-def sample_shares(rows: DataFrame, row_count: int | None = None) -> DataFrame | None:
+def sample_shares(
+    rows: DataFrame, row_count: int | None = None, row_weight: int = 1
+) -> DataFrame | None:
     """About ``SAMPLES_PER_SHARE`` rows from every share; ``None`` if there is nothing to split."""
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
     wanted = min(SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
-    shares = min(wanted, row_count // rows_per_share(spark))
+    shares = min(wanted, row_count // rows_per_share(spark, row_weight))
     if shares < 2:
         return None
     return rows.sample(fraction=min(1.0, shares * SAMPLES_PER_SHARE / row_count), seed=0)
@@ -64,9 +66,11 @@ class HotKeys:
     lanes: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, row_weight: int = 1
+    ) -> "HotKeys":
         """Sample ``rows`` for hot keys. A ``row_count``, even a rough one, saves a scan."""
-        sample = sample_shares(rows.select(key_hash(keys).alias("hash")), row_count)
+        sample = sample_shares(rows.select(key_hash(keys).alias("hash")), row_count, row_weight)
         if sample is None:
             return cls(tuple(keys))
         hot = dict(sample.groupBy("hash").count().where(f"count > {SAMPLES_PER_SHARE}").collect())
