@@ -86,7 +86,7 @@ class QGramIndex:
 
         Texts are laid end to end, so far apart that no band touches two of them.
         """
-        text, offsets = flat_code_points([_PADDING * self.reach + each for each in texts])
+        text, offsets = flat_code_points([_PADDING * self.reach + each for each in (*texts, "")])
         steps = (self._full_bands(text, first, STEP) for first in range(0, len(text), STEP))
         keys = np.concatenate([found for step in steps for found in step])
         for first in range(0, len(keys), _ALIGNMENTS_PER_STEP):
@@ -94,5 +94,5 @@ class QGramIndex:
             diagonals = bands << self.stride_bits
             edits = self._edits(text, diagonals, probes)
             within = edits <= self.budgets[probes]
-            region_ends = np.minimum(diagonals[within] + self.reach, len(text))
-            yield np.searchsorted(offsets, region_ends) - 1, probes[within], edits[within]
+            numbers = np.searchsorted(offsets, diagonals[within], side="right") - 1
+            yield numbers, probes[within], edits[within]
