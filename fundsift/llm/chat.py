@@ -86,7 +86,7 @@ def _written(turn: Column) -> Column:
 def reply_examples(conversations: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """One example per assistant turn: all turns up to it, with only that reply under the loss.
 
-    The input has a row per ``conv_id``, ``turn``, ``role`` and ``text``. An example has ``conv_id``,
+    Turns have ``conv_id``, ``turn``, ``role`` and ``text``. An example has its ``conv_id`` and
     ``n_turns``, its formatted ``text``, the ``loss_start`` and ``loss_length`` of its mask in code
     points from 0, ``trainable`` and ``is_last``. Turns after a conversation's last reply train
     nothing; with ``keep_unanswered`` they get a closing example that is not ``trainable``.

@@ -8,7 +8,7 @@ from fundsift.sources.scratch import Iteration
 
 
 def _with_parents(edges: DataFrame, edge_count: int) -> DataFrame:
-    """Give both ends of each edge their parent: the least node that they point at, or themselves."""
+    """Give both ends of each edge their parent: the least node they point at, or themselves."""
     parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
     joined = edges
     for end, other in (("node", "target"), ("target", "node")):

@@ -25,7 +25,7 @@ _STARTING_LOAD = 0.7
 
 
 class CuckooFilter:
-    """Buckets of four 16-bit tags, 0 for a free slot. A tag lies in one of its key's two buckets."""
+    """Buckets of four 16-bit tags, 0 if free. A tag lies in one of its key's two buckets."""
 
     def __init__(self, slots: bytes | bytearray) -> None:
         self.buckets = np.frombuffer(slots, "<u2").reshape(-1, _BUCKET_SLOTS)
@@ -105,7 +105,7 @@ def _probe_shard(rows: pa.Table, stored: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class ShardedFilter:
-    """One filter per row of ``filters``. A key's ``high`` half picks it, and it holds the ``low``."""
+    """One filter per row of ``filters``, picked by a key's ``high`` half to hold its ``low``."""
 
     filters: DataFrame
     shards: int

@@ -92,7 +92,7 @@ def _block_hits(texts: DataFrame, block: pa.Table, overlap: Overlap) -> DataFram
 
 
 def quoted_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per ``row_key`` and ``item_id`` that it quotes, with the ``edits`` of the best probe."""
+    """Each ``row_key`` and ``item_id`` that it quotes, with the ``edits`` of the best probe."""
     probes = materialize(_probes(benchmark, overlap))
     distinct = probes.select("probe").distinct()
     numbered = materialize(scan(distinct, [], ["probe"], probe_no=row_count()))

@@ -131,7 +131,7 @@ def _training_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _gram_counts(training: DataFrame, order: int) -> DataFrame:
-    """Per ``lang`` and ``gram``, its ``count``; for shorter grams, that of different predecessors."""
+    """Per ``lang`` and ``gram``, its ``count``; for shorter grams, that of their predecessors."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -187,7 +187,8 @@ def fit_language_models(
     Languages share ``max_training_bytes`` equally, and each takes whole, distinct texts until its
     share is full. Every fifth is held back to set the rejection, so that at most the share
     ``rejection_rate`` of documents like the labelled ones is rejected. With fewer held-back texts
-    than it takes to promise that, no text is rejected for being odd.
+    than it takes to promise that, no text is rejected for being odd. Labels are trusted: junk that
+    is labelled and drawn into the sample becomes familiar to its language's model.
     """
     sample = materialize(_training_sample(labelled, max_training_bytes))
     counts = _gram_counts(sample.where("NOT calibrates"), order).toArrow()

@@ -86,7 +86,7 @@ class LineIndex:
     def empty(
         cls, spark: SparkSession, min_chars: int = MIN_CHARS, shards: int | None = None
     ) -> "LineIndex":
-        """An index for keys of ``min_chars`` or more code points; by default a shard a partition."""
+        """An index for keys of ``min_chars`` code points or more, by default a shard per task."""
         filters = empty_table(spark, FILTER_SCHEMA)
         return cls(
             empty_table(spark, _REFERENCE_SCHEMA),

@@ -101,7 +101,8 @@ class MinHash:
                 folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 1 << power))
             return F.bit_count(folded.bitwiseAND(lowest_bits) if self.bits > 1 else folded)
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_long = F.zip_with(one, other, differing_bins)
+        differing = F.aggregate(per_long, F.lit(0), lambda a, b: a + b)
         corrected = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return F.when(corrected < 0, 0.0).otherwise(corrected)
 

@@ -84,7 +84,8 @@ def _neighbours(marked: DataFrame, policy: Policy) -> DataFrame:
         return F.filter(ordered, lambda pair, at: ~pair.eqNullSafe(F.get(ordered, at - 1)))
 
     words = F.transform(gaps_between(_text(), F.col("spans")), lambda gap: _words(gap["text"]))
-    return marked.select("row_key", F.inline(let(F.sort_array(let(words, around)), without_repeats)))
+    distinct_pairs = let(F.sort_array(let(words, around)), without_repeats)
+    return marked.select("row_key", F.inline(distinct_pairs))
 
 
 def _risky_terms(rows: DataFrame, marked: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:

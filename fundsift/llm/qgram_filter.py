@@ -66,7 +66,7 @@ class QGramIndex:
         yield keys[hits >= self.needed[keys % len(self.lengths)]]
 
     def _edits(self, text: np.ndarray, diagonals: np.ndarray, probes: np.ndarray) -> np.ndarray:
-        """The fewest edits that put each probe into its band. All bands are aligned side by side."""
+        """The fewest edits that put each probe into its band, for all bands side by side."""
         width, lengths = (1 << self.stride_bits) + self.overlap, self.lengths[probes]
         region = text.take(diagonals + np.arange(self.reach)[:, None], mode="clip")
         across = np.arange(width, dtype=np.int16)[:, None]

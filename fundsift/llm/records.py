@@ -171,7 +171,8 @@ def write_records(
         encoder = shared.value
         for batch in small_batches(batches):
             for number, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                header = struct.pack(_HEADER, number is not None, encoder.id_type.itemsize, number or 0)
+                has_doc_id, id_bytes = number is not None, encoder.id_type.itemsize
+                header = struct.pack(_HEADER, has_doc_id, id_bytes, number or 0)
                 yield frame(header + ids)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
