@@ -40,12 +40,13 @@ class Policy:
 
     A word within ``reach`` words of the entity, with no other identifier between them, is risky
     if it discloses more than the share ``max_disclosure`` of the entity's information, and at least
-    ``min_support`` rows show the two together. ``generalise`` gives a lower-case word's broader
-    term, or null; a lookup in a taxonomy will do. A broader term that is risky too is not used.
+    ``min_support`` rows show the two together: one other row is enough to look the entity up.
+    ``generalise`` gives a lower-case word's broader term, or null; a lookup in a taxonomy will do.
+    A broader term that is risky too is not used.
     """
 
     max_disclosure: float = 0.9
-    min_support: int = 3
+    min_support: int = 2
     reach: int = 5
     generalise: Callable[[Column], Column] = first_letters
 

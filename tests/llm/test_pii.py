@@ -73,15 +73,13 @@ def letters(spark):
 @pytest.mark.parametrize(
     ("policy", "expected"),
     [
-        (Policy(), "oka* [term], clinic: [email] seldom - - - a a a a a oka*"),
-        (Policy(max_disclosure=0.7), "oka* [term], [term]: [email] seldom - - - a a a a a oka*"),
-        (
-            Policy(min_support=2, reach=2),
-            "Okafor [term], clinic: [email] [term] - - - a a a a a OKAFOR",
-        ),
+        (Policy(), "oka* [term], clinic: [email] [term] - - - a a a a a oka*"),
+        (Policy(min_support=3), "oka* [term], clinic: [email] seldom - - - a a a a a oka*"),
+        (Policy(max_disclosure=0.7), "oka* [term], [term]: [email] [term] - - - a a a a a oka*"),
+        (Policy(reach=2), "Okafor [term], clinic: [email] [term] - - - a a a a a OKAFOR"),
         (
             Policy(generalise=lambda term: F.when(term.isin("zyxwell", "a"), "someone")),
-            "[term] someone, clinic: [email] seldom - - - a a a a a [term]",
+            "[term] someone, clinic: [email] [term] - - - a a a a a [term]",
         ),
     ],
 )
