@@ -16,8 +16,9 @@ from fundsift.functions.money import cents, percent, rounded_ratio, summable
 from fundsift.functions.payments import SENDER, TIME_ORDER, is_labelled
 from fundsift.operators.folds import previous_row, row_count, sum_of
 from fundsift.operators.ordered import scan
+from fundsift.operators.pruning import likely_matching
 from fundsift.operators.ranking import shared_rank
-from fundsift.sources.scratch import materialize
+from fundsift.sources.scratch import materialize, materialize_counted
 
 _HISTORY = ("from_account",)
 
@@ -66,7 +67,12 @@ def amount_spikes(
     payments: DataFrame, limits: SpikeLimits = DEFAULT_SPIKE_LIMITS, labelled_only: bool = True
 ) -> DataFrame:
     """Known laundering payments that dwarf the account's previous payment, of any label."""
-    paired = scan(payments, _HISTORY, TIME_ORDER, previous=previous_row("amount_paid"))
+    histories, count = payments.select(*SENDER, *TIME_ORDER, "amount_paid", "is_laundering"), None
+    if labelled_only:
+        suspects = payments.where(is_labelled()).select(*_HISTORY)
+        histories, count = materialize_counted(likely_matching(histories, suspects))
+    previous = previous_row("amount_paid")
+    paired = scan(histories, _HISTORY, TIME_ORDER, rough_count=count, previous=previous)
     if labelled_only:
         paired = paired.where(is_labelled())
     return (

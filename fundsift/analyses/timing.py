@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsift.analyses.rules import DEFAULT_LIMITS, RuleLimits
-from fundsift.functions.columns import or_zero
-from fundsift.functions.money import ratio, summable
+from fundsift.functions.columns import descending, or_zero
+from fundsift.functions.money import ratio, summable, total
 from fundsift.functions.payments import SENDER, TIME_ORDER, is_labelled, is_transfer
 from fundsift.functions.times import DAY, interval
-from fundsift.operators.folds import max_of, min_of, row_count, sum_of
+from fundsift.operators.folds import Fold, max_of, min_of, row_count, sum_of
 from fundsift.operators.ordered import scan
+from fundsift.operators.pruning import likely_matching
 from fundsift.operators.time_joins import (
     latest_before,
     leading_window,
     trailing_window,
     with_echoes,
 )
-from fundsift.sources.scratch import materialize
+from fundsift.sources.scratch import materialize, materialize_counted
 
 
 def _timed(payments: DataFrame) -> DataFrame:
@@ -50,18 +51,34 @@ def velocity_peak(
     """Senders that break the velocity limit within some ``span``, with their earliest peak.
 
     A payment enters the window at its time and leaves it ``span`` later, so what the window holds
-    is a running sum of those changes. At one time, all leave before any enters.
+    is a running sum of those changes. At one time, all leave before any enters. Only senders whose
+    whole history breaks the limit are put in order, with one row for each of their times.
     """
-    changes, leaves = with_echoes(_timed(payments), span)
-    step, amount = F.when(leaves, -1).otherwise(1), summable("amount_paid")
+    timed = _timed(payments)
+    busy = timed.groupBy(*SENDER).count().where(limits.is_high_velocity("count")).drop("count")
+    moments, count = materialize_counted(
+        likely_matching(timed, busy)
+        .groupBy(*SENDER, "txn_time")
+        .agg(
+            F.count("*").alias("wires"),
+            F.count("amount_paid").alias("priced"),
+            total("amount_paid").alias("paid"),
+        )
+    )
+    changes, leaves = with_echoes(moments, span)
+
+    def held(name: str) -> Fold:
+        return sum_of(F.when(leaves, -F.col(name)).otherwise(F.col(name)))
+
     windows = scan(
         changes,
         SENDER,
-        ["txn_time", step, "txn_id"],
-        peak_wires=sum_of(step),
-        priced_wires=sum_of(F.when(F.isnotnull("amount_paid"), step)),
-        amount=sum_of(F.when(leaves, -amount).otherwise(amount)),
-        total_wires=sum_of(F.when(~leaves, 1)).of_group(),
+        ["txn_time", ~leaves],
+        rough_count=2 * count,
+        peak_wires=held("wires"),
+        priced_wires=held("priced"),
+        amount=held("paid"),
+        total_wires=sum_of(F.when(~leaves, F.col("wires"))).of_group(),
     )
     busiest_first = F.struct(
         F.negative("peak_wires"),
@@ -110,12 +127,13 @@ def dormant_reactivations(
 ) -> DataFrame:
     """Payments with which an account that sent nothing for ``silence`` outdoes all it sent before.
 
-    Bought and hijacked accounts tend to lie idle until they are needed.
+    Bought and hijacked accounts tend to lie idle until they are needed. Of several payments in
+    the minute of waking, the largest counts, and only strictly earlier ones are its history.
     """
     histories = scan(
         _timed(payments).where(F.isnotnull("from_account")),
         ["from_account"],
-        TIME_ORDER,
+        ["txn_time", *descending("amount_paid"), "txn_id"],
         silent_since=max_of("txn_time").before(),
         earlier_wires=row_count().before(),
         earlier_max=max_of("amount_paid").before(),
@@ -144,7 +162,7 @@ def dispersal_after_fraud(payments: DataFrame, span: timedelta = DAY) -> DataFra
     )
     leaves_account = "from_account IS NOT NULL AND NOT from_account <=> to_account"
     dispersed = leading_window(
-        receipts,
+        materialize(receipts),
         timed.where(leaves_account).withColumnRenamed("from_account", "account"),
         ["account"],
         span,

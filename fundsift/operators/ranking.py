@@ -9,7 +9,7 @@ from fundsift.functions.columns import ColumnOrName, descending, or_zero
 from fundsift.operators.folds import row_count, sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.skew import join_lookup
-from fundsift.sources.scratch import materialize
+from fundsift.sources.scratch import materialize_counted
 
 _SKETCH_ACCURACY = 1_000
 
@@ -17,7 +17,8 @@ _SKETCH_ACCURACY = 1_000
 def ranked(rows: DataFrame, order: Sequence[ColumnOrName], top: int | None = None) -> DataFrame:
     """Add ``position``, counting from 1 in a total order. ``top`` keeps only the first rows."""
     if top is None:
-        return scan(materialize(rows), [], order, position=row_count())
+        stored, count = materialize_counted(rows)
+        return scan(stored, [], order, rough_count=count, position=row_count())
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(top).withColumn("position", position)
 

@@ -5,6 +5,7 @@ A key that fills more than a share is hot. A small sample finds those keys. It o
 rows are processed and never changes a result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -125,12 +126,12 @@ def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def use_all_cores(scanned: DataFrame) -> DataFrame:
+def use_all_cores(scanned: DataFrame, at_most: float = math.inf) -> DataFrame:
     """Deal out a small scan before a step that costs much per row. A large one is left as it is.
 
     Parquet splits no finer than its row groups, so a small table would keep most cores idle.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    cores = min(scanned.sparkSession.sparkContext.defaultParallelism, at_most)
     if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
         return scanned
     return scanned.repartition(cores)

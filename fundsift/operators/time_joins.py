@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fundsift.functions.times import interval, time_block
 from fundsift.operators.folds import Fold, last_of
 from fundsift.operators.ordered import scan
+from fundsift.operators.pruning import likely_matching
+from fundsift.sources.scratch import materialize_counted
 
 _PROBE = "_probe"
 _IS_ECHO = "_is_echo"
@@ -91,10 +93,14 @@ def leading_window(
 
     This suits few probes among many events. Blocks are as in :func:`trailing_window`, but it is
     the probe that appears twice, at both ends of its window, and its two answers are then merged.
+    Events in blocks that no probe asks about are dropped as they are read.
     """
+    block = time_block("txn_time", span)
     ends, closes = with_echoes(probes, span)
-    merged = _merge(ends, _folded_values(events, keys, folds))
-    blocks = merged.withColumn("_block", time_block("txn_time", span))
+    ends = ends.withColumn("_block", block)
+    values = _folded_values(events, keys, folds).withColumn("_block", block)
+    asked_about = likely_matching(values, ends.select(*keys, "_block"))
+    blocks, count = materialize_counted(_merge(ends, asked_about))
 
     halves, results = {}, []
     for name, fold in folds.items():
@@ -104,7 +110,7 @@ def leading_window(
         half = F.when(closes, F.col(closing)).otherwise(F.col(opening))
         results.append(fold.aggregate(half).alias(name))
     return (
-        scan(blocks, [*keys, "_block"], ["txn_time", _PROBE, "txn_id"], **halves)
+        scan(blocks, [*keys, "_block"], ["txn_time", _PROBE, "txn_id"], rough_count=count, **halves)
         .where(_PROBE)
         .groupBy(probes.drop("txn_time").columns)
         .agg(F.min("txn_time").alias("txn_time"), *results)

@@ -12,7 +12,8 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundsift.session import is_local
 from fundsift.sources.files import locate
@@ -73,6 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def _write_and_count(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    written = Observation()
+    stored = _write_and_read(rows.observe(written, F.count("*").alias("rows")), path)
+    return stored, written.get["rows"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and the number of rows, which then costs no job of its own."""
+    return _write_and_count(rows, scratch_path(rows.sparkSession, "table"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeps the order of the rows and takes any column names."""
     spark = rows.sparkSession
@@ -97,3 +109,22 @@ class Iteration:
             _drop_own(spark, self._latest)
         self._latest = path
         return stored
+
+
+class Ledger:
+    """A table to which a loop adds rows without writing the earlier ones again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, scratch_path(spark, "ledger")
+        self._schema = None
+        self.row_count = 0
+
+    def append(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store more rows; return them as stored, and their number."""
+        stored, count = _write_and_count(rows, f"{self._folder}/{uuid4().hex}")
+        self._schema, self.row_count = rows.schema, self.row_count + count
+        return stored, count
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundsift.operators import ranking, time_joins
 from fundsift.operators.folds import last_of, max_of, min_of, previous_row, row_count, sum_of
 from fundsift.operators.ordered import scan
+from fundsift.operators.pruning import likely_matching
 from fundsift.operators.skew import LANE, HotKeys, broadcast_if_few, join_lookup
 from tests.support.compare import assert_rows
 from tests.support.tables import at, frame
@@ -145,3 +146,11 @@ def test_low_quantile_is_exact(spark, size):
     rows = frame(spark, enumerate(values.tolist()), "id bigint, value double")
     found = ranking.low_quantile(rows, "value", "id", 0.01)
     assert found == pytest.approx(np.quantile(values, 0.01))
+
+
+def test_pruning_keeps_every_wanted_row_and_hardly_any_other(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id % 10000, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 1000")
+    kept = likely_matching(rows, wanted)
+    assert kept.where("key IS NULL OR key < 1000").count() == 5_000
+    assert kept.count() < 5_020
