@@ -1,8 +1,10 @@
 """File metadata on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def locate(spark: SparkSession | SparkContext, path: str):
@@ -18,6 +20,64 @@ def name_within(spark: SparkSession, folder: str, file_path: Column) -> Column:
     return F.substring_index(file_path, f"{prefix}/", -1)
 
 
+def any_case(pattern: str) -> str:
+    """A file name pattern whose letters match in either case."""
+    return "".join(f"[{each}{each.upper()}]" if each.islower() else each for each in pattern)
+
+
+def decoded_path(uri: Column) -> Column:
+    """A path that Spark gives percent-encoded, but with ``+`` standing for itself."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Spark's ``binaryFile`` rows of the files whose names match, except for empty ones."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+
+
+def empty_files(files: DataFrame, pattern: str) -> DataFrame:
+    """The ``path`` of each file that :func:`matching_files` has listed but gives no row for."""
+    spark, hadoop = files.sparkSession, files.sparkSession._jvm.org.apache.hadoop
+    # Joined in the JVM, since fetching the names one by one would take minutes for a large folder.
+    uris = hadoop.util.StringUtils.join("\n", files._jdf.inputFiles()).split("\n")
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    path = F.regexp_replace(decoded_path(listed.uri), "^([^/]*:)///", "$1/").alias("path")
+    name_regex = hadoop.fs.GlobPattern.compile(pattern).pattern()
+    matches = F.substring_index("path", "/", -1).rlike(rf"(?s)\A(?:{name_regex})\z")
+    paths = listed.select(path).where(matches)
+    return paths.join(files.select("path"), "path", "left_anti")
+
+
+def unread_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_name`` of each file with content that reading ``folder`` by ``pattern`` misses.
+
+    Such a file has another extension, lies in a subfolder, or is hidden by a leading ``_`` or dot.
+    """
+    visible = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    missed = visible.join(matching_files(spark, folder, pattern), "path", "left_anti")
+    file_system, location = locate(spark, f"{folder}/[_.]{pattern}")
+    hidden = [found.getPath().toString() for found in file_system.globStatus(location) or []]
+    paths = missed.select("path").union(spark.tvf.explode(F.lit(hidden).cast("array<string>")))
+    return paths.select(name_within(spark, folder, F.col("path")).alias("file_name"))
+
+
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of new files, with at most one of the two limits on a micro-batch."""
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    return reader.options(**{name: limit for name, limit in limits.items() if limit})
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -7,27 +7,39 @@ exists::
     payments/0000000002-full-5f1c09aa/part-....parquet
 
 So a stopped job leaves the last good version in place, and readers never meet half of an update.
-Nothing is deleted: how long superseded records are kept is a compliance decision. Each output
+Writing deletes nothing: how long superseded records are kept is a compliance decision. Each output
 has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile, islice
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundsift.session import side_by_side
-from fundsift.sources.files import create_marker, list_names
+from fundsift.sources.files import create_marker, folder_bytes, list_names
 from fundsift.sources.scratch import scratch_path
 from fundsift.sources.tables import empty_table
 
+MAX_PARTS = 32
+LOOKUP_BUCKETS = 32
+
 _FULL = "full"
 _PART = "part"
 _VERSION = "_version"
+_BUCKET = "_bucket"
 _MARKERS_PER_PAGE = 1_000
+# A version's number and label. The label "from7" merges the versions from number 7 on.
+_VERSION_NAME = re.compile(r"(\d{10})-(full|part\d*|from(\d+))-[0-9a-f]{8}")
+
+
+def _first_covered(name: str) -> int:
+    """The oldest version that a version stands for."""
+    version, label, first_merged = _VERSION_NAME.fullmatch(name).groups()
+    return 0 if label == _FULL else int(first_merged or version)
 
 
 class VersionedFolder:
@@ -38,10 +50,14 @@ class VersionedFolder:
         self.path = path
 
     def _commits(self) -> Iterator[str]:
-        """Finished versions, newest first. A stream's old markers are not listed unless needed."""
-        log = f"{self.path}/_commits"
+        """The versions that count, newest first. Pages of merged markers are not even listed."""
+        log, merged_from = f"{self.path}/_commits", float("inf")
         for page in reversed(list_names(self.spark, log)):
-            yield from reversed(list_names(self.spark, f"{log}/{page}"))
+            if int(page) * _MARKERS_PER_PAGE < merged_from:
+                for name in reversed(list_names(self.spark, f"{log}/{page}")):
+                    if int(name.split("-")[0]) < merged_from:
+                        yield name
+                        merged_from = _first_covered(name)
 
     def _next_version(self) -> int:
         return int(next(self._commits(), "0").split("-")[0]) + 1
@@ -53,6 +69,21 @@ class VersionedFolder:
         create_marker(self.spark, f"{self.path}/_commits/{version // _MARKERS_PER_PAGE:07d}/{name}")
         return f"{self.path}/{name}"
 
+    def _merge_beyond(self, max_parts: int, merge: Callable[[list[str], str], None]) -> None:
+        """Beyond ``max_parts`` versions, merge the newer half and any older of a like size.
+
+        So a large old version is rewritten only once half as much again has been added after it.
+        """
+        names = list(self._commits())
+        if len(names) > max_parts:
+            folders = [f"{self.path}/{name}" for name in names]
+            sizes = [folder_bytes(self.spark, folder) for folder in folders]
+            count = len(names) // 2 + 1
+            while count < len(names) and sizes[count] <= 2 * sum(sizes[:count]):
+                count += 1
+            label = f"from{_first_covered(names[count - 1])}"
+            self._commit(lambda merged: merge(folders[:count], merged), label)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return any(self._commits())
@@ -63,23 +94,29 @@ class VersionedFolder:
 
     def current_folders(self) -> list[str]:
         """The folders that hold the present content, newest first."""
-        folders = []
-        for name in self._commits():
-            folders.append(f"{self.path}/{name}")
-            if f"-{_FULL}-" in name:
-                break
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return folders
+        if folders := [f"{self.path}/{name}" for name in self._commits()]:
+            return folders
+        raise FileNotFoundError(f"nothing has been written to {self.path} yet")
 
     def latest_folder(self) -> str:
         """The folder of the last finished write."""
         return self.current_folders()[0]
 
+    def _unused_folders(self, finished: bool) -> list[str]:
+        log = f"{self.path}/_commits"
+        pages = (list_names(self.spark, f"{log}/{page}") for page in list_names(self.spark, log))
+        marked, current = set().union(*pages), set(self._commits())
+        names = filter(_VERSION_NAME.fullmatch, list_names(self.spark, self.path))
+        unused = (name for name in names if name not in current and (name in marked) == finished)
+        return [f"{self.path}/{name}" for name in unused]
+
     def superseded_folders(self) -> list[str]:
         """Finished versions that no new reader needs, for a retention job to archive."""
-        older = dropwhile(lambda name: f"-{_FULL}-" not in name, self._commits())
-        return [f"{self.path}/{name}" for name in islice(older, 1, None)]
+        return self._unused_folders(finished=True)
+
+    def unfinished_folders(self) -> list[str]:
+        """The folders of writes that failed, or that are still going on."""
+        return self._unused_folders(finished=False)
 
 
 class Table(VersionedFolder):
@@ -116,67 +153,90 @@ class Table(VersionedFolder):
 
         return reader.parquet(self.publish(write))
 
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one micro-batch, unless the last attempt at that batch already did."""
-        label = f"{_PART}{batch_id}"
-        if f"-{label}-" not in next(self._commits(), ""):
-            self._commit(rows.write.parquet, label)
+    def last_batch(self) -> int | None:
+        """The id of the batch that the last write appended, if it was an append."""
+        label = re.search(rf"-{_PART}(\d+)-", next(self._commits(), ""))
+        return label and int(label[1])
+
+    def append_once(self, rows: DataFrame, batch_id: int, max_parts: int = MAX_PARTS) -> None:
+        """Add the rows of one batch, unless the last attempt at that batch already did."""
+        if self.last_batch() != batch_id:
+            read = self.spark.read.parquet
+            self._merge_beyond(max_parts, lambda parts, merged: read(*parts).write.parquet(merged))
+            self._commit(rows.write.parquet, f"{_PART}{batch_id}")
         else:
             # A stream's state moves on only when its micro-batch is computed.
             rows.write.format("noop").mode("append").save()
 
 
+@dataclass
 class KeyedTable(VersionedFolder):
     """A Parquet table with insert-or-replace by key. Null is a key value like any other.
 
     An upsert writes only its own rows, and reading picks each key's rows from the newest version
     that has the key. With ``precedence``, the highest value of that column wins instead, in
-    whatever order the upserts came. After ``max_parts`` upserts the versions are merged into one.
+    whatever order the upserts came. ``buckets`` partitions the files by the first key's hash.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        precedence: str | None = None,
-        max_parts: int = 32,
-    ) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.precedence = precedence
-        self.max_parts = max_parts
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    precedence: str | None = None
+    buckets: int | None = None
+    max_parts: int = MAX_PARTS
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).alias(_BUCKET)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if not self.buckets:
+            return rows.write.parquet(folder)
+        bucketed = rows.select("*", self._bucket()).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(folder)
+        if not any(name.startswith(_BUCKET) for name in list_names(self.spark, folder)):
+            rows.limit(0).write.parquet(f"{folder}/{_BUCKET}=0")
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         stamped = rows.withColumn(_VERSION, F.lit(self._next_version()).cast("bigint"))
-        folder = self._commit(stamped.write.parquet, label)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        folder = self._commit(lambda new: self._save(stamped, new), label)
+        return self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        order = [F.desc(name) for name in (self.precedence, _VERSION) if name]
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(*order))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def read_versions(self, folders: Sequence[str] = ()) -> DataFrame:
+        """The rows of some or all current folders, overwritten ones included."""
+        return self.spark.read.parquet(*folders or self.current_folders(), recursiveFileLookup=True)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows.
 
-        ``matching`` has some or all of the key columns and is applied before versions are merged.
+        ``matching`` has the first key column and any others. Only its buckets' files are read.
         """
         folders = self.current_folders()
-        rows = self.spark.read.parquet(*folders)
+        rows = self.read_versions(folders)
         if matching is not None:
+            if self.buckets:
+                touched = matching.select(self._bucket()).distinct().collect()
+                subfolder = F.expr("split_part(_metadata.file_path, '/', -2)")
+                rows = rows.where(subfolder.isin([f"{_BUCKET}={number}" for (number,) in touched]))
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted")).distinct()
             rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        if len(folders) > 1:
-            order = [F.desc(name) for name in (self.precedence, _VERSION) if name]
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(*order))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.drop(_VERSION)
+        return (self._newest(rows) if len(folders) > 1 else rows).drop(_VERSION)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(rows, _FULL)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content; return them as stored."""
+        return self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of all rows with one of their keys; return them as stored."""
         stored = self._write(rows, _PART)
-        if len(self.current_folders()) > self.max_parts:
-            self.replace(self.read())
+        self._merge_beyond(
+            self.max_parts,
+            lambda parts, merged: self._save(self._newest(self.read_versions(parts)), merged),
+        )
         return stored
 
 
@@ -210,6 +270,12 @@ class Warehouse:
         """A table that is kept current by upserts."""
         return KeyedTable(self.spark, self.path(name), keys, precedence)
 
+    def lookup_table(
+        self, name: str, keys: Sequence[str], precedence: str | None = None
+    ) -> KeyedTable:
+        """A keyed table in which a stream looks up the accounts of each micro-batch."""
+        return KeyedTable(self.spark, self.path(name), keys, precedence, LOOKUP_BUCKETS)
+
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side and return them as stored."""
 

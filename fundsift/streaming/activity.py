@@ -112,7 +112,7 @@ def start_payment_bursts(
         .withColumn("slot", F.unix_seconds("window.start"))
         .drop("window")
     )
-    slots = warehouse.keyed_table("payment_burst_slots", [*SENDER, "slot"])
+    slots = warehouse.lookup_table("payment_burst_slots", [*SENDER, "slot"])
 
     def refresh(changed: DataFrame, _: int) -> None:
         touched = slots.upsert(changed).select(*SENDER)

@@ -44,7 +44,7 @@ def start_structuring_alerts(
     Only a sender's first few such payments are remembered. Spark drops the others in the tasks
     that read them, before the shuffle.
     """
-    memory = warehouse.keyed_table("structuring_first_payments", SENDER)
+    memory = warehouse.lookup_table("structuring_first_payments", SENDER)
     # A replayed micro-batch meets its own payments in the memory; they share their numbers.
     arrival_no = F.dense_rank().over(Window.partitionBy(*SENDER).orderBy("txn_id"))
 
@@ -86,7 +86,7 @@ def start_amount_spikes(
     Per-key state functions would hand all of a busy account's new payments to one task. An
     ordered scan of the micro-batch spreads them out.
     """
-    memory = warehouse.keyed_table("last_payments", ["from_account"], precedence="txn_id")
+    memory = warehouse.lookup_table("last_payments", ["from_account"], precedence="txn_id")
 
     def flag(arrived: DataFrame, batch_id: int) -> None:
         previous = previous_row("txn_id", "amount_paid")

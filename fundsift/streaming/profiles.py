@@ -32,7 +32,7 @@ def start_account_profiles(
         .groupBy(*_PART_KEYS)
         .agg(*total_measures())
     )
-    stored_parts = warehouse.keyed_table("live_profile_parts", _PART_KEYS)
+    stored_parts = warehouse.lookup_table("live_profile_parts", _PART_KEYS)
 
     def refresh(changed: DataFrame, _: int) -> None:
         is_totals = F.col("habit") == _TOTALS

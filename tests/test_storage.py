@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from fundsift.sources import scratch
@@ -33,6 +34,7 @@ def test_a_failed_write_leaves_the_last_good_version(spark, warehouse):
     assert_rows(table.read(), [("c", 3)])
     assert_rows(opened_earlier, [("a", 1)])
     assert len(table.superseded_folders()) == 1
+    assert len(table.unfinished_folders()) == 1
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(warehouse):
@@ -67,6 +69,33 @@ def test_upserts_replace_by_key_and_are_merged_in_time(spark, warehouse):
     assert_rows(table.read(), [("a", -1), (None, 2), ("b", 0)])
 
 
+def test_appended_parts_are_merged_without_rewriting_a_large_start(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("fundsift.sources.warehouse._MARKERS_PER_PAGE", 3)
+    table = warehouse.table("log")
+    table.replace(spark.range(100, 100_000, numPartitions=1))
+    start = table.latest_folder()
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 5, 6):
+        table.append_once(spark.range(batch_id, batch_id + 1), batch_id, max_parts=3)
+    assert len(table.current_folders()) <= 4 and table.current_folders()[-1] == start
+    assert_rows(table.read().where("id <= 100"), [(n,) for n in (*range(7), 100)])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, warehouse):
+    table = KeyedTable(spark, warehouse.path("keyed"), ["key"], buckets=4, max_parts=2)
+    for rows in ([], [(f"k{n}", 0) for n in range(40)], [("k7", 1)], [("k7", 2), (None, 2)]):
+        assert_rows(table.upsert(frame(spark, rows, SCHEMA)), rows)
+    assert table.read().count() == 41
+    found = table.read(matching=frame(spark, [("k7",)], "key string"))
+    # Every other bucket is corrupted on purpose, so that reading it would fail.
+    files = list(Path(table.path).glob("*/*/*.parquet"))
+    own = {f.parent.name for f in files if "k7" in pq.ParquetFile(f).read()["key"].to_pylist()}
+    for file in files:
+        if file.parent.name not in own:
+            file.write_bytes(b"x" * file.stat().st_size)
+    assert len(own) == 1
+    assert_rows(found, [("k7", 2)])
+
+
 def test_precedence_beats_the_order_of_upserts(spark, warehouse):
     table = warehouse.keyed_table("keyed", ["key"], precedence="value")
     table.upsert(frame(spark, [("a", 9), ("b", None)], SCHEMA))
