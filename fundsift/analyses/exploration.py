@@ -35,10 +35,10 @@ def _tallies(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", F.expr("line_text != '' AS filled"), label.alias("item"))
         .agg(F.expr("count(*) AS n"), F.expr("min(if(split_start = 0, read_order, NULL)) AS since"))
     )
-    in_file = Window.partitionBy("file_name").orderBy(F.asc_nulls_last("since"))
-    headers = kinds.withColumn("nth", F.row_number().over(in_file)).where("nth = 1 AND filled")
+    first_kind = F.expr("min_by(struct(filled, item), since) AS first")
+    headers = kinds.groupBy("file_name").agg(first_kind).where("first.filled")
     counted = kinds.where("filled").select("file_name", "item", "n")
-    return counted.union(headers.select("file_name", "item", F.lit(-1)))
+    return counted.union(headers.select("file_name", "first.item", F.lit(-1)))
 
 
 def _column_names(lines: DataFrame, files: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundsift.operators.stacking import stack
 from fundsift.plans import anomaly_run, history_run, load, report, risk_run, rule_run, wires
-from fundsift.sources.csv_files import delivery_fingerprint
+from fundsift.sources.csv_files import Delivery, delivery_fingerprint
 from fundsift.sources.files import create_marker, list_names
 from fundsift.sources.scratch import scratch_scope
 from fundsift.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ class _Stage:
     read_output: Callable[[], DataFrame]
 
 
-def _stages(delivery: str, warehouse: Warehouse, bank: str, date: str) -> list[_Stage]:
+def _stages(delivery: Delivery, warehouse: Warehouse, bank: str, date: str) -> list[_Stage]:
     payments = warehouse.table(load.PAYMENTS).read
 
     def on_payments(name: str, job: _PaymentsJob, output: str) -> _Stage:
@@ -44,7 +44,7 @@ def _stages(delivery: str, warehouse: Warehouse, bank: str, date: str) -> list[_
         _Stage(
             "messages",
             lambda: wires.round_trip(payments(), warehouse, bank, date),
-            wires.message_table(warehouse).read,
+            wires.message_table(wires.round_trip_store(warehouse)).read,
         ),
         on_payments("history", history_run.run_history, history_run.HISTORY_RESULTS),
         on_payments("report", report.write_report, report.REPORT_LINES),
@@ -53,17 +53,20 @@ def _stages(delivery: str, warehouse: Warehouse, bank: str, date: str) -> list[_
     ]
 
 
-def run_monitoring(delivery: str, warehouse: Warehouse, bank: str, date: str) -> DataFrame:
+def run_monitoring(
+    delivery: Delivery | str, warehouse: Warehouse, bank: str, date: str
+) -> DataFrame:
     """Run the stages that have not finished yet; return each stage's count of stored rows.
 
     A stage counts as finished only once all its outputs are, and running one again replaces them.
     Give each delivery its own warehouse folder. ``bank`` and ``date`` head the exported batches.
     """
+    delivery = Delivery.of(delivery)
     spark, markers = warehouse.spark, warehouse.path(FINISHED_STAGES)
     fingerprint = delivery_fingerprint(spark, delivery)
     finished = list_names(spark, markers)
     if any(not marker.endswith(f".{fingerprint}") for marker in finished):
-        raise DeliveryChangedError(f"{warehouse.root} was not built from the files in {delivery}")
+        raise DeliveryChangedError(f"{warehouse.root} was built from other files than these")
 
     outcomes = []
     for number, stage in enumerate(_stages(delivery, warehouse, bank, date), start=1):

@@ -13,6 +13,7 @@ from fundsift.models.profiles import build_profiles, with_format_code
 from fundsift.models.risk import DEFAULT_RISK, RiskModel, RiskSettings, fit_risk_model
 from fundsift.plans.load import receive_delivery
 from fundsift.session import side_by_side
+from fundsift.sources.csv_files import Delivery
 from fundsift.sources.warehouse import Warehouse
 
 RISK_MODEL = "risk_model"
@@ -72,14 +73,14 @@ def run_risk_scoring(
     return RiskRun(model, scores, findings)
 
 
-def rescore_delivery(folder: str, warehouse: Warehouse) -> DataFrame:
+def rescore_delivery(delivery: Delivery | str, warehouse: Warehouse) -> DataFrame:
     """Score the senders in a folder of new CSV files with the saved model, without training.
 
     Profiles are built from the new files alone. ``previous_score`` is the stored score of an
     account that the model has ``seen_before``.
     """
     model = saved_risk_model(warehouse)
-    accepted, _ = receive_delivery(folder, warehouse, DELIVERY_REJECTS)
+    accepted, _ = receive_delivery(delivery, warehouse, DELIVERY_REJECTS)
     scored = model.score(with_format_code(build_profiles(accepted), model.codes))
     stored_scores = warehouse.table(RISK_SCORES).read()
     previous = stored_scores.selectExpr("from_account", "risk_score AS previous_score")

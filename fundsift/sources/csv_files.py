@@ -4,19 +4,23 @@ Files are read as lines and parsed with a declared schema, so that a bad line ca
 with its text, file and line number. Large files are read in parallel splits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fundsift.functions.columns import with_computed
 from fundsift.functions.parsing import parse_as
 from fundsift.operators.folds import sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.skew import broadcast_if_few, use_all_cores
-from fundsift.sources.files import name_within
+from fundsift.sources.files import any_case, decoded_path, file_stream, matching_files, name_within
 from fundsift.sources.schemas import PAYMENT_FIELDS
 from fundsift.sources.scratch import materialize
 
-_FILE_OPTIONS = {"pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}", "lineSep": "\n"}
+CSV_FILES = any_case("*.{csv,csv.gz,csv.bz2}")
+
 # A field with the comma that ends it. Quotes count only if they enclose the whole field.
 _FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -25,11 +29,35 @@ _SPLIT = ["file_name", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The files of a folder whose names match ``pattern``. Jobs also take the folder alone.
+
+    If a gateway has renamed the sender's files or cut them into volumes, each in a subfolder and
+    with a header, ``origins`` has each ``volume``'s true ``file_name`` and its ``line_offset``.
+    """
+
+    folder: str
+    pattern: str = CSV_FILES
+    origins: DataFrame | None = None
+
+    @classmethod
+    def of(cls, delivery: "Delivery | str") -> "Delivery":
+        """Accept a folder wherever a delivery is expected."""
+        return cls(delivery) if isinstance(delivery, str) else delivery
+
+    def traced(self, records: DataFrame) -> DataFrame:
+        """The :func:`file_records` with the file names and line numbers that the sender knows."""
+        if self.origins is None:
+            return records
+        volumes = records.withColumn("volume", F.expr("split_part(file_name, '/', -2)"))
+        origins = broadcast_if_few(self.origins, _MAX_BROADCAST_SPLITS)
+        traced = volumes.drop("file_name").join(origins, "volume")
+        return traced.withColumn("line_no", F.expr("line_no + line_offset")).select(records.columns)
+
+
 def _located(text: DataFrame, folder: str) -> DataFrame:
-    # Paths come percent-encoded, but with "+" standing for itself.
-    path = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    path = F.when(path.contains("%"), decoded).otherwise(path)
+    path = decoded_path(F.col("_metadata.file_path"))
     line = F.when(text.value.endswith("\r"), F.rtrim("value", F.lit("\r"))).otherwise(text.value)
     return text.select(
         name_within(text.sparkSession, folder, path).alias("file_name"),
@@ -38,30 +66,43 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, delivery: Delivery) -> DataFrame:
+    text = reader.format("text").options(pathGlobFilter=delivery.pattern, lineSep="\n")
+    return _located(text.load(delivery.folder), delivery.folder)
+
+
+def read_lines(spark: SparkSession, delivery: Delivery | str) -> DataFrame:
     """``file_name``, ``split_start`` and ``line_text`` of every line, in order within a split."""
-    return _located(spark.read.options(**_FILE_OPTIONS).format("text").load(folder), folder)
+    return _lines(spark.read, Delivery.of(delivery))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, delivery: Delivery | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Like :func:`read_lines` for files as they land. Move files in only once they are whole."""
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.format("text").load(folder), folder)
+    return _lines(file_stream(spark, files_per_batch), Delivery.of(delivery))
+
+
+def delivered_files(spark: SparkSession, delivery: Delivery | str) -> DataFrame:
+    """``file_name``, ``length`` and ``modificationTime`` of each CSV file that is not empty."""
+    delivery = Delivery.of(delivery)
+    files = matching_files(spark, delivery.folder, delivery.pattern)
+    name = name_within(spark, delivery.folder, files.path).alias("file_name")
+    return files.select(name, "length", "modificationTime")
 
 
-def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``length`` of each CSV file that is not empty. No file is opened."""
-    files = spark.read.options(**_FILE_OPTIONS).format("binaryFile").load(folder)
-    return files.select(name_within(spark, folder, files.path).alias("file_name"), "length")
+def delivery_fingerprint(spark: SparkSession, delivery: Delivery | str) -> str:
+    """A short text that changes when a file is added, removed, renamed or written again."""
+    digest = "hex(coalesce(bit_xor(xxhash64(*)), 0))"
+    return delivered_files(spark, delivery).selectExpr(digest).first()[0]
 
 
-def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A short text that changes with the names and sizes of the files."""
-    digest = "hex(coalesce(bit_xor(xxhash64(file_name, length)), 0))"
-    return delivered_files(spark, folder).selectExpr(digest).first()[0]
+def content_number(spark: SparkSession, delivery: Delivery | str) -> int:
+    """A number that depends on the files' true names and their lines, wherever they lie."""
+    delivery = Delivery.of(delivery)
+    lines = delivery.traced(read_lines(spark, delivery).withColumn("line_no", F.lit(0)))
+    hashes = F.xxhash64("file_name", "line_text").cast("decimal(20,0)")
+    return int(lines.agg(F.sum(hashes)).first()[0] or 0) % 2**64
 
 
 def _unquoted(field: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fundsift.sources.files import is_folder
+from fundsift.sources.files import file_stream, is_folder
 from fundsift.sources.schemas import TABLE_SCHEMAS
 
 
@@ -29,12 +29,14 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow an input table as a stream: each new file in its folder is read once."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow an input table as a stream: each new file in its folder is read once, however old."""
+    reader = file_stream(spark, files_per_batch, bytes_per_batch).schema(TABLE_SCHEMAS[name])
     path = f"{data_dir}/{name}.parquet"
     if is_folder(spark, path):
         return reader.parquet(path)

@@ -8,6 +8,7 @@ from fundsift.functions.money import total
 from fundsift.functions.payments import is_labelled
 from fundsift.operators.stacking import stack
 from fundsift.sources import csv_files, xml_reader
+from fundsift.sources.csv_files import Delivery
 from fundsift.sources.message_table import MessageTable
 from fundsift.sources.schemas import PAYMENT_FIELDS, ddl
 from fundsift.sources.scratch import materialize
@@ -28,17 +29,20 @@ def landed_rejects(warehouse: Warehouse) -> Table:
 
 
 def start_file_loader(
-    folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+    delivery: Delivery | str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load each CSV file that lands in ``folder`` exactly once, setting bad lines aside."""
+    """Load each CSV file that lands in the folder exactly once, setting bad lines aside."""
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        records = csv_files.file_records(lines)
+        records = Delivery.of(delivery).traced(csv_files.file_records(lines))
         landed_rejects(warehouse).append_once(csv_files.rejected_lines(records), batch_id)
         accepted = csv_files.accepted_records(records).drop("txn_id")
         landed_records(warehouse).append_once(accepted, batch_id)
 
-    lines = csv_files.stream_lines(warehouse.spark, folder, files_per_batch)
+    lines = csv_files.stream_lines(warehouse.spark, delivery, files_per_batch)
     return start(each_batch(lines, load), warehouse, "file_loader", every)
 
 
