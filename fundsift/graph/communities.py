@@ -2,9 +2,12 @@
 
 They are found by raising modularity (Newman and Girvan, 2004), which discounts ties to busy
 groups, so a hub does not draw the whole network into one community. All groups merge at once with
-the neighbour that suits them best, a few times over. Then each account may change its group.
+the neighbour that suits them best, and then accounts may change their group. Both are repeated for
+as long as the measured modularity rises, and a step that lowers it is not taken.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ from fundsift.operators.ranking import ranked
 from fundsift.operators.skew import join_lookup
 from fundsift.sources.scratch import materialize
 
-# Each level makes communities about four times as large.
-LEVELS = 3
+# A step that raises modularity by less than this is the last of its kind.
+MIN_GAIN = 0.005
 
 
 def _ties(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -70,26 +73,53 @@ def _reconsider(ties: DataFrame, members: DataFrame, all_ends: int) -> DataFrame
         .unionByName(weighed.selectExpr(*option, "0L AS wires", "true AS is_own"))
         .groupBy(*option)
         .agg(F.expr("sum(wires) AS wires"), F.expr("bool_or(is_own) AS is_own"))
-        .groupBy("account")
+        .groupBy("account", "degree")
         .agg(F.expr(f"min(struct({loss}, NOT is_own, community)).community AS community"))
     )
 
 
-def detect_communities(edges: DataFrame, levels: int = LEVELS) -> DataFrame:
+def _contracted(ties: DataFrame, groups: DataFrame, all_ends: int) -> tuple[DataFrame, float]:
+    """The ties between the communities that the nodes are given, and their modularity."""
+    between = _ties(with_end_values(ties, groups), "src_community", "dst_community")
+    (modularity,) = (
+        between.selectExpr("explode(array(src, dst)) AS community", "wires", "src = dst AS inside")
+        .groupBy("community")
+        .agg(F.expr("sum(wires) AS ends"), F.expr("sum(if(inside, wires, 0)) AS inner_ends"))
+        .agg(F.sum(F.col("inner_ends") / all_ends - F.pow(F.col("ends") / all_ends, 2)))
+        .first()
+    )
+    # Rounded, since the last digits of the sum depend on the order of the tasks.
+    return between, round(modularity or 0, 9)
+
+
+def detect_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each ``account`` of a stored table of payment edges with a ``community`` label."""
-    ties = account_ties = _ties(edges, "src", "dst")
-    all_ends = 2 * (ties.agg(F.sum("wires")).first()[0] or 1)
-    members = groups = materialize(_merge_neighbours(ties, all_ends))
-    for _ in range(1, levels):
-        ties = _ties(with_end_values(ties, groups), "src_community", "dst_community")
-        groups = _merge_neighbours(ties, all_ends)
+    account_ties = _ties(edges, "src", "dst")
+    all_ends = 2 * (account_ties.agg(F.sum("wires")).first()[0] or 1)
+
+    def merged(members: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+        groups = materialize(_merge_neighbours(ties, all_ends))
         mergers = groups.selectExpr("account AS community", "community AS merged")
-        merged = join_lookup(members, mergers, ["community"], spread_by=["account"])
-        members = materialize(merged.selectExpr("account", "degree", "merged AS community"))
-    return materialize(_reconsider(account_ties, members, all_ends))
+        joined = join_lookup(members, mergers, ["community"], spread_by=["account"])
+        regrouped = materialize(joined.selectExpr("account", "degree", "merged AS community"))
+        return regrouped, *_contracted(ties, groups, all_ends)
+
+    def reconsidered(members: DataFrame, _: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+        regrouped = materialize(_reconsider(account_ties, members, all_ends))
+        return regrouped, *_contracted(account_ties, regrouped, all_ends)
+
+    members = materialize(_merge_neighbours(account_ties, all_ends))
+    ties, best = _contracted(account_ties, members, all_ends)
+    for step in (merged, reconsidered):
+        gain = math.inf
+        while gain > min_gain:
+            regrouped, new_ties, modularity = step(members, ties)
+            if (gain := modularity - best) > 0:
+                members, ties, best = regrouped, new_ties, modularity
+    return members.drop("degree")
 
 
-def account_communities(payments: DataFrame, levels: int = LEVELS) -> DataFrame:
+def account_communities(payments: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Every account with its community, and the communities ranked by known laundering.
 
     ``community_id`` is the lowest account number in it. ``community_wires`` counts the payments
@@ -97,7 +127,7 @@ def account_communities(payments: DataFrame, levels: int = LEVELS) -> DataFrame:
     labelled ones. ``community_rank`` is 1 for the highest ``fraud_share`` of payments sent.
     """
     edges = materialize(payment_edges(payments))
-    members = detect_communities(edges, levels)
+    members = detect_communities(edges, min_gain)
     traffic = (
         with_end_values(edges, members)
         .groupBy(F.col("src_community").alias("community"))

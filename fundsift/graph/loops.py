@@ -37,13 +37,19 @@ def _three_step_loops(pairs: DataFrame) -> DataFrame:
         F.expr("collect_list(major) FILTER (WHERE pays) AS payees"),
         F.expr("collect_list(major) FILTER (WHERE is_paid) AS payers"),
     )
-    corners = lists.where("size(payees) > 0 AND size(payers) > 0").selectExpr(
-        "*", "explode(array_union(payees, payers)) AS major"
+    # An edge takes along only the list that can close its loop, which is usually one of the two.
+    corners = (
+        lists.where("size(payees) > 0 AND size(payers) > 0")
+        .selectExpr("*", "explode(array_union(payees, payers)) AS major")
+        .selectExpr(
+            "minor",
+            "major",
+            "if(array_contains(payees, major), payers, array()) AS payers",
+            "if(array_contains(payers, major), payees, array()) AS payees",
+        )
     )
     of_major = lists.toDF("major", "major_payees", "major_payers")
-    thirds = """concat(
-        if(array_contains(payees, major), array_intersect(major_payees, payers), array()),
-        if(array_contains(payers, major), array_intersect(major_payers, payees), array()))"""
+    thirds = "array_intersect(major_payees, payers) || array_intersect(major_payers, payees)"
     return (
         HotKeys.find(pairs, ["major"])
         .join(corners, of_major, spread_by=["minor"], how="inner")
@@ -54,18 +60,16 @@ def _three_step_loops(pairs: DataFrame) -> DataFrame:
 def round_trip_accounts(payments: DataFrame) -> DataFrame:
     """Accounts on a loop of two or three payments, with the number of loops of each length."""
     pairs = _pairs_towards_hubs(payments)
-    mutual = pairs.where("pays AND is_paid").selectExpr("array(minor, major) AS loop")
+    either_end = "explode(array(minor, major)) AS account_number"
+    mutual = pairs.where("pays AND is_paid").selectExpr(either_end, "1 AS of_two", "0 AS of_three")
+    # The two ends of a pair count all its loops at once, and only the third corners one by one.
     triangles = (
         _three_step_loops(pairs)
-        .selectExpr("minor", "major", "explode(thirds) AS third")
-        .selectExpr("array(minor, major, third) AS loop")
+        .selectExpr("size(thirds) AS loops", "posexplode(array(minor, major) || thirds)")
+        .selectExpr("col AS account_number", "0 AS of_two", "if(pos < 2, loops, 1) AS of_three")
     )
     return (
-        stack([mutual, triangles])
-        .selectExpr("explode(loop) AS account_number", "size(loop) AS steps")
+        stack([mutual, triangles.where("of_three > 0")])
         .groupBy("account_number")
-        .agg(
-            F.expr("count_if(steps = 2) AS two_step_loops"),
-            F.expr("count_if(steps = 3) AS three_step_loops"),
-        )
+        .agg(F.sum("of_two").alias("two_step_loops"), F.sum("of_three").alias("three_step_loops"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fundsift.graph.traversal import Links, payment_edges, settle, transfers
+from fundsift.graph.traversal import Links, payment_edges, spread, transfers
 from fundsift.sources.scratch import materialize
 
 
@@ -13,15 +13,14 @@ def hops_from_fraud(payments: DataFrame) -> DataFrame:
     """
     edges = materialize(payment_edges(payments))
     launderers = edges.where("fraud_wires > 0")
-    with Links(edges.select("src", "dst")) as links:
+    start = launderers.selectExpr("src AS account", "struct(0 AS hops, src AS source) AS best")
 
-        def one_hop_further(state: DataFrame) -> DataFrame:
-            return links.follow(state.where("changed")).selectExpr(
-                "dst AS account", "struct(best.hops + 1 AS hops, best.source AS source) AS best"
-            )
+    def one_hop_further(leaving: DataFrame) -> DataFrame:
+        further = "struct(best.hops + 1 AS hops, best.source AS source) AS best"
+        return leaving.selectExpr("dst AS account", further)
 
-        start = launderers.selectExpr("src AS account", "struct(0 AS hops, src AS source) AS best")
-        reached = settle(start, one_hop_further)
+    with Links(edges.select("src", "dst")) as links:
+        reached = spread(start, links, one_hop_further)
     return reached.selectExpr(
         "account AS account_number", "best.hops", "best.source AS nearest_source"
     )
@@ -38,15 +37,13 @@ def trace_labelled_funds(payments: DataFrame) -> DataFrame:
         .where("txn_time IS NOT NULL")
         .selectExpr("src", "dst", "txn_time", "txn_id", "is_laundering <=> 1 AS direct")
     )
-    arrival = "struct(txn_time, txn_id, direct)"
-    with Links(timed) as links:
+    arrival = ("dst AS account", "struct(txn_time, txn_id, direct) AS best")
 
-        def sent_on_later(state: DataFrame) -> DataFrame:
-            carrying = links.follow(state.where("changed")).where("txn_time > best.txn_time")
-            return carrying.selectExpr("dst AS account", f"{arrival} AS best")
+    def sent_on_later(leaving: DataFrame) -> DataFrame:
+        return leaving.where("txn_time > best.txn_time").selectExpr(*arrival)
 
-        labelled = timed.where("direct").selectExpr("dst AS account", f"{arrival} AS best")
-        exposed = settle(labelled, sent_on_later)
+    with Links(timed) as links:
+        exposed = spread(timed.where("direct").selectExpr(*arrival), links, sent_on_later)
     return exposed.selectExpr(
         "account AS account_number",
         "best.txn_time AS exposed_at",

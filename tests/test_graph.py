@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from fundsift.graph import chains, communities, groups, propagation
+from fundsift.graph import chains, communities, groups, propagation, reach, schemes, traversal
 from fundsift.queries import networks, plain_sql
 from fundsift.sources.tables import read_payments
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -114,3 +114,35 @@ def test_planted_schemes_are_found_and_near_misses_are_not(spark, tmp_path):
     for route in found.collect():
         steps = [(book[n]["from_account"], book[n]["to_account"]) for n in route.txn_ids]
         assert steps == list(pairwise([route.origin, *route.middlemen, route.destination]))
+
+
+def test_schemes_are_found_at_any_depth_and_despite_decoys(spark):
+    book = []
+    for n in range(3):
+        for layers in (4, 10):
+            middlemen = [f"m{layers}-{n}-{layer}" for layer in range(layers)]
+            book += _route([f"FROM {layers}", *middlemen, f"TO {layers}"], n)
+        book += _route(["DECOYED", f"d{n}", "DECOYED END"], n)
+    book += [payment(f"S{n}", "d0", 9_000, txn_time=at(hours=1, minutes=n)) for n in range(30)]
+    book += [payment("d0", "SHOP", 8_730, txn_time=at(hours=2))]
+    found = schemes.scatter_gather_schemes(payments_frame(spark, book))
+    expected = [("FROM 4", "TO 4", 4), ("FROM 10", "TO 10", 10), ("DECOYED", "DECOYED END", 1)]
+    assert_rows(found.select("origin", "destination", "layers"), 3 * expected)
+
+
+@pytest.mark.usefixtures("small_shares")
+def test_a_chain_on_a_large_star_writes_only_the_new_account_per_hop(spark, monkeypatch):
+    written, append = [], traversal.Ledger.append
+
+    def counting(ledger, rows):
+        stored, count = append(ledger, rows)
+        written.append(count)
+        return stored, count
+
+    monkeypatch.setattr(traversal.Ledger, "append", counting)
+    monkeypatch.setattr(traversal, "MAX_BROADCAST_ACCOUNTS", 100)
+    book = [payment("SOURCE", f"L{n}", is_laundering=1) for n in range(300)]
+    book += [payment(*pair) for pair in pairwise(["L0", *"ABCDE", "L1"])]
+    found = reach.hops_from_fraud(payments_frame(spark, book)).where("hops > 1")
+    assert_rows(found, [(name, hops, "SOURCE") for hops, name in enumerate("ABCDE", start=2)])
+    assert written == [1, 300, 1, 1, 1, 1, 1, 0]
