@@ -8,7 +8,8 @@ from fundsift.functions.money import AMOUNT_TYPE, ratio, total
 from fundsift.functions.payments import CURRENCY_PAIR, SENDER, is_conversion, is_labelled
 from fundsift.operators.ranking import group_quantile
 from fundsift.operators.skew import join_lookup
-from fundsift.sources.scratch import materialize
+from fundsift.sources.scratch import materialize, materialize_counted
+from fundsift.sources.tables import one_row
 
 # The currency in which the reporting threshold is set.
 REPORTING_CURRENCY = "US Dollar"
@@ -66,29 +67,63 @@ def off_market_conversions(payments: DataFrame, tolerance: float = 0.1) -> DataF
     )
 
 
+def _unit_values(payments: DataFrame, currency: str) -> DataFrame:
+    """Each ``payment_currency``'s ``unit_value``, if some ``steps`` of conversions lead to one.
+
+    The fewest steps count. Among those, a rate at which the currency was sold comes before the
+    inverse of one at which it was bought, and then the rate that rests on the most conversions.
+    """
+    conversions = _conversions(payments)
+    evidence = conversions.groupBy(*CURRENCY_PAIR).agg(F.count("rate").alias("conversions"))
+    both_ways = """stack(2,
+        payment_currency, receiving_currency, median_rate, false,
+        receiving_currency, payment_currency, 1 / median_rate, true
+    ) AS (sold, via, rate, inverse)"""
+    rates = _median_rates(conversions).join(evidence, list(CURRENCY_PAIR))
+    quotes = materialize(rates.selectExpr(both_ways, "conversions"))
+    best = "min(struct(inverse, -conversions, via, rate * unit_value AS value)).value AS unit_value"
+    own = {"payment_currency": F.lit(currency), "unit_value": F.lit(1.0), "steps": F.lit(0)}
+    valued = newest = one_row(payments.sparkSession, **own)
+    while True:
+        newest, count = materialize_counted(
+            quotes.join(valued.selectExpr("payment_currency AS sold"), "sold", "left_anti")
+            .join(newest.withColumnRenamed("payment_currency", "via"), "via")
+            .groupBy(F.col("sold").alias("payment_currency"))
+            .agg(F.expr(best), F.expr("min(steps) + 1 AS steps"))
+        )
+        if not count:
+            return valued
+        valued = valued.unionByName(newest)
+
+
+def currency_values(payments: DataFrame, currency: str = REPORTING_CURRENCY) -> DataFrame:
+    """The ``wires`` in each currency and one unit's worth in ``currency``, null if unknown."""
+    used = payments.groupBy("payment_currency").agg(F.count("*").alias("wires"))
+    return used.join(_unit_values(payments, currency), "payment_currency", "left")
+
+
 def structuring_by_value(
     payments: DataFrame, currency: str = REPORTING_CURRENCY, limits: RuleLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The structuring rule on what payments are worth in ``currency``, at median rates.
 
     The plain rule takes 9,500 yen for a near miss and overlooks the same value in another
-    currency. ``foreign_wires`` counts the payments that were valued. A currency that nobody
-    converted into ``currency`` has no rate, so its payments are left out.
+    currency. ``foreign_wires`` counts the payments in the band that had to be valued, and
+    ``unvalued_wires`` the sender's payments in currencies without :func:`currency_values`.
     """
-    is_foreign = F.col("payment_currency") != currency
-    into_currency = payments.where(F.col("receiving_currency") == currency)
-    rates = _median_rates(_conversions(into_currency)).drop("receiving_currency")
-    valued = join_lookup(payments.where(is_foreign), rates, ["payment_currency"], ["txn_id"])
-    worth = F.round(F.col("amount_paid") * F.col("median_rate"), 2).try_cast(AMOUNT_TYPE)
+    is_foreign, in_band = F.col("steps") > 0, limits.in_band()
+    values = _unit_values(payments, currency)
+    worth = F.round(F.col("amount_paid") * F.col("unit_value"), 2).try_cast(AMOUNT_TYPE)
     return (
-        payments.where(~is_foreign)
-        .unionByName(valued.withColumn("amount_paid", worth).drop("median_rate"))
-        .where(limits.in_band())
+        join_lookup(payments, values, ["payment_currency"], ["txn_id"])
+        .withColumn("amount_paid", F.when(~is_foreign, F.col("amount_paid")).otherwise(worth))
+        .where(in_band | F.isnull("unit_value"))
         .groupBy(*SENDER)
         .agg(
-            F.count("*").alias("wire_count"),
+            F.count_if(in_band).alias("wire_count"),
             F.count_if(is_foreign).alias("foreign_wires"),
             total("amount_paid").alias("total_value"),
+            F.count_if(F.isnull("unit_value")).alias("unvalued_wires"),
         )
         .where(limits.is_structuring("wire_count"))
     )

@@ -47,6 +47,11 @@ def structuring_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.structuring_by_value(read_payments(spark, data_dir))
 
 
+def currency_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each currency is worth in dollars by the payments' own rates, and which have no rate."""
+    return exchange.currency_values(read_payments(spark, data_dir))
+
+
 def off_market_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions at a rate more than a tenth off the usual one for their currency pair."""
     return exchange.off_market_conversions(read_payments(spark, data_dir))
