@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fundsift.functions.columns import or_zero
 from fundsift.functions.money import cents, percent, rounded_ratio, summable, total
 from fundsift.functions.payments import SENDER, is_conversion, is_labelled, txn_date
+from fundsift.operators.stacking import stack
+from fundsift.sources.tables import one_row
 
 
 def fraud_rate(places: int) -> Column:
@@ -90,7 +92,7 @@ def fraud_rate_breakdown(payments: DataFrame) -> DataFrame:
     """The fraud rate by every combination of format, currency and conversion, with subtotals.
 
     The ``by_`` flags tell a subtotal from a real null. The cube is built over the finest cells,
-    so payments are not copied eight times.
+    so payments are not copied eight times. The grand total is there even without payments.
     """
     dimensions = {
         "by_format": "payment_format",
@@ -100,8 +102,10 @@ def fraud_rate_breakdown(payments: DataFrame) -> DataFrame:
     names = list(dimensions.values())
     counts = ["total_transactions", "confirmed_fraud"]
     cells = payments.withColumn("converted", is_conversion()).groupBy(*names).agg(*fraud_counts())
-    subtotals = cells.cube(*names).agg(
+    no_payments = one_row(payments.sparkSession, total_transactions=F.lit(0))
+    subtotals = stack([cells, no_payments]).cube(*names).agg(
         *((F.grouping(name) == 0).alias(flag) for flag, name in dimensions.items()),
         *(F.sum(count).alias(count) for count in counts),
     )
-    return subtotals.select(*dimensions, *names, *counts, fraud_rate(3))
+    occurring = subtotals.where(f"total_transactions > 0 OR NOT ({' OR '.join(dimensions)})")
+    return occurring.select(*dimensions, *names, *counts, fraud_rate(3))

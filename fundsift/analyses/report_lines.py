@@ -20,13 +20,13 @@ _RISKY_ACCOUNT = "  #%s Account %s | Bank %s | Fraud: %s | Total: $%s | Risk: %s
 _FORMAT_RISK = "  %s | %s | %s%% fraud | %s total"
 # The overview's lines in order: the figure shown, its wording and its decimal places.
 _OVERVIEW = (
-    ("total_transactions", "  Total Transactions  : %s", 0),
-    ("confirmed_fraud", "  Confirmed Fraud     : %s", 0),
-    ("total_volume", "  Total Volume        : $%s", 2),
-    ("avg_transaction", "  Avg Transaction     : $%s", 2),
-    ("unique_accounts", "  Unique Accounts     : %s", 0),
-    ("unique_banks", "  Unique Banks        : %s", 0),
-    ("fraud_rate_pct", "  Fraud Rate          : %s%%", 3),
+    ("total_transactions", "  Payments reviewed: %s", 0),
+    ("confirmed_fraud", "  Known laundering cases: %s", 0),
+    ("total_volume", "  Money sent in all: $%s", 2),
+    ("avg_transaction", "  Mean payment: $%s", 2),
+    ("unique_accounts", "  Sending accounts: %s", 0),
+    ("unique_banks", "  Sending banks: %s", 0),
+    ("fraud_rate_pct", "  Share known to be laundering: %s%%", 3),
 )
 
 _FIGURE_TYPE = "decimal(38,3)"

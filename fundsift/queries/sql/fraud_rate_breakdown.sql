@@ -5,4 +5,3 @@ SELECT grouping(payment_format) = 0 AS by_format, grouping(payment_currency) = 0
            AS fraud_rate_pct
 FROM (SELECT *, payment_currency <> receiving_currency AS converted FROM payments)
 GROUP BY CUBE (payment_format, payment_currency, converted)
-HAVING count(*) > 0

@@ -83,13 +83,13 @@ def test_report_is_one_text_file_with_its_sections_in_order(spark, warehouse):
         "ANTI-MONEY-LAUNDERING RISK REPORT",
         "Generated 2024-03-18 06:00:00 UTC",
         "Section 1: Portfolio overview",
-        "  Total Transactions  : 1,008",
-        "  Confirmed Fraud     : 2",
-        "  Total Volume        : $154,200.03",
-        "  Avg Transaction     : $152.98",
-        "  Unique Accounts     : 2",
-        "  Unique Banks        : 2",
-        "  Fraud Rate          : 0.198%",
+        "  Payments reviewed: 1,008",
+        "  Known laundering cases: 2",
+        "  Money sent in all: $154,200.03",
+        "  Mean payment: $152.98",
+        "  Sending accounts: 2",
+        "  Sending banks: 2",
+        "  Share known to be laundering: 0.198%",
         "Section 2: Structuring alerts",
         "Action required: file a suspicious-activity report (SAR) on each account.",
         "  [ALERT] Account Zoë | Bank 1 | 3 wires | $27,000.02",
