@@ -1,5 +1,7 @@
 """The risk model: learns from known cases which behaviour marks a laundering account."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -10,14 +12,7 @@ from pyspark.sql import functions as F
 from fundsift.functions.columns import first_name_where
 from fundsift.models.codes import CodeBook
 from fundsift.models.profiles import ACCOUNT_FEATURES, coded_profiles
-from fundsift.models.splits import (
-    FOLDS,
-    SEED,
-    TEST_SHARE,
-    balancing_weight,
-    stratified_folds,
-    stratified_split,
-)
+from fundsift.models.splits import FOLDS, SEED, TEST_SHARE, stratified_folds, stratified_split
 from fundsift.operators.stacking import stack
 from fundsift.session import side_by_side
 from fundsift.sources.scratch import materialize
@@ -32,12 +27,16 @@ _WEIGHT_STEP = 2.0**-12
 
 @dataclass(frozen=True)
 class RiskSettings:
-    """How the random forest is trained."""
+    """How the random forest is trained.
+
+    Of a class with more than ``max_class_accounts``, about that many are drawn by a seeded hash.
+    """
 
     trees: int = 100
     max_depth: int = 12
     max_bins: int = 64
     features_per_split: int = 3
+    max_class_accounts: int = 5_000_000
     test_share: float = TEST_SHARE
     seed: int = SEED
 
@@ -57,9 +56,32 @@ def feature_vector() -> Column:
     return array_to_vector(F.array(*values)).alias("features")
 
 
-def _training_partitions(accounts: int) -> int:
+def training_partitions(rows: int) -> int:
     """MLlib bootstraps per partition, so their number must follow the data and not the cluster."""
-    return max(1, min(8, accounts // 2_000), accounts // 500_000)
+    return max(1, math.isqrt(rows // 250))
+
+
+def balanced_sample(
+    rows: DataFrame, label: str, key: str, class_sizes: dict[int, int], max_rows: int, seed: int
+) -> DataFrame:
+    """About ``max_rows`` at most of classes 0 and 1, with a ``weight`` that balances the two.
+
+    The rows and their layout depend only on the unique ``key``, so that reruns agree.
+    """
+    drawn = {value: min(size, max_rows) for value, size in class_sizes.items()}
+    half = sum(drawn.values()) / 2
+
+    def by_class(figure: Callable[[int], float]) -> Column:
+        return F.when(F.col(label) == 1, figure(1)).otherwise(figure(0))
+
+    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2.0**53
+    weight = by_class(lambda value: round(half / drawn[value] / _WEIGHT_STEP) * _WEIGHT_STEP)
+    return (
+        rows.where(draw < by_class(lambda value: drawn[value] / class_sizes[value]))
+        .repartition(training_partitions(sum(drawn.values())), key)
+        .sortWithinPartitions(key)
+        .withColumn("weight", weight)
+    )
 
 
 @dataclass(frozen=True)
@@ -74,21 +96,15 @@ class RiskModel:
     def fit(
         cls, profiles: DataFrame, codes: CodeBook, settings: RiskSettings = DEFAULT_RISK
     ) -> "RiskModel":
-        """Train on all the given profiles, with the two classes weighted to balance."""
-        sizes = profiles.groupBy("is_fraud").agg(F.count("*").alias("accounts"))
-        classes = sizes.withColumn("weight", balancing_weight("accounts")).collect()
-        if len(classes) < 2:
-            return cls(codes, only_class=classes[0].is_fraud if classes else 0)
-
-        weights = {row.is_fraud: round(row.weight / _WEIGHT_STEP) * _WEIGHT_STEP for row in classes}
-        weight = F.when(F.col("is_fraud") == 1, weights[1]).otherwise(weights[0])
-        partitions = _training_partitions(sum(row.accounts for row in classes))
-        training = (
-            profiles.repartition(partitions, "from_account")
-            .sortWithinPartitions("from_account")
-            .select(feature_vector(), "is_fraud", weight.alias("weight"))
-            .persist()
+        """Train on the given profiles, with the two classes weighted to balance."""
+        sizes = dict(profiles.groupBy("is_fraud").count().collect())
+        if len(sizes) < 2:
+            return cls(codes, only_class=max(sizes, default=0))
+
+        sample = balanced_sample(
+            profiles, "is_fraud", "from_account", sizes, settings.max_class_accounts, settings.seed
         )
+        training = sample.select(feature_vector(), "is_fraud", "weight").persist()
         learner = RandomForestClassifier(
             labelCol="is_fraud",
             weightCol="weight",

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from fundsift.models.profiles import ACCOUNT_FEATURES
 from fundsift.models.risk import RISK_TIERS, RiskModel, feature_vector
+from fundsift.operators.skew import broadcast_if_few
 from fundsift.sources.scratch import materialize, scratch_path
 from fundsift.sources.tables import empty_table
 
+_MAX_BROADCAST_LEAVES = 1_000_000
 _LEAF_SCHEMA = "tree_id bigint, leaf_no bigint, base double, moves array<double>"
 _REASON_SCHEMA = """from_account string, risk_score double, risk_category string,
     base_score double, position int, feature string, feature_value double, points double"""
@@ -65,7 +67,7 @@ def score_reasons(
     leaf_numbers = vector_to_array(F.col("leaves")).cast("array<bigint>")
     credited = (
         walked.select("from_account", F.posexplode(leaf_numbers).alias("tree_id", "leaf_no"))
-        .join(leaves, ["tree_id", "leaf_no"])
+        .join(broadcast_if_few(leaves, _MAX_BROADCAST_LEAVES), ["tree_id", "leaf_no"])
         .groupBy("from_account")
         .agg(
             F.expr("100 * avg(base)").alias("base_score"),
