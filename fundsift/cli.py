@@ -1,23 +1,33 @@
 """The command line: one subcommand per job."""
 
+import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentError, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundsift import queries
 from fundsift.analyses.exploration import explore_lines
+from fundsift.analyses.history import DEFAULT_SPIKE_LIMITS, SpikeLimits
+from fundsift.analyses.rules import DEFAULT_LIMITS, RuleLimits
 from fundsift.plans import (
     adhoc,
     anomaly_run,
     casework,
+    classifier_run,
+    daily,
     history_run,
     load,
     monitoring,
     report,
+    retention,
     risk_run,
     rule_run,
     wires,
@@ -26,7 +36,7 @@ from fundsift.session import build_session
 from fundsift.sources.csv_files import read_lines
 from fundsift.sources.tables import read_payments, read_table, stream_table
 from fundsift.sources.warehouse import Warehouse
-from fundsift.streaming import activity, arrivals, ingest, messages, profiles
+from fundsift.streaming import activity, arrivals, day_close, ingest, messages, profiles
 
 # The results of a command by the title that they are printed under.
 Results = dict[str, DataFrame]
@@ -34,6 +44,7 @@ Results = dict[str, DataFrame]
 # Errors that a wrong argument causes, for which a message helps more than a traceback.
 _REFUSALS = (
     AnalysisException,
+    ArgumentError,
     FileNotFoundError,
     load.LoadCheckError,
     monitoring.DeliveryChangedError,
@@ -44,6 +55,7 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
     "velocity": (activity.start_velocity_alerts, ("payments",)),
     "bursts": (activity.start_payment_bursts, ("payments",)),
     "format-rates": (activity.start_daily_format_rates, ("payments",)),
+    "day-close": (day_close.start_day_close, ("payments",)),
     "structuring": (arrivals.start_structuring_alerts, ("payments",)),
     "spikes": (arrivals.start_amount_spikes, ("payments",)),
     "profiles": (profiles.start_account_profiles, ("payments",)),
@@ -52,11 +64,48 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
     "confirmations": (messages.start_message_match, ("payments", "wire_messages")),
 }
 
+# How stored lists without a position are printed.
+_PRINT_ORDER = {
+    "amount_rank": ("from_account", "figure"),
+    "running_total": ("from_account", "figure"),
+    "spike": ("-figure", "txn_id"),
+    "next_wire": ("-abs(figure)", "txn_id"),
+    "account_rank": ("figure", "from_account"),
+    "anomalies_by_format": ("-ai_flagged", "payment_format"),
+    "anomalies_caught": ("anomaly_score", "txn_id"),
+    risk_run.RISK_DISTRIBUTION: ("tier_no",),
+    classifier_run.PAYMENT_SCORES: ("NOT flagged", "-fraud_score", "txn_id"),
+    wires.MESSAGES_BY_FORMAT: ("-stored", "payment_format"),
+}
+
+
+def duration(text: str) -> timedelta:
+    """A span of time such as ``36 hours`` or ``1 day``."""
+    number, unit = text.split()
+    return timedelta(**{f"{unit.removesuffix('s')}s": int(number)})
+
+
+def amount(text: str) -> Decimal:
+    """A decimal number; anything else raises ``ValueError``."""
+    return Decimal(repr(float(text)))
+
+
+_RULE_LIMITS = {
+    "--band-low": {"type": amount, "help": "least amount that counts as structuring"},
+    "--band-high": {"type": amount, "help": "greatest amount that counts as structuring"},
+    "--min-band-wires": {"type": int, "help": "payments in the band that raise an alert"},
+    "--max-normal-wires": {"type": int, "help": "most payments without a velocity alert"},
+    "--max-normal-conversions": {"type": int, "help": "most conversions without an alert"},
+}
+_SPIKE_LIMITS = {
+    "--factor": {"type": amount, "help": "a spike is above this multiple of the previous payment"},
+    "--min-previous": {"type": amount, "help": "amount that the previous payment must exceed"},
+}
 _DATA_HELP = "folder that holds payments.parquet and the other input tables"
 _ARGUMENTS = {
     "delivery": {"help": "folder of payment CSV files"},
     "batches": {"help": "folder of XML batch files"},
-    "statement": {"help": "Spark SQL over the tables payments and stored_wires"},
+    "statement": {"help": "Spark SQL over the stored tables, such as payments and stored_wires"},
     "query": {"choices": queries.catalog(), "metavar": "query", "help": "one of: %(choices)s"},
     "job": {"choices": _STREAMS},
     "data": {"help": _DATA_HELP},
@@ -67,9 +116,33 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch; default: all new"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
+    "--top": {"type": int, "help": "length of each list"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "end of training"},
+    "--max-delay": {"type": duration, "help": "bound the state: wait so long, such as '3 days'"},
+    **_RULE_LIMITS,
+    **_SPIKE_LIMITS,
 }
 
 
+def _given(args: Namespace, *names: str) -> dict[str, object]:
+    """Those of the named options that the user has set."""
+    return {name: value for name in names if (value := getattr(args, name)) is not None}
+
+
+def _limits(
+    args: Namespace, defaults: RuleLimits | SpikeLimits = DEFAULT_LIMITS
+) -> RuleLimits | SpikeLimits:
+    return replace(defaults, **_given(args, *(field.name for field in fields(defaults))))
+
+
+def _in_print_order(stored: Results) -> Results:
+    def ordered(title: str, rows: DataFrame) -> DataFrame:
+        order = _PRINT_ORDER.get(title) or {"position"}.intersection(rows.columns)
+        return rows.orderBy(*map(F.expr, order)) if order else rows
+
+    return {title: ordered(title, rows) for title, rows in stored.items()}
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse)
 
@@ -95,28 +168,39 @@ def _load(spark: SparkSession, args: Namespace) -> Results:
 
 def _rules(spark: SparkSession, args: Namespace) -> Results:
     """List the top cases of each rule and the fraud rate of each format."""
-    listing = rule_run.run_rules(*_payments_and_warehouse(spark, args))
-    return {name: rows.orderBy("position") for name, rows in listing.lists().items()}
+    payments, warehouse = _payments_and_warehouse(spark, args)
+    listing = rule_run.run_rules(payments, warehouse, _limits(args), **_given(args, "top"))
+    return _in_print_order(listing.lists())
+
+
+def _daily(spark: SparkSession, args: Namespace) -> Results:
+    """Add a delivery to the payment history and list the alerts that it newly raises."""
+    payments, warehouse = _payments_and_warehouse(spark, args)
+    alerts = daily.apply_delivery(args.delivery, warehouse, payments, _limits(args))
+    return {daily.NEW_ALERTS: alerts}
 
 
 def _history(spark: SparkSession, args: Namespace) -> Results:
     """Analyse the histories of accounts with known laundering."""
-    return history_run.run_history(*_payments_and_warehouse(spark, args)).lists()
+    options = {"limits": _limits(args, DEFAULT_SPIKE_LIMITS), **_given(args, "top")}
+    listing = history_run.run_history(*_payments_and_warehouse(spark, args), **options)
+    return _in_print_order(listing.lists())
 
 
 def _report(spark: SparkSession, args: Namespace) -> Results:
     """Write the risk report for managers."""
-    lines = report.write_report(*_payments_and_warehouse(spark, args)).lines
+    payments, warehouse = _payments_and_warehouse(spark, args)
+    lines = report.write_report(payments, warehouse, _limits(args), **_given(args, "top")).lines
     return {report.REPORT: lines.orderBy("section_no", "position").select("line_text")}
 
 
 def _casework(spark: SparkSession, args: Namespace) -> Results:
     """Publish the alert feed and the evidence for structuring filings."""
     payments, warehouse = _payments_and_warehouse(spark, args)
-    accounts = read_table(spark, args.data, "accounts")
+    accounts, limits = read_table(spark, args.data, "accounts"), _limits(args)
     return {
-        casework.ALERTS: casework.publish_alerts(payments, accounts, warehouse),
-        casework.CASE_PAYMENTS: casework.write_case_files(payments, accounts, warehouse),
+        casework.ALERTS: casework.publish_alerts(payments, accounts, warehouse, limits),
+        casework.CASE_PAYMENTS: casework.write_case_files(payments, accounts, warehouse, limits),
     }
 
 
@@ -129,20 +213,39 @@ def _export(spark: SparkSession, args: Namespace) -> Results:
 def _ingest(spark: SparkSession, args: Namespace) -> Results:
     """Upsert the valid messages of XML batch files into the message table."""
     done = wires.ingest_batches(args.batches, _warehouse(spark, args))
-    return {
-        wires.MESSAGES_BY_FORMAT: done.by_format,
-        wires.REJECTED_MESSAGES: done.rejected_messages,
-    }
+    return _in_print_order(
+        {
+            wires.MESSAGES_BY_FORMAT: done.by_format,
+            wires.REJECTED_DOCUMENTS: done.rejected_documents.select("batch_id", "file_name"),
+            wires.REJECTED_MESSAGES: done.rejected_messages,
+        }
+    )
 
 
 def _anomalies(spark: SparkSession, args: Namespace) -> Results:
     """Fit the anomaly model and score every payment."""
-    return anomaly_run.run_anomaly_detection(*_payments_and_warehouse(spark, args)).findings
+    run = anomaly_run.run_anomaly_detection(*_payments_and_warehouse(spark, args))
+    return _in_print_order(run.findings)
 
 
 def _risk(spark: SparkSession, args: Namespace) -> Results:
     """Train the risk model and score every account."""
-    return risk_run.run_risk_scoring(*_payments_and_warehouse(spark, args)).findings
+    run = risk_run.run_risk_scoring(*_payments_and_warehouse(spark, args))
+    return _in_print_order(run.findings)
+
+
+def _classify(spark: SparkSession, args: Namespace) -> Results:
+    """Learn from the known cases before a cut-off and flag the most suspicious later payments."""
+    payments, warehouse = _payments_and_warehouse(spark, args)
+    return _in_print_order(classifier_run.run_classifier(payments, warehouse, args.cutoff))
+
+
+def _retention(spark: SparkSession, args: Namespace) -> Results:
+    """List the folders of replaced versions and failed writes, which can be deleted."""
+    folders = retention.removable_folders(_warehouse(spark, args))
+    if args.output:
+        folders.write.parquet(args.output)
+    return {"removable": folders.orderBy(F.desc("bytes"))}
 
 
 def _rescore(spark: SparkSession, args: Namespace) -> Results:
@@ -183,28 +286,40 @@ def _watch(spark: SparkSession, args: Namespace) -> Results:
 def _stream(spark: SparkSession, args: Namespace) -> Results:
     """Run a streaming job on the files that are added to a data folder's tables."""
     start_job, tables = _STREAMS[args.job]
+    accepted, options = inspect.signature(start_job).parameters, _given(args, "every", "max_delay")
+    if not options.keys() <= accepted.keys():
+        raise ArgumentError(None, f"{args.job} keeps no state per time window; omit --max-delay")
+    if "limits" in accepted:
+        options["limits"] = _limits(args, accepted["limits"].default)
     feeds = (stream_table(spark, args.data, table, args.files_per_batch) for table in tables)
-    start_job(*feeds, _warehouse(spark, args), every=args.every).awaitTermination()
+    start_job(*feeds, _warehouse(spark, args), **options).awaitTermination()
     return {}
 
 
+_CONTINUOUS = ("--warehouse", "--every", "--files-per-batch")
 _COMMANDS = {
     "explore": (_explore, ["delivery"]),
     "load": (_load, ["delivery", "--warehouse"]),
-    "rules": (_rules, ["--warehouse", "--data"]),
-    "history": (_history, ["--warehouse", "--data"]),
-    "report": (_report, ["--warehouse", "--data"]),
-    "casework": (_casework, ["data", "--warehouse"]),
+    "daily": (_daily, ["delivery", "--warehouse", "--data", *_RULE_LIMITS]),
+    "rules": (_rules, ["--warehouse", "--data", "--top", *_RULE_LIMITS]),
+    "history": (_history, ["--warehouse", "--data", "--top", *_SPIKE_LIMITS]),
+    "report": (_report, ["--warehouse", "--data", "--top", *_RULE_LIMITS]),
+    "casework": (_casework, ["data", "--warehouse", *_RULE_LIMITS]),
     "export": (_export, ["--warehouse", "--data", "--bank", "--date"]),
     "ingest": (_ingest, ["batches", "--warehouse"]),
     "anomalies": (_anomalies, ["--warehouse", "--data"]),
     "risk": (_risk, ["--warehouse", "--data"]),
+    "classify": (_classify, ["--warehouse", "--data", "--cutoff"]),
     "rescore": (_rescore, ["delivery", "--warehouse"]),
     "monitor": (_monitor, ["delivery", "--warehouse", "--bank", "--date"]),
     "sql": (_sql, ["statement", "--warehouse"]),
     "query": (_query, ["query", "data", "--output"]),
-    "watch": (_watch, ["delivery", "--warehouse", "--every", "--files-per-batch"]),
-    "stream": (_stream, ["job", "data", "--warehouse", "--every", "--files-per-batch"]),
+    "retention": (_retention, ["--warehouse", "--output"]),
+    "watch": (_watch, ["delivery", *_CONTINUOUS]),
+    "stream": (
+        _stream,
+        ["job", "data", *_CONTINUOUS, "--max-delay", *_RULE_LIMITS, *_SPIKE_LIMITS],
+    ),
 }
 
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundsift.plans.daily import HISTORY, payment_history
 from fundsift.plans.load import PAYMENTS
-from fundsift.plans.wires import MESSAGES, message_table
+from fundsift.plans.wires import MESSAGES, message_table, round_trip_store
 from fundsift.sources.scratch import checkpoint
 from fundsift.sources.warehouse import Warehouse
 
@@ -24,7 +25,12 @@ class Answer:
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The warehouse's payments and message tables by name, as far as they have been written."""
-    tables = {PAYMENTS: warehouse.table(PAYMENTS), MESSAGES: message_table(warehouse)}
+    tables = {
+        PAYMENTS: warehouse.table(PAYMENTS),
+        HISTORY: payment_history(warehouse),
+        MESSAGES: message_table(warehouse),
+        "round_trip_wires": message_table(round_trip_store(warehouse)),
+    }
     return {name: table.read() for name, table in tables.items() if table.exists()}
 
 

@@ -32,7 +32,12 @@ def _top_accounts(payments: DataFrame, top: int) -> DataFrame:
     return leading.withColumn("risk_rank", F.rank().over(Window.orderBy(F.desc("fraud_count"))))
 
 
-def run_history(payments: DataFrame, warehouse: Warehouse, top: int = 15) -> Listing:
+def run_history(
+    payments: DataFrame,
+    warehouse: Warehouse,
+    top: int = 15,
+    limits: history.SpikeLimits = history.DEFAULT_SPIKE_LIMITS,
+) -> Listing:
     """Store one ``figure`` per row of each ``analysis``.
 
     Every labelled payment gets its ``amount_rank`` and ``running_total`` among its account's
@@ -40,7 +45,7 @@ def run_history(payments: DataFrame, warehouse: Warehouse, top: int = 15) -> Lis
     payments with a successor (``next_wire``, the change) and the senders (``account_rank``).
     """
     labelled = history.known_cases(payments)
-    spikes = _largest(history.amount_spikes(payments), "pct_of_previous", top)
+    spikes = _largest(history.amount_spikes(payments, limits), "pct_of_previous", top)
     next_wires = _largest(history.next_wire(labelled), "current_amount", top)
     figures = {
         "amount_rank": (history.rank_by_amount(labelled), "rank_by_amount"),

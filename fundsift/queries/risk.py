@@ -1,10 +1,13 @@
 """Queries around the account risk model. Each one that needs the model trains it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsift.models import profiles, risk_findings, splits
 from fundsift.models.risk import cross_validated_scores, fit_risk_model
 from fundsift.models.risk_reasons import score_reasons
+from fundsift.plans.classifier_run import PAYMENT_SCORES, run_classifier
 from fundsift.plans.risk_run import run_risk_scoring
 from fundsift.sources.scratch import materialize
 from fundsift.sources.tables import read_payments
@@ -82,3 +85,11 @@ def risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each HIGH or CRITICAL account, the points that each feature adds to its score."""
     return score_reasons(*fit_risk_model(read_payments(spark, data_dir)))
+
+
+def laundering_classifier_run(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 12)
+) -> DataFrame:
+    """Every payment's score by the cases before the cut-off, with the top 1% after it flagged."""
+    stored = run_classifier(read_payments(spark, data_dir), Warehouse.in_scratch(spark), cutoff)
+    return stored[PAYMENT_SCORES]

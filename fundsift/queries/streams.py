@@ -5,15 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from fundsift.plans.anomaly_run import train_anomaly_model
 from fundsift.sources.tables import read_payments, read_table, stream_table
 from fundsift.sources.warehouse import Warehouse
-from fundsift.streaming import activity, arrivals, ingest, messages, profiles
+from fundsift.streaming import activity, arrivals, day_close, ingest, messages, profiles
+
+_BYTES_PER_BATCH = 64 << 30
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "payments", bytes_per_batch=_BYTES_PER_BATCH)
+
+
+def _payments_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table's files need not follow ``txn_id``, so its backlog is one micro-batch."""
     return stream_table(spark, data_dir, "payments")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "wire_messages")
+    return stream_table(spark, data_dir, "wire_messages", bytes_per_batch=_BYTES_PER_BATCH)
 
 
 def stream_message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +41,16 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per sender, raised when its third just-under-threshold payment arrives."""
     warehouse = Warehouse.in_scratch(spark)
-    arrivals.start_structuring_alerts(_payments(spark, data_dir), warehouse).awaitTermination()
+    payments = _payments_in_order(spark, data_dir)
+    arrivals.start_structuring_alerts(payments, warehouse).awaitTermination()
     return arrivals.structuring_alerts(warehouse).read()
 
 
 def stream_amount_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of more than five times the one that last arrived from their account."""
     warehouse = Warehouse.in_scratch(spark)
-    arrivals.start_amount_spikes(_payments(spark, data_dir), warehouse).awaitTermination()
+    payments = _payments_in_order(spark, data_dir)
+    arrivals.start_amount_spikes(payments, warehouse).awaitTermination()
     return arrivals.amount_spikes(warehouse).read()
 
 
@@ -59,6 +68,13 @@ def stream_daily_format_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_format_rates(warehouse).read()
 
 
+def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's figures as they stood 24 hours after its end, and the payments that came later."""
+    warehouse = Warehouse.in_scratch(spark)
+    day_close.start_day_close(_payments_in_order(spark, data_dir), warehouse).awaitTermination()
+    return day_close.daily_figures(warehouse)
+
+
 def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's behaviour profile, built up from the stream."""
     warehouse = Warehouse.in_scratch(spark)

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import os
 from datetime import datetime
 from decimal import Decimal
 from random import Random
@@ -11,8 +12,10 @@ import pytest
 from pyspark.sql import Row
 
 from fundsift.analyses.exploration import explore_lines
-from fundsift.plans.load import PAYMENTS, LoadCheckError, check_load, load_delivery
-from fundsift.sources.csv_files import read_lines, split_fields
+from fundsift.analyses.rules import RuleLimits
+from fundsift.plans.daily import apply_delivery, payment_history
+from fundsift.plans.load import PAYMENTS, UNREAD_FILES, LoadCheckError, check_load, load_delivery
+from fundsift.sources.csv_files import delivery_fingerprint, read_lines, split_fields
 from tests.support.awkward import HEADER, csv_line
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, payment, payments_frame, setting
@@ -132,3 +135,49 @@ def test_exploring_counts_lines_whether_valid_or_not(spark, delivery):
     expected += [("label", 1, "0", 3), ("label", 2, "1", 1), ("label", 3, "x", 1)]
     with setting(spark, "spark.sql.files.maxPartitionBytes", 64):
         assert_rows(explore_lines(read_lines(spark, str(delivery))), expected)
+
+
+def _file_text(*payments: dict) -> str:
+    return "\n".join([HEADER, *map(csv_line, payments)])
+
+
+def test_extensions_match_in_any_case_and_other_files_are_reported(delivery, warehouse):
+    (delivery / "older").mkdir()
+    (delivery / "y.CSV.gz").write_bytes(gzip.compress(_file_text(payment("y.CSV.gz")).encode()))
+    (delivery / "w.csv.GZ").write_bytes(gzip.compress(_file_text(payment("w.csv.GZ")).encode()))
+    for name in ("x.csv", "z.Csv", "_u.csv", "notes.txt", "older/v.csv"):
+        (delivery / name).write_text(_file_text(payment(name)))
+    loaded = load_delivery(str(delivery), warehouse).payments.select("from_account")
+    assert_rows(loaded, [("w.csv.GZ",), ("x.csv",), ("y.CSV.gz",), ("z.Csv",)])
+    unread = warehouse.table(UNREAD_FILES).read().select("file_name")
+    assert_rows(unread, [("_u.csv",), ("notes.txt",), ("older/v.csv",)])
+
+
+def test_a_correction_of_the_same_size_changes_the_fingerprint(spark, delivery):
+    fingerprints = set()
+    for second, amount in enumerate((1500, 9500)):
+        (delivery / "a.csv").write_text(_file_text(payment("A", amount=amount)))
+        os.utime(delivery / "a.csv", (second, second))
+        fingerprints.add(delivery_fingerprint(spark, str(delivery)))
+    assert len(fingerprints) == 2
+
+
+def test_a_delivery_is_added_once_and_raises_only_new_alerts(spark, warehouse, tmp_path):
+    near, yen = {"amount": 9500}, {"receiving_currency": "Yen"}
+    stored = payments_frame(spark, [payment("KNOWN", **near)] * 2 + [payment(None, **near)])
+    monday = [payment(name, **near) for name in ("KNOWN", "NEW", None, "NEW", "NEW", "NEW")]
+    for day, book in (("monday", monday), ("tuesday", [payment("FX", **yen)] * 2)):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "a.csv").write_text(_file_text(*book))
+    limits = RuleLimits(min_band_wires=2, max_normal_wires=3, max_normal_conversions=1)
+    expected = {
+        "monday": [
+            ("structuring", 1, "NEW", 1, None, None, 0, 4, 38_000, "a.csv", 5),
+            ("structuring", 2, None, 1, None, None, 1, 2, 19_000, "a.csv", 4),
+            ("velocity", 1, "NEW", 1, None, None, 0, 4, 38_000, "a.csv", 7),
+        ],
+        "tuesday": [("currency_mismatch", 1, "FX", 1, "Euro", "Yen", 0, 2, 200, "a.csv", 3)],
+    }
+    for day in ("monday", "tuesday", "tuesday", "monday"):
+        assert_rows(apply_delivery(str(tmp_path / day), warehouse, stored, limits), expected[day])
+    assert_rows(payment_history(warehouse).read().select("txn_id"), [(n,) for n in range(11)])

@@ -65,7 +65,7 @@ def test_a_run_does_not_resume_on_other_files(resumed, tmp_path):
 
 
 def test_sql_command_sees_both_stored_tables(resumed, capsys):
-    statement = "SELECT (SELECT count(*) FROM payments) || '/' || count(*) FROM stored_wires"
+    statement = "SELECT (SELECT count(*) FROM payments) || '/' || count(*) FROM round_trip_wires"
     cli.main(["sql", statement, "--warehouse", resumed.root])
     assert "|5/4" in capsys.readouterr().out
 
@@ -75,6 +75,29 @@ def test_rules_command_reads_the_loaded_payments(resumed, capsys):
     assert "|structuring|1       |SPLITTER" in capsys.readouterr().out
 
 
+def test_commands_take_limits(resumed, capsys):
+    cli.main(["rules", "--warehouse", resumed.root, "--band-low", "9500.01"])
+    assert "SPLITTER" not in capsys.readouterr().out
+    cli.main(["rules", "--warehouse", resumed.root, "--max-normal-wires", "0", "--top", "1"])
+    assert capsys.readouterr().out.count("|velocity|") == 1
+
+
+def test_retention_command_lists_the_repeated_stage(resumed, capsys):
+    cli.main(["retention", "--warehouse", resumed.root])
+    printed = capsys.readouterr().out
+    assert "/wire_export/0000000001-full" in printed and "/payments/" not in printed
+    assert "/round_trip/stored_wires/0000000001-full" in printed
+
+
+def test_stream_command_takes_a_delay_where_it_bounds_state(awkward_dir, warehouse, capsys):
+    options = [awkward_dir, "--warehouse", warehouse.root, "--max-delay", "2 days"]
+    cli.main(["stream", "velocity", *options, "--max-normal-wires", "0"])
+    assert not activity.velocity_alerts(warehouse).read().where("wire_count = 1").isEmpty()
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["stream", "spikes", *options])
+    assert "omit --max-delay" in capsys.readouterr().err
+
+
 def test_query_command_writes_the_whole_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "labels")
     cli.main(["--show", "1", "query", "label_distribution", awkward_dir, "--output", output])

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer however the stream is cut, stopped or replayed."""
 
+import os
+import time
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
@@ -12,7 +14,7 @@ from fundsift.queries import plain_sql, streams
 from fundsift.sources import warehouse as storage
 from fundsift.sources.schemas import TABLE_SCHEMAS
 from fundsift.sources.tables import read_table, stream_table
-from fundsift.streaming import activity, arrivals, ingest, messages, profiles
+from fundsift.streaming import activity, arrivals, day_close, ingest, messages, profiles
 from tests.support import messages as slow
 from tests.support.awkward import HEADER, csv_line, message
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -84,6 +86,35 @@ def test_payment_jobs_resume_after_a_crash(
     assert_matches_sql(table(warehouse).read(), plain_sql(name), awkward_dir)
 
 
+def test_a_file_dated_a_month_back_counts_after_a_resume(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "payments")
+    for number, days_back in enumerate((0, 30)):
+        feed.add(numbered([payment("A")] * 5))
+        dated = time.time() - days_back * 86_400
+        os.utime(tmp_path / "payments.parquet" / f"{number}.parquet", (dated, dated))
+        activity.start_daily_format_rates(feed.stream, warehouse).awaitTermination()
+    assert_rows(activity.daily_format_rates(warehouse).read().select("total_transactions"), [(10,)])
+
+
+def test_days_close_once_wherever_the_stream_is_cut_or_crashes(spark, warehouse, tmp_path, crash):
+    feed = Feed(spark, tmp_path, "payments")
+    hours = [1, 47.99, 2, 48, 3, None, -30, 24, 120, 47]
+    rows = numbered(payment("A", txn_time=None if h is None else at(hours=h)) for h in hours)
+    for writes, arrived in enumerate((rows[:3], rows[3:7], rows[7:]), start=1):
+        feed.add(arrived)
+        crash(lambda: day_close.start_day_close(feed.stream, warehouse), writes)
+        day_close.start_day_close(feed.stream, warehouse).awaitTermination()
+
+    by_day = {-2: (0, 0, 1), 0: (3, 2, 1), 1: (8, 2, 1), 2: (8, 1, 0), 5: (None, 1, 0)}
+    expected = [(at(days=day).date(), *figures) for day, figures in by_day.items()]
+    figures = day_close.daily_figures(warehouse)
+    found = figures.select("txn_date", "closed_by", "counted", "set_aside")
+    assert_rows(found, [*expected, (None, None, 0, 1)])
+    assert day_close.closed_days(warehouse).read().count() == 3
+    late = [(4, "day_closed"), (5, "no_time"), (6, "day_closed"), (9, "day_closed")]
+    assert_rows(day_close.late_payments(warehouse).read().select("txn_id", "reason"), late)
+
+
 def test_a_late_payment_joins_two_bursts(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, "payments")
     rows = numbered(payment("A", txn_time=at(minutes=m)) for m in [*range(10), *range(69, 79), 39])
