@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Nulls, repeated rows, further columns
+and empty tables are treated as the stage's operator describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,9 @@ from fundsift.llm.corpus import read_corpus
 from fundsift.llm.decontamination import drop_contaminated
 from fundsift.llm.language_id import drop_rejected, fit_language_models
 from fundsift.llm.line_dedup import drop_repeated_lines
-from fundsift.llm.packing import pack_documents
+from fundsift.llm.packing import assemble_sequences, pack_documents
 from fundsift.llm.simhash import drop_near_duplicates
+from fundsift.session import build_session
 from fundsift.sources.scratch import materialize
 
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write one row of padded ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
