@@ -37,7 +37,7 @@ class Overlap:
     ``probes_per_block`` change only the speed; the default block has an index of about 90 MB.
     """
 
-    probe_chars: int = 80
+    probe_chars: int = 60
     error_rate: float = 0.1
     min_chars: int = 30
     gram_chars: int = 7

@@ -63,7 +63,7 @@ def test_a_flood_of_hits_is_searched_in_smaller_steps():
     assert {(text, probe) for each in hits for text, probe, _ in zip(*each)} == {(1, 0)}
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(probes_per_block=12)])
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(probes_per_block=9)])
 def test_quotes_are_flagged_and_clean_documents_stay(spark, overlap):
     item, short = prose("item", 50), prose("short", 8)
     items = [(1, item), (1, item), (2, short), (3, "too short"), (4, None), (5, ""), (6, short)]
@@ -71,12 +71,12 @@ def test_quotes_are_flagged_and_clean_documents_stay(spark, overlap):
     quoting = [
         (10, f"{prose(1, 20_000)} {item} {prose(2, 30)}", 1, [1], 0),
         (11, item.upper().replace(" ", ",\n  "), 1, [1], 0),
-        (12, f"{prose(3, 9)} {item[77:197]}", 1, [1], 0),
-        (13, "".join("x" if at % 20 == 5 else each for at, each in enumerate(item)), 1, [1], 4),
+        (12, f"{prose(3, 9)} {item[77:167]}", 1, [1], 0),
+        (13, "".join("x" if at % 20 == 5 else each for at, each in enumerate(item)), 1, [1], 3),
         (14, f"{short}. {item}", 3, [1, 2, 6], 0),
         (None, prose("unnamed", 30), 1, [], 0),
     ]
-    clean = [(10, "too short"), (21, item[:60]), (22, item[::-1]), *odd_documents()]
+    clean = [(10, "too short"), (21, item[:50]), (22, item[::-1]), *odd_documents()]
     docs = documents(spark, [row[:2] for row in quoting] + clean)
     expected = [(number, True, *findings) for number, _, *findings in quoting]
     expected += [(number, False, 0, [], None) for number, _ in clean]

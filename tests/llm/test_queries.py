@@ -108,3 +108,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_pipeline_command_writes_padded_sequences(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, "A short text.", "en"), (2, "A short text.")])
+    corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
+    ids = token_ids("A short text.")
+    expected = [(0, ids + [0] * (1024 - len(ids)), [1], [len(ids)])]
+    assert_rows(spark.read.parquet(str(tmp_path / "sequences")), expected)
