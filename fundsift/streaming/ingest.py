@@ -61,7 +61,7 @@ def file_outcomes(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def live_messages(warehouse: Warehouse) -> MessageTable:
     """The message table that the feed keeps current."""
-    return MessageTable(warehouse, "live_messages", source="message_seq", highest_source_wins=True)
+    return MessageTable(warehouse, "live_messages", source="message_seq")
 
 
 def feed_rejects(warehouse: Warehouse) -> Table:
