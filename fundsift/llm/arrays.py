@@ -37,6 +37,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def flat_code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points of the texts, and the offsets at which they are cut."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)

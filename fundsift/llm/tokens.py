@@ -4,7 +4,7 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,18 +13,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fundsift.llm.arrays import flat_bytes
+from fundsift.llm.arrays import cut_bytes, decoded, flat_bytes
+from fundsift.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
-_MAX_CACHED_WORDS = 700_000
-_MAX_CACHED_BYTES = 32
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 
 
-def _byte_class(members: bytes | list[int]) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _byte_class(members: bytes | list[int]) -> bytes:
+    """A translation table that turns the members into 1 and all other bytes into 0."""
+    return bytes(byte in members for byte in range(256))
 
 
 _BLANK = _byte_class(b" \n")
@@ -40,13 +40,18 @@ _SOLID_LEADS = (
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks places, the end included, at which the byte-level pre-tokenizer is sure to split."""
+    text = data.tobytes()
+
+    def among(byte_class: bytes) -> np.ndarray:
+        return np.frombuffer(text.translate(byte_class), bool)
+
     ends_solid = np.zeros(len(data), bool)
     for back, leads in enumerate(_SOLID_LEADS):
-        ends_solid[back:] |= leads.take(data[: max(len(data) - back, 0)])
-    alphanumeric = _ALPHANUMERIC.take(data)
+        ends_solid[back:] |= among(leads)[: max(len(data) - back, 0)]
+    alphanumeric = among(_ALPHANUMERIC)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = ends_solid[:-1] & _BLANK.take(data[1:])
-    starts[1:-1] |= alphanumeric[:-1] & _STOP.take(data[1:])
+    starts[1:-1] = ends_solid[:-1] & among(_BLANK)[1:]
+    starts[1:-1] |= alphanumeric[:-1] & among(_STOP)[1:]
     starts[2:-1] |= ends_solid[:-2] & (data[1:-1] == ord("\n")) & alphanumeric[2:]
     return starts
 
@@ -80,7 +85,6 @@ class Encoder:
     def __init__(self, definition: str, end_id: int = END_ID) -> None:
         self._definition = definition
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         self._ending = np.array([end_id], self.id_type).tobytes()
@@ -94,18 +98,19 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(words[place]) <= _MAX_CACHED_BYTES and len(self._known) < _MAX_CACHED_WORDS:
-                    self._known[words[place]] = found[place]
-        return found
+    @cached_property
+    def _known(self) -> WordCache:
+        return WordCache()
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        texts, ids, counts = decoded(words), [], [0]
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            listed = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(listed), self.id_type))
+            counts += map(len, listed)
+        return cut_bytes(np.concatenate(ids), np.cumsum(counts) * self.id_type.itemsize)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each UTF-8 text, as the bytes of an array of ``id_type``."""
@@ -113,11 +118,7 @@ class Encoder:
         is_start = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-        words = words.dictionary_encode()
-        distinct_ids = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(distinct_ids.take(words.indices))
+        ids, word_offsets = flat_bytes(self._known.map(cut_bytes(data, starts), self._word_ids))
         cuts = word_offsets[np.searchsorted(starts, offsets)].tolist()
         return [ids[first:end].tobytes() + self._ending for first, end in pairwise(cuts)]
 

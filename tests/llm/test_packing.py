@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from fundsift.llm.cutting_stock import awkward_sizes, cutting_plan, demand_after, fractional_plan
 from fundsift.llm.packing import assemble_sequences, pack_documents
 from fundsift.llm.tokens import Encoder
+from fundsift.llm.word_cache import WordCache
 from tests.llm.support import documents, odd_documents, prose, token_ids, tokenizer
 
 FRAGMENTS = [*" \n\t\r.,!'s7aZé中😀\xa0\x85\x1c\u2003\u3000", "  ", "'ll", "word", "<|endoftext|>"]
@@ -29,6 +30,19 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in found] == expected
 
 
+def test_the_word_cache_tells_look_alikes_apart_and_starts_again_when_full():
+    cache, computed = WordCache(max_bytes=400), []
+
+    def reverse(words: pa.Array) -> pa.Array:
+        computed.append(len(words))
+        return pa.array([word[::-1] for word in words.to_pylist()])
+
+    alike = [b"the same start %d and the same end" % number for number in range(9)]
+    for words in ([b"a", b"b", b"a"], [b"b", b"a"], alike[:1], alike[1:], [b"a"]):
+        assert cache.map(pa.array(words), reverse).to_pylist() == [word[::-1] for word in words]
+    assert computed == [2, 1, 8, 1]
+
+
 def histogram(capacity: int, counts: dict[int, int]) -> np.ndarray:
     return np.array([counts.get(size, 0) for size in range(capacity + 1)])
 
