@@ -5,7 +5,7 @@
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -52,9 +52,9 @@ def _traced(size: int, choice: np.ndarray) -> Pattern:
 class _Inverse:
     """An inverse matrix whose rank-one updates are gathered and applied as one product."""
 
-    def __init__(self, matrix: np.ndarray) -> None:
-        self._settled = np.linalg.inv(matrix)
-        self._left, self._right = np.zeros((2, _PENDING_UPDATES, len(matrix)))
+    def __init__(self, inverse: np.ndarray) -> None:
+        self._settled = inverse
+        self._left, self._right = np.zeros((2, _PENDING_UPDATES, len(inverse)))
         self._pending = 0
 
     def row(self, index: int) -> np.ndarray:
@@ -79,21 +79,21 @@ class _Basis:
         self.sizes = np.flatnonzero(demand)
         self._row_of = np.cumsum(demand > 0) - 1
         self.patterns: list[Pattern] = []
-        # Each greedy pattern uses up one size, so together they are linearly independent.
-        left, in_stock = demand.astype(float), demand > 0
-        matrix = np.zeros((len(self.sizes), len(self.sizes)))
-        self.bins = np.zeros(len(self.sizes))
-        for column in range(len(self.sizes)):
+        # Each greedy pattern is cut until one size is used up. What is left of each size is linear
+        # in the demand, so following it gives the inverse row by row.
+        left, inverse = np.eye(len(self.sizes)), np.zeros((len(self.sizes), len(self.sizes)))
+        wanted, in_stock = demand[self.sizes].astype(float), demand > 0
+        for bins_per_item in inverse:
             self.patterns.append(_greedy_pattern(in_stock * len(demand)))
-            sizes, copies = np.unique(self.patterns[-1], return_counts=True)
-            lasts_for = np.maximum(left[sizes], 0) / copies
-            self.bins[column] = lasts_for.min()
-            left[sizes] -= lasts_for.min() * copies
-            in_stock[sizes[lasts_for.argmin()]] = False
-            matrix[self._row_of[sizes], column] = copies
-        self._inverse = _Inverse(matrix)
+            rows, copies = np.unique(self._row_of[list(self.patterns[-1])], return_counts=True)
+            scarcest = (left[rows] @ wanted / copies).argmin()
+            bins_per_item[:] = left[rows[scarcest]] / copies[scarcest]
+            left[rows] -= np.outer(copies, bins_per_item)
+            in_stock[self.sizes[rows[scarcest]]] = False
+        self.bins = np.maximum(inverse @ wanted, 0)
         self.prices = np.zeros(len(demand))
-        self.prices[self.sizes] = np.linalg.solve(matrix.T, np.ones(len(matrix)))
+        self.prices[self.sizes] = inverse.sum(axis=0)
+        self._inverse = _Inverse(inverse)
 
     def offer(self, pattern: Pattern) -> bool:
         """Pivot the pattern in, if its items are priced at more than the one bin that it costs."""
@@ -133,11 +133,8 @@ def fractional_plan(demand: np.ndarray, max_pivots: int) -> Iterator[tuple[Patte
     return zip(basis.patterns, basis.bins)
 
 
-def cutting_plan(demand: np.ndarray, max_pivots: int) -> Counter[Pattern]:
-    """Whole numbers of bins per pattern that hold exactly the demand.
-
-    The fractional plan is rounded down, then up where items remain; the rest is packed greedily.
-    """
+def _rounded(demand: np.ndarray, fractions: Iterable[tuple[Pattern, float]]) -> Counter[Pattern]:
+    """Round a fractional plan down, then up where items remain, and pack the rest greedily."""
     plan: Counter[Pattern] = Counter()
     left = demand.copy()
 
@@ -147,7 +144,7 @@ def cutting_plan(demand: np.ndarray, max_pivots: int) -> Counter[Pattern]:
             plan[pattern] += bins
             left[sizes] -= bins * copies
 
-    fractions = sorted(fractional_plan(demand, max_pivots), key=lambda entry: -(entry[1] % 1))
+    fractions = sorted(fractions, key=lambda entry: -(entry[1] % 1))
     for pattern, bins in fractions:
         cut(pattern, bins)
     for pattern, bins in fractions:
@@ -157,6 +154,11 @@ def cutting_plan(demand: np.ndarray, max_pivots: int) -> Counter[Pattern]:
     return plan
 
 
+def cutting_plan(demand: np.ndarray, max_pivots: int) -> Counter[Pattern]:
+    """Whole numbers of bins per pattern that hold exactly the demand."""
+    return _rounded(demand, fractional_plan(demand, max_pivots))
+
+
 def demand_after(demand: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """The histogram once each item is cut into ``heads[size]`` and the rest, and so on."""
     demand = demand.copy()
@@ -175,12 +177,11 @@ def awkward_sizes(demand: np.ndarray, max_waste: float) -> np.ndarray:
     capacity, heads = len(demand) - 1, np.zeros(len(demand), int)
     filled = demand @ np.arange(len(demand))
     while True:
-        plan = cutting_plan(demand_after(demand, heads), max_pivots=0)
+        plan = _rounded(demand_after(demand, heads), fractions=())
         excess = plan.total() * capacity - filled - max(max_waste * filled, capacity)
         if excess <= 0:
             return heads
         for pattern in sorted(plan, key=sum):
             if excess > 0 and pattern[0] > 1:
                 heads[pattern[0]] = capacity // (capacity // pattern[0] + 1)
-                # Only half of the freed room is counted on, which keeps the passes few.
-                excess -= plan[pattern] * (capacity - sum(pattern)) / 2
+                excess -= plan[pattern] * (capacity - sum(pattern))
