@@ -11,6 +11,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _strides(items: Column) -> Column:
+    """The powers of two that it takes to get across an array."""
+    powers = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
+    return F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+
+
 def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
     """Each item merged with all before it, for a ``merge`` to which 0 makes no difference.
 
@@ -22,8 +28,13 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
             done, lambda item, place: merge(item, F.coalesce(F.get(done, place - reach), F.lit(0)))
         )
 
-    def scanned(items: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), items, widen)
+    return let(values, lambda items: F.aggregate(_strides(items), items, widen))
+
+
+def sorted_contains(items: Column, value: Column) -> Column:
+    """Like ``array_contains`` for a sorted array that is not empty, but by binary search."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(items, place + stride) <= value, place + stride).otherwise(place)
 
-    return let(values, scanned)
+    return F.get(items, F.aggregate(F.reverse(_strides(items)), F.lit(0), advance)) == value

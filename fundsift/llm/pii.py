@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundsift.functions.columns import with_computed
 from fundsift.llm.corpus import wrapped
 from fundsift.llm.identifiers import gaps_between, identifier_spans, located, replaced, span
-from fundsift.llm.lambdas import let
+from fundsift.llm.lambdas import let, sorted_contains
 from fundsift.operators.skew import use_all_cores
 from fundsift.sources.scratch import materialize
 
@@ -121,9 +121,9 @@ def _term_spans(risky: Column, policy: Policy) -> Column:
         def describe(word: Column, end: Column) -> Column:
             def as_span(term: Column) -> Column:
                 broader = policy.generalise(term)
-                safe = F.when(~F.array_contains(risky, broader), broader).otherwise(REMOVED)
+                safe = F.when(~sorted_contains(risky, broader), broader).otherwise(REMOVED)
                 found = span(TERM, word, gap["start"] + end, term, safe)
-                return F.when(F.array_contains(risky, term), found)
+                return F.when(sorted_contains(risky, term), found)
 
             return let(F.lower(word), as_span)
 
@@ -148,7 +148,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     marked = materialize(searched.where("size(spans) > 0"))
     near = materialize(_neighbours(marked, policy))
     risky = near.join(materialize(_risky_terms(rows, marked, near, policy)), ["entity", "term"])
-    by_row = materialize(risky.groupBy("row_key").agg(F.collect_set("term").alias("risky")))
+    in_order = F.sort_array(F.collect_set("term")).alias("risky")
+    by_row = materialize(risky.groupBy("row_key").agg(in_order))
 
     with_terms = F.sort_array(F.concat("spans", _term_spans(F.col("risky"), policy)))
     all_spans = F.when(F.isnull("risky"), F.col("spans")).otherwise(with_terms)
