@@ -4,7 +4,7 @@ A filter says "surely not" or "probably" of a key in about two bytes per member,
 filter it can forget a member. It must only be told to forget keys that it holds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ from fundsift.sources.scratch import materialize
 FILTER_SCHEMA = "shard int, slots binary"
 MAX_BROADCAST_BYTES = 64 << 20
 
+KeyedRows = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _BUCKET_SLOTS = 4
 _MAX_KICKS = 500
 _STARTING_LOAD = 0.7
@@ -126,27 +128,28 @@ class ShardedFilter:
         filters = changed.dropna().union(rebuilt.applyInArrow(_built_shard, FILTER_SCHEMA))
         return ShardedFilter(materialize(filters), self.shards, self.max_broadcast_bytes)
 
-    def likely_members(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is a member, and very few others.
+    def likely_members(self, source: DataFrame, keyed: KeyedRows, schema: str) -> DataFrame:
+        """Of the rows that ``keyed`` makes of ``source``, those of members and very few others.
 
         Filters that are small enough together go to the rows. Otherwise the rows go to the filters.
         """
         (size,) = self.filters.agg(F.sum(F.length("slots"))).first()
         if (size or 0) <= self.max_broadcast_bytes:
-            return self._probe_in_place(rows)
-        sharded = materialize(self._sharded(rows))
+            return source.mapInArrow(self._probing(keyed), schema)
+        sharded = materialize(self._sharded(source.mapInArrow(keyed, schema)))
         hot = HotKeys.find(sharded, ["shard"])
-        probes = hot.scatter(sharded, rows.columns)
+        probes = hot.scatter(sharded, sharded.columns)
         filters = hot.replicate(self.filters).groupBy(*hot.join_keys)
         met = probes.groupBy(*hot.join_keys).cogroup(filters)
         return met.applyInArrow(_probe_shard, probes.schema).drop("shard", LANE)
 
-    def _probe_in_place(self, rows: DataFrame) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(dict(self.filters.collect()))
+    def _probing(self, keyed: KeyedRows) -> KeyedRows:
+        """Both steps as one function, since each Python step of a task takes its own process."""
+        shared = self.filters.sparkSession.sparkContext.broadcast(dict(self.filters.collect()))
         shard_count = self.shards
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in keyed(batches):
                 shards, keys = batch["high"].to_numpy() % shard_count, batch["low"].to_numpy()
                 order = np.argsort(shards)
                 present, firsts = np.unique(shards[order], return_index=True)
@@ -156,4 +159,4 @@ class ShardedFilter:
                         likely[places] = CuckooFilter(shared.value[shard]).may_hold(keys[places])
                 yield batch.filter(likely)
 
-        return rows.mapInArrow(probe, rows.schema)
+        return probe

@@ -11,6 +11,7 @@ to it are back the next time that the index is applied.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,28 +33,24 @@ from fundsift.sources.warehouse import VersionedFolder
 MIN_CHARS = 10
 
 _KEY = ["high", "low"]
+_LINE_SCHEMA = f"row_key {ROW_KEY_TYPE}, line_no int, high bigint, low bigint"
 _REFERENCE_SCHEMA = "high bigint, low bigint, doc_id bigint"
 _COUNT_SCHEMA = "high bigint, low bigint, holders bigint, first_holder bigint"
 
 
-def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _keyed_lines(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``row_key``, ``line_no`` and key of each line whose key is long enough."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            places, digests = [], bytearray()
-            for row, text in enumerate(batch["text"].to_pylist()):
-                for line_no, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
-                    if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
-                        places.append((row, line_no))
-                        digests += xxhash.xxh3_128_digest(key)
-            rows, line_nos = np.array(places, np.int32).reshape(-1, 2).T
-            high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-            columns = [batch["row_key"].take(rows), line_nos, high, low]
-            yield pa.record_batch(columns, names=["row_key", "line_no", *_KEY])
-
-    schema = f"row_key {ROW_KEY_TYPE}, line_no int, high bigint, low bigint"
-    return docs.select(row_key(), text_bytes()).mapInArrow(keyed, schema)
+    for batch in small_batches(batches):
+        places, digests = [], bytearray()
+        for row, text in enumerate(batch["text"].to_pylist()):
+            for line_no, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
+                if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
+                    places.append((row, line_no))
+                    digests += xxhash.xxh3_128_digest(key)
+        rows, line_nos = np.array(places, np.int32).reshape(-1, 2).T
+        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        columns = [batch["row_key"].take(rows), line_nos, high, low]
+        yield pa.record_batch(columns, names=["row_key", "line_no", *_KEY])
 
 
 def _without_lines(text: Column, dropped: Column) -> Column:
@@ -97,7 +94,8 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents. Adding one again changes nothing."""
-        held = _keyed_lines(docs.where("doc_id IS NOT NULL"), self.min_chars)
+        texts = docs.where("doc_id IS NOT NULL").select(row_key(), text_bytes())
+        held = texts.mapInArrow(partial(_keyed_lines, self.min_chars), _LINE_SCHEMA)
         distinct = held.select(*_KEY, "row_key.doc_id").distinct()
         added = materialize(distinct.join(self.references, [*_KEY, "doc_id"], "left_anti"))
         changed = (
@@ -150,7 +148,8 @@ class LineIndex:
         and its ``n_dropped``, in place of any columns of these names. A null or empty text is one
         empty line and stays as it is. A line that repeats only within one document stays.
         """
-        suspects = materialize(self.repeated.likely_members(_keyed_lines(docs, self.min_chars)))
+        texts, keyed = docs.select(row_key(), text_bytes()), partial(_keyed_lines, self.min_chars)
+        suspects = materialize(self.repeated.likely_members(texts, keyed, _LINE_SCHEMA))
         shared = self.counts.where("holders > 1")
         dropped = (
             join_lookup(suspects, shared, _KEY, ["row_key", "line_no"], "inner")
