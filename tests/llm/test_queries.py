@@ -113,6 +113,7 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
 def test_the_pipeline_command_writes_padded_sequences(spark, tmp_path):
     data_dir = write_corpus(tmp_path, documents=[(1, "A short text.", "en"), (2, "A short text.")])
     corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
+    # The second document loses its only line to the first, and is left with the end id.
     ids = token_ids("A short text.")
-    expected = [(0, ids + [0] * (1024 - len(ids)), [1], [len(ids)])]
+    expected = [(0, ids + [0] * (1024 - len(ids)), [1, 2], [len(ids), 1])]
     assert_rows(spark.read.parquet(str(tmp_path / "sequences")), expected)
