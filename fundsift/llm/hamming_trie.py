@@ -4,8 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from fundsift.llm.arrays import run_starts
+
 _PAIRS_PER_STEP = 1 << 16
-_LINKS_PER_MERGE = 1 << 19
 _ONE = np.uint64(1)
 
 
@@ -19,7 +20,7 @@ def _from_highest_bit(values: np.ndarray) -> np.ndarray:
 class Trie:
     """A trie over sorted, distinct paths, in which chains of single children are one node.
 
-    A node covers the paths from ``first`` on. They agree in all bits but those of ``open_bits``, so
+    A node covers the paths ``first`` to ``last``. They agree in all but its ``open_bits``, so
     a leaf has none. The two children of an inner node are ``child`` and ``child + 1``.
     """
 
@@ -29,13 +30,20 @@ class Trie:
         while len(first):
             open_bits = _from_highest_bit(paths[first] ^ paths[last])
             inner = open_bits > 0
-            levels.append((first, open_bits, nodes + 2 * (np.cumsum(inner) - 1)))
+            levels.append((first, last, open_bits, nodes + 2 * (np.cumsum(inner) - 1)))
             middle = np.searchsorted(paths, paths[last[inner]] & ~(open_bits[inner] >> _ONE))
             first = np.column_stack([first[inner], middle]).ravel()
             last = np.column_stack([middle - 1, last[inner]]).ravel()
             nodes += len(first)
-        self.first, self.open_bits, self.child = map(np.concatenate, zip(*levels))
+        self.first, self.last, self.open_bits, self.child = map(np.concatenate, zip(*levels))
         self.prefix = paths[self.first]
+        self._classes = ~np.arange(nodes)
+
+    def skip_within(self, labels: np.ndarray) -> None:
+        """From now on, leave out two nodes all of whose paths have one and the same label."""
+        changes = np.cumsum(run_starts(labels))
+        uniform = changes[self.first] == changes[self.last]
+        self._classes = np.where(uniform, labels[self.first], ~np.arange(len(self.first)))
 
     def close_pairs(self, max_distance: int, exact_bits: int) -> Iterator[np.ndarray]:
         """The places, as two rows, of all close paths that agree in their first ``exact_bits``.
@@ -54,6 +62,7 @@ class Trie:
             open_bits, prefix = self.open_bits[pairs], self.prefix[pairs]
             undecided = open_bits[0] | open_bits[1]
             within = np.bitwise_count((prefix[0] ^ prefix[1]) & ~undecided) <= max_distance
+            within &= np.not_equal(*self._classes[pairs])
             yield self.first[pairs[:, within & (undecided == 0)]]
             higher_first = np.where(open_bits[0] >= open_bits[1], pairs, pairs[::-1])
             higher, lower = higher_first[:, within & (undecided > 0)]
@@ -71,11 +80,15 @@ def _merge(labels: np.ndarray, links: np.ndarray) -> np.ndarray:
 
 
 def class_labels(paths: np.ndarray, max_distance: int, exact_bits: int) -> np.ndarray:
-    """For each of the sorted, distinct paths, the first place that close pairs connect it to."""
-    labels, links, waiting = np.arange(len(paths)), [], 0
-    for pairs in Trie(paths).close_pairs(max_distance, exact_bits):
-        if waiting >= _LINKS_PER_MERGE:
+    """For each of the sorted, distinct paths, the first place that close pairs connect it to.
+
+    Subtrees that are connected already are not searched, which spares most pairs of a dense class.
+    """
+    trie, labels, links, waiting = Trie(paths), np.arange(len(paths)), [], 0
+    for pairs in trie.close_pairs(max_distance, exact_bits):
+        if waiting >= len(paths):
             labels, links, waiting = _merge(labels, np.hstack(links)), [], 0
+            trie.skip_within(labels)
         links.append(pairs)
         waiting += pairs.shape[1]
     return _merge(labels, np.hstack(links))

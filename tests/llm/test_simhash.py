@@ -6,7 +6,7 @@ import xxhash
 
 from fundsift.llm.components import connected_components
 from fundsift.llm.hamming_join import hamming_classes
-from fundsift.llm.hamming_trie import Trie
+from fundsift.llm.hamming_trie import Trie, class_labels
 from fundsift.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import CLASHING, documents, odd_documents, prose
 from tests.support.compare import assert_rows
@@ -59,6 +59,16 @@ def test_the_trie_finds_each_close_pair_once(distance, exact_bits):
     assert sorted(map(sorted, found.T.tolist())) == expected
 
 
+def test_skipping_connected_subtrees_changes_no_class():
+    chance = random.Random(5)
+    centres = [chance.getrandbits(14) << 30 for _ in range(40)]
+    values = sorted({chance.choice(centres) | chance.getrandbits(9) for _ in range(3_000)})
+    labels = class_labels(np.array(values, np.uint64), 3, 0)
+    least = {value: min(members) for members in slow_classes(values, 3) for value in members}
+    assert [values[label] for label in labels] == [least[value] for value in values]
+    assert 1 < len(set(labels)) < 40
+
+
 def test_crowded_branches_are_split_without_losing_a_link(spark, small_shares):
     values = clustered(900, 1)
     chance = random.Random(3)
