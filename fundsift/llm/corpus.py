@@ -37,7 +37,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """Ties findings to their row. It is never null, and equal for rows of equal id and text."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
+    # Cast to the type that it has once stored, or a join of the two would cast and shuffle again.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def wrapped(docs: DataFrame) -> DataFrame:
