@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.session import shuffle_partitions
+from fundsift.sources.files import input_file_sizes
 
 MIN_SHARE_SETTING = "spark.fundsift.minRowsPerShare"
 MIN_ROWS_PER_SHARE = 20_000
@@ -22,6 +23,9 @@ SAMPLES_PER_SHARE = 32
 
 LANE = "_lane"
 
+# By default Spark cuts a file into no smaller splits than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for the key. A collision only splits a small key needlessly."""
@@ -129,9 +133,15 @@ def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
 def use_all_cores(scanned: DataFrame, at_most: float = math.inf) -> DataFrame:
     """Deal out a small scan before a step that costs much per row. A large one is left as it is.
 
-    Parquet splits no finer than its row groups, so a small table would keep most cores idle.
+    A small table has too few splits to keep all cores busy. Only the sizes of its files are
+    looked at, so no job runs. Rows that come from no file have no known size and stay as they are.
     """
-    cores = min(scanned.sparkSession.sparkContext.defaultParallelism, at_most)
-    if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
+    if scanned.isStreaming:
         return scanned
-    return scanned.repartition(cores)
+    cores = min(scanned.sparkSession.sparkContext.defaultParallelism, at_most)
+    splits = 0
+    for size in input_file_sizes(scanned):
+        splits += math.ceil(size / _MIN_SPLIT_BYTES)
+        if splits >= cores:
+            return scanned
+    return scanned.repartition(cores) if splits else scanned

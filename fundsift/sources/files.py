@@ -1,5 +1,7 @@
 """File metadata on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +80,15 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def input_file_sizes(rows: DataFrame) -> Iterator[int]:
+    """The size of each file that ``rows`` reads, looked up only when it is asked for."""
+    spark = rows.sparkSession
+    for uri in rows._jdf.inputFiles():
+        location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+        file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        yield file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

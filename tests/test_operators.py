@@ -11,7 +11,7 @@ from fundsift.operators import ranking, time_joins
 from fundsift.operators.folds import last_of, max_of, min_of, previous_row, row_count, sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.pruning import likely_matching
-from fundsift.operators.skew import LANE, HotKeys, broadcast_if_few, join_lookup
+from fundsift.operators.skew import LANE, HotKeys, broadcast_if_few, join_lookup, use_all_cores
 from tests.support.compare import assert_rows
 from tests.support.tables import at, frame
 
@@ -106,6 +106,23 @@ def test_a_table_beyond_the_bound_is_not_marked_for_broadcast(rows):
     assert broadcast_if_few(rows, len(ROWS)) is not rows
 
 
+def test_only_a_scan_with_fewer_splits_than_cores_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = str(tmp_path / "one 100% file"), str(tmp_path / "many")
+    spark.range(1_000, numPartitions=1).write.parquet(one_file)
+    spark.range(1_000, numPartitions=cores).write.parquet(many_files)
+    dealt = use_all_cores(spark.read.parquet(one_file))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == cores
+    for left_alone in (spark.read.parquet(many_files), spark.range(1_000, numPartitions=1)):
+        assert use_all_cores(left_alone) is left_alone
+
+
+def test_dealing_out_does_not_run_the_steps_before_it(spark, tmp_path):
+    spark.range(10, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    failing = spark.read.parquet(str(tmp_path / "rows")).where("raise_error(string(id)) IS NULL")
+    assert use_all_cores(failing.distinct()).columns == ["id"]
+
+
 @pytest.mark.parametrize(
     ("includes", "covers"),
     [
