@@ -1,4 +1,4 @@
-"""What the anomaly model found. Each function takes payments as the model has scored them."""
+"""What the anomaly model found, from payments as it has ``scored`` them or from their tallies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,38 +18,54 @@ COLUMNS_USED = (
     "payment_format",
     "is_laundering",
 )
+TOP_ANOMALIES = 10
 
 
 def _is_flagged() -> Column:
     return F.col("anomaly_score") < 0
 
 
-def evaluation(scored: DataFrame) -> DataFrame:
+def flagged_payments(scored: DataFrame) -> DataFrame:
+    """The suspicious payments. Each of them scores lower than any other payment."""
+    return scored.where(_is_flagged())
+
+
+def flag_tallies(scored: DataFrame, *kept_apart: str) -> DataFrame:
+    """The number of ``wires`` per label, ``flagged`` and the columns to be kept apart."""
+    groups = scored.groupBy(*kept_apart, "is_laundering", _is_flagged().alias("flagged"))
+    return groups.agg(F.count("*").alias("wires"), F.sum("is_laundering").alias("label_sum"))
+
+
+def evaluation(tallies: DataFrame) -> DataFrame:
     """One row: the flag rate, and the flags against the labels 1 and 0.
 
     Recall and precision are null without known cases; precision is 0 without flags.
     """
-    flagged, positive, negative = _is_flagged(), is_labelled(), F.col("is_laundering") == 0
-    positives, flags = F.count_if(positive), F.count_if(flagged)
-    caught, false_alarms = F.count_if(flagged & positive), F.count_if(flagged & negative)
+
+    def wires(condition: Column) -> Column:
+        return sum_where(condition, "wires")
+
+    flagged, positive, negative = F.col("flagged"), is_labelled(), F.col("is_laundering") == 0
+    everything, positives, flags = or_zero(F.sum("wires")), wires(positive), wires(flagged)
+    caught, false_alarms = wires(flagged & positive), wires(flagged & negative)
     precision = F.when(positives > 0, or_zero(percent(caught, caught + false_alarms, 1)))
-    return scored.agg(
-        F.count("*").alias("total"),
-        or_zero(F.sum("is_laundering")).alias("known_fraud"),
+    return tallies.agg(
+        everything.alias("total"),
+        or_zero(F.sum("label_sum")).alias("known_fraud"),
         positives.alias("positives"),
-        F.count_if(negative).alias("negatives"),
+        wires(negative).alias("negatives"),
         flags.alias("ai_flagged"),
-        percent(flags, F.count("*"), 2).cast("double").alias("flag_rate_pct"),
+        percent(flags, everything, 2).cast("double").alias("flag_rate_pct"),
         caught.alias("tp"),
         false_alarms.alias("fp"),
-        F.count_if(~flagged & negative).alias("tn"),
-        F.count_if(~flagged & positive).alias("fn"),
+        wires(~flagged & negative).alias("tn"),
+        wires(~flagged & positive).alias("fn"),
         percent(caught, positives, 1).cast("double").alias("recall_pct"),
         precision.cast("double").alias("precision_pct"),
     )
 
 
-def top_anomalies(scored: DataFrame, top: int = 10) -> DataFrame:
+def top_anomalies(scored: DataFrame, top: int = TOP_ANOMALIES) -> DataFrame:
     """The strangest payments, the earlier arrival first on equal scores."""
     return ranked(scored, ["anomaly_score", "txn_id"], top).select(
         "position",
@@ -64,15 +80,15 @@ def top_anomalies(scored: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def flags_by_format(scored: DataFrame) -> DataFrame:
+def flags_by_format(tallies: DataFrame) -> DataFrame:
     """Per known payment format with any flag: its payments, flags and known cases among those."""
     return (
-        scored.where("payment_format IS NOT NULL")
+        tallies.where("payment_format IS NOT NULL")
         .groupBy("payment_format")
         .agg(
-            F.count("*").alias("total_transactions"),
-            F.count_if(_is_flagged()).alias("ai_flagged"),
-            sum_where(_is_flagged(), "is_laundering").alias("actual_fraud"),
+            F.sum("wires").alias("total_transactions"),
+            sum_where(F.col("flagged"), "wires").alias("ai_flagged"),
+            sum_where(F.col("flagged"), "label_sum").alias("actual_fraud"),
         )
         .where("ai_flagged > 0")
     )

@@ -2,12 +2,16 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from fundsift.models import anomaly_findings
 from fundsift.models.anomaly import AnomalyModel, fit_anomaly_model
 from fundsift.models.isolation_forest import DEFAULT_ISOLATION, IsolationSettings
+from fundsift.session import side_by_side
+from fundsift.sources.scratch import materialize, materialize_counted
 from fundsift.sources.warehouse import Warehouse
 
 ANOMALY_MODEL = "anomaly_model"
@@ -54,16 +58,25 @@ def saved_anomaly_model(warehouse: Warehouse) -> AnomalyModel:
 def run_anomaly_detection(
     payments: DataFrame, warehouse: Warehouse, settings: IsolationSettings = DEFAULT_ISOLATION
 ) -> AnomalyRun:
-    """Store the model, all scores, their evaluation and three lists drawn from them."""
+    """Store the model, all scores, their evaluation and three lists drawn from them.
+
+    The findings are drawn from one small aggregate and from the few payments that are flagged.
+    """
     model, scored = fit_anomaly_model(payments, settings, keep=anomaly_findings.COLUMNS_USED)
-    warehouse.folder(ANOMALY_MODEL).publish(model.save)
+    first_steps = (
+        partial(materialize, anomaly_findings.flag_tallies(scored, "payment_format")),
+        partial(materialize_counted, anomaly_findings.flagged_payments(scored)),
+        partial(warehouse.folder(ANOMALY_MODEL).publish, model.save),
+    )
+    tallies, (flagged, flags), _ = side_by_side(warehouse.spark, call, first_steps)
+    strangest = flagged if flags >= anomaly_findings.TOP_ANOMALIES else scored
     stored = warehouse.replace_tables(
         {
             ANOMALY_SCORES: scored.select(*_SCORE_COLUMNS),
-            ANOMALY_EVALUATION: anomaly_findings.evaluation(scored),
-            "top_anomalies": anomaly_findings.top_anomalies(scored),
-            "anomalies_by_format": anomaly_findings.flags_by_format(scored),
-            "anomalies_caught": anomaly_findings.cases_caught(scored),
+            ANOMALY_EVALUATION: anomaly_findings.evaluation(tallies),
+            "top_anomalies": anomaly_findings.top_anomalies(strangest),
+            "anomalies_by_format": anomaly_findings.flags_by_format(tallies),
+            "anomalies_caught": anomaly_findings.cases_caught(flagged),
         }
     )
     logger.info("anomaly flags against labels: %s", stored[ANOMALY_EVALUATION].first().asDict())

@@ -43,7 +43,8 @@ def anomaly_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag rate, confusion counts, recall and precision."""
-    return anomaly_findings.evaluation(_scored(spark, data_dir, keep=["is_laundering"]))
+    scored = _scored(spark, data_dir, keep=["is_laundering"])
+    return anomaly_findings.evaluation(anomaly_findings.flag_tallies(scored))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomalies_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags, and the known cases among them, in each payment format."""
     scored = _scored(spark, data_dir, keep=["payment_format", "is_laundering"])
-    return anomaly_findings.flags_by_format(scored)
+    return anomaly_findings.flags_by_format(anomaly_findings.flag_tallies(scored, "payment_format"))
 
 
 def anomalies_caught(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,17 @@ def test_findings_follow_from_the_scores(run, scored):
     assert_rows(run.findings["anomalies_by_format"], by_format)
 
 
+@pytest.mark.parametrize("contamination", [0.01, 0.2])
+def test_the_run_lists_ten_strangest_however_many_are_flagged(spark, warehouse, contamination):
+    book = payments_frame(spark, (payment("A", amount=n**3) for n in range(200)))
+    result = run_anomaly_detection(book, warehouse, IsolationSettings(contamination=contamination))
+    assert (result.findings["anomaly_evaluation"].first().ai_flagged > 10) == (contamination > 0.05)
+    lowest = sorted(result.scores.select("anomaly_score", "txn_id").collect())[:10]
+    expected = [(position, *row) for position, row in enumerate(lowest, 1)]
+    listed = result.findings["top_anomalies"].select("position", "anomaly_score", "txn_id")
+    assert_rows(listed, expected)
+
+
 def test_rule_agreement_matches_marking_each_payment(spark, awkward_dir, trained, scored):
     def memberships(row: dict) -> dict[str, tuple]:
         sender = row["from_account"], row["from_bank"]
