@@ -1,12 +1,16 @@
 """Money that comes back to its sender directly or through two other accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsift.graph.traversal import transfers, with_end_values
 from fundsift.operators.skew import HotKeys
 from fundsift.operators.stacking import stack
-from fundsift.sources.scratch import materialize
+from fundsift.session import shuffle_partitions
+from fundsift.sources.scratch import materialize, materialize_counted
+
+# A task keeps the partner lists of about this many pairs in memory.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def _pairs_towards_hubs(payments: DataFrame) -> DataFrame:
@@ -24,47 +28,55 @@ def _pairs_towards_hubs(payments: DataFrame) -> DataFrame:
     oriented = """if(src_count <= dst_count,
         struct(src AS minor, dst AS major, forward AS pays, backward AS is_paid),
         struct(dst AS minor, src AS major, backward AS pays, forward AS is_paid)) AS pair"""
-    return materialize(with_end_values(pairs, partners).selectExpr(oriented).select("pair.*"))
+    return with_end_values(pairs, partners).selectExpr(oriented).select("pair.*")
 
 
-def _three_step_loops(pairs: DataFrame) -> DataFrame:
+def _three_step_loops(pairs: DataFrame, pair_count: int) -> DataFrame:
     """Per pair, the ``thirds`` that close a loop with it; one that does so both ways comes twice.
 
     A loop is found at its least connected account by intersecting two lists of better connected
     partners. Among m pairs no such list is longer than sqrt(2m), and a hub's is the shortest.
+    An account's lists travel once to each task that holds one of its partners, and meet its pairs
+    only there, as they stream through the join.
     """
-    lists = pairs.groupBy("minor").agg(
-        F.expr("collect_list(major) FILTER (WHERE pays) AS payees"),
-        F.expr("collect_list(major) FILTER (WHERE is_paid) AS payers"),
+    hubs = HotKeys.find(pairs, ["major"], pair_count)
+    tasks = max(shuffle_partitions(pairs.sparkSession), pair_count // _PAIRS_PER_TASK)
+    task = F.pmod(F.hash(*hubs.join_keys), F.lit(tasks)).alias("task")
+
+    def partners(role: str) -> Column:
+        return F.filter(F.flatten("bundles.pairs"), lambda pair: pair[role])["major"]
+
+    lists = materialize(
+        hubs.scatter(pairs.repartition("minor"), ["minor"])
+        .groupBy("minor", task)
+        .agg(F.collect_list(F.struct(*hubs.join_keys, "pays", "is_paid")).alias("pairs"))
+        .groupBy("minor")
+        .agg(F.collect_list(F.struct("task", "pairs")).alias("bundles"))
+        .withColumns({"payees": partners("pays"), "payers": partners("is_paid")})
     )
-    # An edge takes along only the list that can close its loop, which is usually one of the two.
     corners = (
         lists.where("size(payees) > 0 AND size(payers) > 0")
-        .selectExpr("*", "explode(array_union(payees, payers)) AS major")
-        .selectExpr(
-            "minor",
-            "major",
-            "if(array_contains(payees, major), payers, array()) AS payers",
-            "if(array_contains(payers, major), payees, array()) AS payees",
-        )
+        .select("minor", "payees", "payers", F.inline("bundles"))
+        .repartitionById(tasks, "task")
+        .select("*", F.inline("pairs"))
     )
-    of_major = lists.toDF("major", "major_payees", "major_payers")
-    thirds = "array_intersect(major_payees, payers) || array_intersect(major_payers, payees)"
-    return (
-        HotKeys.find(pairs, ["major"])
-        .join(corners, of_major, spread_by=["minor"], how="inner")
-        .selectExpr("minor", "major", f"{thirds} AS thirds")
+    of_major = lists.selectExpr("minor AS major", "payees AS its_payees", "payers AS its_payers")
+    held = hubs.replicate(of_major).select("*", task).repartitionById(tasks, "task")
+    onward = "if(pays, array_intersect(payers, its_payees), array())"
+    backward = "if(is_paid, array_intersect(payees, its_payers), array())"
+    return corners.join(held.hint("shuffle_hash"), ["task", *hubs.join_keys]).selectExpr(
+        "minor", "major", f"{onward} || {backward} AS thirds"
     )
 
 
 def round_trip_accounts(payments: DataFrame) -> DataFrame:
     """Accounts on a loop of two or three payments, with the number of loops of each length."""
-    pairs = _pairs_towards_hubs(payments)
+    pairs, pair_count = materialize_counted(_pairs_towards_hubs(payments))
     either_end = "explode(array(minor, major)) AS account_number"
     mutual = pairs.where("pays AND is_paid").selectExpr(either_end, "1 AS of_two", "0 AS of_three")
     # The two ends of a pair count all its loops at once, and only the third corners one by one.
     triangles = (
-        _three_step_loops(pairs)
+        _three_step_loops(pairs, pair_count)
         .selectExpr("size(thirds) AS loops", "posexplode(array(minor, major) || thirds)")
         .selectExpr("col AS account_number", "0 AS of_two", "if(pos < 2, loops, 1) AS of_three")
     )

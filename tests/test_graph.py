@@ -1,12 +1,13 @@
 """Graph searches on shapes whose answer is known: long chains, rings, hubs and planted groups."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 import pytest
 
 from fundsift.graph import chains, communities, groups, propagation, reach, schemes, traversal
+from fundsift.graph.loops import round_trip_accounts
 from fundsift.queries import networks, plain_sql
 from fundsift.sources.tables import read_payments
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -46,6 +47,21 @@ def test_chains_through_a_busy_hub_are_measured_exactly(spark, tmp_path):
     assert found.agg({"chain_length": "max"}).first()[0] > 200
 
 
+@pytest.mark.usefixtures("small_shares")
+def test_loops_of_a_clique_and_a_hub_are_counted_without_shuffling_lists_per_pair(spark):
+    clique = ["HUB", *(f"C{number}" for number in range(29))]
+    petals = [(f"in{number}", f"out{number}") for number in range(200)]
+    book = [payment(*pair) for pair in permutations(clique, 2)]
+    book += [payment(*pair) for petal in petals for pair in pairwise(["HUB", *petal, "HUB"])]
+    found = round_trip_accounts(payments_frame(spark, book))
+    expected = [("HUB", 29, 29 * 28 + 200), *((name, 29, 29 * 28) for name in clique[1:])]
+    assert_rows(found, expected + [(name, 0, 1) for petal in petals for name in petal])
+
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    after_bundles = plan.partition("ShuffledHashJoin")[2].partition("inline(pairs")
+    assert after_bundles[1] and "Exchange" not in after_bundles[0]
+
+
 def test_without_launderers_every_score_is_zero(spark):
     book = [payment("A", "B"), payment("C", "C", is_laundering=1)]
     scores = propagation.risk_propagation(payments_frame(spark, book))
