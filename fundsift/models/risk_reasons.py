@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from fundsift.models.profiles import ACCOUNT_FEATURES
 from fundsift.models.risk import RISK_TIERS, RiskModel, feature_vector
-from fundsift.operators.skew import broadcast_if_few
+from fundsift.operators.skew import join_lookup
 from fundsift.sources.scratch import materialize, scratch_path
 from fundsift.sources.tables import empty_table
 
-_MAX_BROADCAST_LEAVES = 1_000_000
+MAX_BROADCAST_LEAVES = 1_000_000
+
+_LEAF = ["tree_id", "leaf_no"]
 _LEAF_SCHEMA = "tree_id bigint, leaf_no bigint, base double, moves array<double>"
 _REASON_SCHEMA = """from_account string, risk_score double, risk_category string,
     base_score double, position int, feature string, feature_value double, points double"""
@@ -42,6 +44,13 @@ def _leaf_moves(tree: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(leaves)
 
 
+def _with_moves(visits: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add each visited leaf's moves. Risky accounts crowd into few leaves, so those are salted."""
+    if leaves.count() <= MAX_BROADCAST_LEAVES:
+        return visits.join(F.broadcast(leaves), _LEAF)
+    return join_lookup(materialize(visits), leaves, _LEAF, ["from_account"], "inner")
+
+
 def score_reasons(
     model: RiskModel, scored: DataFrame, min_score: float = RISK_TIERS["HIGH"]
 ) -> DataFrame:
@@ -65,9 +74,9 @@ def score_reasons(
         risky.select("from_account", feature_vector()), {model.forest.leafCol: "leaves"}
     )
     leaf_numbers = vector_to_array(F.col("leaves")).cast("array<bigint>")
+    visits = walked.select("from_account", F.posexplode(leaf_numbers).alias(*_LEAF))
     credited = (
-        walked.select("from_account", F.posexplode(leaf_numbers).alias("tree_id", "leaf_no"))
-        .join(broadcast_if_few(leaves, _MAX_BROADCAST_LEAVES), ["tree_id", "leaf_no"])
+        _with_moves(visits.withColumn("tree_id", F.col("tree_id").cast("bigint")), leaves)
         .groupBy("from_account")
         .agg(
             F.expr("100 * avg(base)").alias("base_score"),

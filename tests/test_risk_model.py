@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from fundsift.models import risk_findings, splits
+from fundsift.models import risk_findings, risk_reasons, splits
 from fundsift.models.profiles import ACCOUNT_FEATURES
 from fundsift.models.risk import RiskSettings, cross_validated_scores, fit_risk_model, risk_category
 from fundsift.models.risk_reasons import score_reasons
@@ -114,7 +114,10 @@ def test_tiers_and_queue_follow_from_the_scores(run, scores):
     assert_rows(queue, expected)
 
 
-def test_reasons_add_up_to_the_score(run, scores):
+@pytest.mark.usefixtures("small_shares")
+@pytest.mark.parametrize("max_broadcast", [risk_reasons.MAX_BROADCAST_LEAVES, 0])
+def test_reasons_add_up_to_the_score(run, scores, monkeypatch, max_broadcast):
+    monkeypatch.setattr(risk_reasons, "MAX_BROADCAST_LEAVES", max_broadcast)
     reasons = defaultdict(list)
     for row in score_reasons(run.model, run.scores).orderBy("position").collect():
         reasons[row.from_account].append(row)
