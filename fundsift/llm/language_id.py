@@ -1,8 +1,10 @@
 """Telling a text's language by which character model finds it least surprising.
 
 Spark counts character grams per language, and each language gets a Kneser-Ney model. A text goes
-to the model with the lowest cross-entropy per character. It is *rejected* if even that model finds
-it stranger than nearly all labelled documents that were kept out of the counts.
+to the model with the lowest cross-entropy per character. It is *rejected* if it is stranger than
+nearly all labelled documents that were kept out of the counts, and more like a text in an unknown
+language than like one of them. For that each passage is judged by its own best model, so a text
+that mixes known languages stays.
 """
 
 from collections.abc import Iterator
@@ -14,8 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundsift.llm.arrays import decoded, flat_code_points, row_slices, small_batches, window_hashes
-from fundsift.llm.corpus import text_bytes
+from fundsift.llm.arrays import (
+    decoded,
+    flat_code_points,
+    ranges,
+    row_slices,
+    small_batches,
+    window_hashes,
+)
+from fundsift.llm.corpus import text_bytes, whole_text
 from fundsift.llm.kneser_ney import Order, surprisal
 from fundsift.operators.skew import use_all_cores
 from fundsift.sources.scratch import materialize
@@ -28,9 +37,11 @@ REJECTION_RATE = 0.01
 
 _CALIBRATE_EVERY = 5
 _GRAMS_PER_STEP = 1 << 20
+_PASSAGE_CHARS = 64
 # The cross-entropy of a text of this length varies about twice as much as that of a long one.
 _NOISY_CHARS = 50
-_VERDICT_TYPE = "lang_pred string, score double, cross_entropy double, chars bigint"
+_VERDICT_TYPE = """lang_pred string, score double, cross_entropy double, runner_up_entropy double,
+    mixed_entropy double, chars bigint"""
 
 
 def _characters(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,9 +50,10 @@ def _characters(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     return flat_code_points([f"{lead}{' '.join(text.lower().split())} " for text in texts])
 
 
-def _distinct_grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Stretch by stretch: distinct grams as rows, and each position's gram and text, by number."""
-    points, offsets = _characters(texts, order)
+def _distinct_grams(
+    points: np.ndarray, offsets: np.ndarray, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Step by step: distinct grams as rows, and the number of the gram at each position."""
     for first in range(0, len(points) - order + 1, _GRAMS_PER_STEP):
         hashes = window_hashes(points[first : first + _GRAMS_PER_STEP + order - 1], order)
         places = np.arange(first, first + len(hashes))
@@ -51,8 +63,7 @@ def _distinct_grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray,
         gram_of = encoded.indices.to_numpy()
         starts = np.empty(len(encoded.dictionary), np.int64)
         starts[gram_of] = places[inside]
-        text_of = np.repeat(np.arange(len(texts)), lengths)[inside]
-        yield points[starts[:, None] + np.arange(order)], gram_of, text_of
+        yield points[starts[:, None] + np.arange(order)], gram_of
 
 
 def _oddness(excess_entropy: Column, chars: Column) -> Column:
@@ -68,24 +79,48 @@ class LanguageModels:
     usual_entropy: dict[str, float] = field(default_factory=dict)
     max_oddness: float = float("inf")
 
-    def _verdicts(self, texts: list[str]) -> pa.StructArray:
-        bits, chars = np.zeros((max(len(self.orders), 1), len(texts))), np.zeros(len(texts), int)
-        for grams, gram_of, text_of in _distinct_grams(texts, self.order):
-            chars += np.bincount(text_of, minlength=len(texts))
+    def _passage_bits(
+        self, points: np.ndarray, offsets: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """What each passage costs in each language. ``starts`` counts the grams before them."""
+        bits, seen = np.zeros((max(len(self.orders), 1), len(starts))), 0
+        for grams, gram_of in _distinct_grams(points, offsets, self.order):
+            first, end = np.searchsorted(starts, [seen + 1, seen + len(gram_of)]) - [1, 0]
+            cuts = np.maximum(starts[first:end] - seen, 0)
             for total, orders in zip(bits, self.orders.values()):
-                total += np.bincount(text_of, surprisal(orders, grams)[gram_of], len(texts))
+                total[first:end] += np.add.reduceat(surprisal(orders, grams)[gram_of], cuts)
+            seen += len(gram_of)
+        return bits
+
+    def _verdicts(self, texts: list[str]) -> pa.StructArray:
+        points, offsets = _characters(texts, self.order)
+        chars = np.diff(offsets) - (self.order - 1)
+        passages = np.maximum(chars // _PASSAGE_CHARS, 1)
+        within = ranges(np.zeros_like(passages), passages) * _PASSAGE_CHARS
+        starts = np.repeat(np.cumsum(chars) - chars, passages) + within
+        by_passage = self._passage_bits(points, offsets, starts)
+        firsts = np.flatnonzero(within == 0)
+        bits = np.add.reduceat(by_passage, firsts, axis=1)
+        mixed = np.add.reduceat(by_passage.min(axis=0), firsts)
         unknown = np.array([not (self.orders and any(map(str.isalpha, text))) for text in texts])
         best = np.where(unknown, len(self.orders), bits.argmin(axis=0))
+        runner_up = np.sort(bits, axis=0)[1:].min(axis=0, initial=np.inf)
         columns = {
             "lang_pred": pa.array([*self.orders, UNDETERMINED]).take(best),
             "score": np.where(unknown, 0, 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)),
             "cross_entropy": pa.array(bits.min(axis=0) / chars, mask=unknown),
+            "runner_up_entropy": pa.array(runner_up / chars, mask=unknown),
+            "mixed_entropy": pa.array(mixed / chars, mask=unknown),
             "chars": chars,
         }
         return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
-    def verdict(self, spark: SparkSession) -> Column:
-        """The ``text``'s ``lang_pred``, ``score``, ``cross_entropy`` and number of ``chars``."""
+    def verdict(self, spark: SparkSession, text: Column) -> Column:
+        """A text's ``lang_pred``, ``score``, ``cross_entropy`` and number of ``chars``.
+
+        ``runner_up_entropy`` is by the second best model, and ``mixed_entropy`` by the best model
+        of each passage.
+        """
         # The models hold no more grams of each length than the training sample has bytes.
         shared = spark.sparkContext.broadcast(self)
 
@@ -95,7 +130,7 @@ class LanguageModels:
             return pa.concat_arrays(parts)
 
         # Marked so that a later filter does not score each text a second time.
-        return verdicts.asNondeterministic()(text_bytes())
+        return verdicts.asNondeterministic()(text.cast("binary"))
 
     def oddness(self, verdict: Column) -> Column:
         """How far a verdict's cross-entropy is above its language's, discounted if it is short."""
@@ -104,7 +139,7 @@ class LanguageModels:
         usual = F.create_map(*(F.lit(each) for pair in self.usual_entropy.items() for each in pair))
         fallback = F.lit(max(self.usual_entropy.values()))
         expected = F.coalesce(usual[verdict["lang_pred"]], fallback)
-        return _oddness(verdict["cross_entropy"] - expected, verdict["chars"])
+        return _oddness(verdict["mixed_entropy"] - expected, verdict["chars"])
 
 
 def _training_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
@@ -137,7 +172,7 @@ def _gram_counts(training: DataFrame, order: int) -> DataFrame:
         for batch in small_batches(batches):
             for lang in batch["lang"].unique():
                 texts = decoded(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                for grams, gram_of, _ in _distinct_grams(texts, order):
+                for grams, gram_of in _distinct_grams(*_characters(texts, order), order):
                     cuts = np.arange(len(grams) + 1, dtype=np.int32) * order
                     listed = pa.ListArray.from_arrays(cuts, grams.astype(np.int32).ravel())
                     columns = [pa.repeat(lang, len(grams)), listed, np.bincount(gram_of)]
@@ -162,18 +197,29 @@ def _orders(counts: pa.Table, lang: str, order: int) -> Iterator[Order]:
 
 
 def _calibrated(models: LanguageModels, held_back: DataFrame, rate: float) -> LanguageModels:
-    """Set the conformal threshold: a document like the held-back ones exceeds it at ``rate``."""
-    verdict = F.col("verdict")
-    judged = materialize(held_back.select(models.verdict(held_back.sparkSession).alias("verdict")))
-    judged = judged.where(verdict["cross_entropy"].isNotNull())
-    usual = judged.groupBy("verdict.lang_pred").agg(F.median("verdict.cross_entropy"), F.count("*"))
+    """Set the threshold halfway from known languages to unknown ones, or else at ``rate``.
+
+    The conformal threshold alone would cost a spotless corpus that share of its documents. So the
+    held-back texts also play foreigners, by whichever is the less surprising: the text without its
+    own model, or read backwards. The higher of the two thresholds applies.
+    """
+    spark, verdict = held_back.sparkSession, F.col("verdict")
+    both_ways = held_back.select(
+        models.verdict(spark, whole_text()).alias("verdict"),
+        models.verdict(spark, F.reverse(whole_text())).alias("backwards"),
+    )
+    judged = materialize(both_ways).where(verdict["cross_entropy"].isNotNull())
+    usual = judged.groupBy("verdict.lang_pred").agg(F.median("verdict.mixed_entropy"), F.count("*"))
     medians = usual.collect()
     models = replace(models, usual_entropy={lang: entropy for lang, entropy, _ in medians})
     if not (strangest := int(rate * (sum(count for *_, count in medians) + 1))):
         return models
     oddness = judged.select(models.oddness(verdict).alias("oddness"))
-    (threshold,) = oddness.orderBy(F.desc("oddness")).limit(strangest).agg(F.min("oddness")).first()
-    return replace(models, max_oddness=threshold)
+    (conformal,) = oddness.orderBy(F.desc("oddness")).limit(strangest).agg(F.min("oddness")).first()
+    as_foreign = F.least("verdict.runner_up_entropy", "backwards.cross_entropy")
+    distance = _oddness(as_foreign - verdict["cross_entropy"], verdict["chars"])
+    (foreign,) = judged.agg(F.median(distance)).first()
+    return replace(models, max_oddness=max(conformal, foreign / 2))
 
 
 def fit_language_models(
@@ -186,9 +232,10 @@ def fit_language_models(
 
     Languages share ``max_training_bytes`` equally, and each takes whole, distinct texts until its
     share is full. Every fifth is held back to set the rejection, so that at most the share
-    ``rejection_rate`` of documents like the labelled ones is rejected. With fewer held-back texts
-    than it takes to promise that, no text is rejected for being odd. Labels are trusted: junk that
-    is labelled and drawn into the sample becomes familiar to its language's model.
+    ``rejection_rate`` of documents like the labelled ones is rejected, and far fewer where the
+    languages are well apart. With fewer held-back texts than it takes to promise that, no text is
+    rejected for being odd. Labels are trusted: junk that is labelled and drawn into the sample
+    becomes familiar to its language's model.
     """
     sample = materialize(_training_sample(labelled, max_training_bytes))
     counts = _gram_counts(sample.where("NOT calibrates"), order).toArrow()
@@ -200,7 +247,7 @@ def fit_language_models(
 def _judged(docs: DataFrame, models: LanguageModels) -> DataFrame:
     verdict = F.col("verdict")
     judged = use_all_cores(docs).select(
-        F.struct("*").alias("row"), models.verdict(docs.sparkSession).alias("verdict")
+        F.struct("*").alias("row"), models.verdict(docs.sparkSession, whole_text()).alias("verdict")
     )
     has_letter = F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
     is_odd = F.coalesce(models.oddness(verdict) > models.max_oddness, F.lit(False))

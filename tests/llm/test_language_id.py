@@ -1,10 +1,12 @@
 import math
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fundsift.llm import language_id
 from fundsift.llm.kneser_ney import ALPHABET_SIZE, discount, surprisal
 from fundsift.llm.language_id import drop_rejected, fit_language_models, identify_languages
 from tests.llm.support import CLASHING, documents, odd_documents, prose
@@ -70,6 +72,29 @@ def test_held_out_accuracy_and_rejection_rate(spark, models):
     assert 0.01 < sum(row.rejected for row in found) / len(found) < 0.1
 
 
+def spoken(lang: str, seed: object, words: int = 80) -> str:
+    """A text in a made-up language of 200 words. All such languages have the same letters."""
+    return " ".join(Random(f"{lang} {seed}").choices(prose(lang, 200).split(), k=words))
+
+
+@pytest.mark.parametrize("known", [["one"], ["one", "two", "three"]])
+def test_clean_and_mixed_texts_stay_and_unknown_languages_go(spark, known):
+    training = [(lang, spoken(lang, n)) for lang in known for n in range(600)]
+    fitted = fit_language_models(frame(spark, training, SCHEMA))
+    rows = [("clean", spoken(lang, -n, 10 + n)) for lang in known for n in range(1, 500)]
+    rows += [("mixed", "\n".join(spoken(lang, -n) for lang in known)) for n in range(1, 100)]
+    rows += [("foreign", spoken("four", n)) for n in range(100)]
+    found = identify_languages(frame(spark, rows, SCHEMA), fitted).where("rejected")
+    assert Counter(row.lang for row in found.collect()) == {"foreign": 100}
+
+
+def test_a_verdict_depends_neither_on_other_rows_nor_on_the_size_of_a_step(models, monkeypatch):
+    texts = ["", "a", *(f"{prose(n, n)} {prose(n, n, LETTERS['zz'])}" for n in range(40))]
+    alone = [models._verdicts([text])[0].as_py() for text in texts]
+    monkeypatch.setattr(language_id, "_GRAMS_PER_STEP", 50)
+    assert models._verdicts(texts).to_pylist() == [pytest.approx(verdict) for verdict in alone]
+
+
 def test_odd_rows_have_defined_verdicts(spark, models):
     long = prose("long", 250_000, LETTERS["zz"])
     rows = [*odd_documents(), (1, "12 + 34 !"), (2, prose("foreign", 60, "xyzwq")), (3, long)]
