@@ -9,6 +9,7 @@ that mixes known languages stays.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -196,10 +197,27 @@ def _orders(counts: pa.Table, lang: str, order: int) -> Iterator[Order]:
         yield Order.from_counts(grams, level["count"].to_numpy())
 
 
+def _fitted(training: DataFrame, order: int) -> LanguageModels:
+    counts = _gram_counts(training, order).toArrow()
+    languages = sorted(counts["lang"].unique().to_pylist())
+    return LanguageModels({lang: list(_orders(counts, lang, order)) for lang in languages}, order)
+
+
+def _rare_oddness(oddness: DataFrame, count: int, rate: float) -> float:
+    """The oddness that only the share ``rate`` of texts like these ``count`` ones exceeds.
+
+    It is the conformal threshold, or with too few texts for that, an estimate from their spread.
+    """
+    if strangest := int(rate * (count + 1)):
+        return oddness.orderBy(F.desc("oddness")).limit(strangest).agg(F.min("oddness")).first()[0]
+    (deviation,) = oddness.agg(F.median(F.abs("oddness"))).first()
+    return deviation * NormalDist().inv_cdf(rate) / NormalDist().inv_cdf(0.25)
+
+
 def _calibrated(models: LanguageModels, held_back: DataFrame, rate: float) -> LanguageModels:
     """Set the threshold halfway from known languages to unknown ones, or else at ``rate``.
 
-    The conformal threshold alone would cost a spotless corpus that share of its documents. So the
+    The latter alone would cost a spotless corpus that share of its documents. So the
     held-back texts also play foreigners, by whichever is the less surprising: the text without its
     own model, or read backwards. The higher of the two thresholds applies.
     """
@@ -212,14 +230,14 @@ def _calibrated(models: LanguageModels, held_back: DataFrame, rate: float) -> La
     usual = judged.groupBy("verdict.lang_pred").agg(F.median("verdict.mixed_entropy"), F.count("*"))
     medians = usual.collect()
     models = replace(models, usual_entropy={lang: entropy for lang, entropy, _ in medians})
-    if not (strangest := int(rate * (sum(count for *_, count in medians) + 1))):
+    if not (medians and rate):
         return models
     oddness = judged.select(models.oddness(verdict).alias("oddness"))
-    (conformal,) = oddness.orderBy(F.desc("oddness")).limit(strangest).agg(F.min("oddness")).first()
+    rare = _rare_oddness(oddness, sum(count for *_, count in medians), rate)
     as_foreign = F.least("verdict.runner_up_entropy", "backwards.cross_entropy")
     distance = _oddness(as_foreign - verdict["cross_entropy"], verdict["chars"])
     (foreign,) = judged.agg(F.median(distance)).first()
-    return replace(models, max_oddness=max(conformal, foreign / 2))
+    return replace(models, max_oddness=max(rare, foreign / 2))
 
 
 def fit_language_models(
@@ -233,15 +251,19 @@ def fit_language_models(
     Languages share ``max_training_bytes`` equally, and each takes whole, distinct texts until its
     share is full. Every fifth is held back to set the rejection, so that at most the share
     ``rejection_rate`` of documents like the labelled ones is rejected, and far fewer where the
-    languages are well apart. With fewer held-back texts than it takes to promise that, no text is
-    rejected for being odd. Labels are trusted: junk that is labelled and drawn into the sample
-    becomes familiar to its language's model.
+    languages are well apart. With few held-back texts that share is an estimate, not a promise.
+    If no language has a fifth text, the last fifth of each text is held back from a trial fit
+    instead. Only a rate of 0 turns rejection off. Labels are trusted: junk that is labelled and
+    drawn into the sample becomes familiar to its language's model.
     """
     sample = materialize(_training_sample(labelled, max_training_bytes))
-    counts = _gram_counts(sample.where("NOT calibrates"), order).toArrow()
-    languages = sorted(counts["lang"].unique().to_pylist())
-    models = LanguageModels({lang: list(_orders(counts, lang, order)) for lang in languages}, order)
-    return _calibrated(models, sample.where("calibrates"), rejection_rate)
+    models, held_back = _fitted(sample.where("NOT calibrates"), order), sample.where("calibrates")
+    if not (models.orders and held_back.isEmpty()):
+        return _calibrated(models, held_back, rejection_rate)
+    tail = F.expr(f"int(length(text) DIV {_CALIBRATE_EVERY})")
+    trial = _fitted(sample.withColumn("text", F.left("text", F.length("text") - tail)), order)
+    tails = sample.withColumn("text", F.right("text", tail))
+    return replace(_calibrated(trial, tails, rejection_rate), orders=models.orders)
 
 
 def _judged(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -88,6 +88,30 @@ def test_clean_and_mixed_texts_stay_and_unknown_languages_go(spark, known):
     assert Counter(row.lang for row in found.collect()) == {"foreign": 100}
 
 
+@pytest.mark.parametrize(
+    ("texts", "words", "options"),
+    [
+        pytest.param(100, 80, {}, id="200 documents"),
+        pytest.param(20, 10_000, {"max_training_bytes": 1_500_000}, id="long documents"),
+        pytest.param(6, 10_000, {"max_training_bytes": 200_000}, id="too long to hold one back"),
+    ],
+)
+def test_unknown_languages_go_however_few_texts_the_sample_holds(spark, texts, words, options):
+    known = ["one", "two"]
+    training = [(lang, spoken(lang, n, words)) for lang in known for n in range(texts)]
+    fitted = fit_language_models(frame(spark, training, SCHEMA), **options)
+    rows = [(lang, spoken(lang, -n)) for lang in [*known, "four"] for n in range(1, 101)]
+    found = identify_languages(frame(spark, rows, SCHEMA), fitted).where("rejected")
+    assert Counter(row.lang for row in found.collect()) == {"four": 100}
+
+
+def test_a_small_corpus_of_close_languages_keeps_its_clean_texts(spark):
+    fitted = fit_language_models(frame(spark, labelled(66), SCHEMA))
+    found = identify_languages(frame(spark, labelled(300, "test"), SCHEMA), fitted).collect()
+    assert math.isfinite(fitted.max_oddness)
+    assert sum(row.rejected for row in found) / len(found) < 0.1
+
+
 def test_a_verdict_depends_neither_on_other_rows_nor_on_the_size_of_a_step(models, monkeypatch):
     texts = ["", "a", *(f"{prose(n, n)} {prose(n, n, LETTERS['zz'])}" for n in range(40))]
     alone = [models._verdicts([text])[0].as_py() for text in texts]
