@@ -146,6 +146,20 @@ def test_schemes_are_found_at_any_depth_and_despite_decoys(spark):
     assert_rows(found.select("origin", "destination", "layers"), 3 * expected)
 
 
+@pytest.mark.usefixtures("small_shares")
+def test_a_scheme_is_followed_through_a_crowded_middleman(spark):
+    book = []
+    for n in range(3):
+        book += _route(["CROWDED", f"c{n}", "CROWDED END"], n, hold=72)
+        book += _route(["LATE", f"l{n}", "LATE END"], n, hold=72.1)
+    for n in range(60):
+        book.append(payment(f"IN{n}", "c0", 9_000, txn_time=at(hours=1, minutes=n)))
+        book.append(payment("c0", f"OUT{n}", 8_730, txn_time=at(hours=3, minutes=n)))
+    found = schemes.scatter_gather_schemes(payments_frame(spark, book))
+    expected = [("CROWDED", "CROWDED END", 3, [f"c{n}"]) for n in range(3)]
+    assert_rows(found.select("origin", "destination", "branches", "middlemen"), expected)
+
+
 @pytest.mark.usefixtures("small_shares")
 def test_a_chain_on_a_large_star_writes_only_the_new_account_per_hop(spark, monkeypatch):
     written, append = [], traversal.Ledger.append
