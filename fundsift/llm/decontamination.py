@@ -1,8 +1,8 @@
 """Finding the documents that quote an evaluation benchmark, even with small changes.
 
 Texts are compared in lower case, with each run of anything but letters and digits as one space.
-Benchmark items are cut into overlapping probes, and blocks of probes are indexed and sent to the
-tasks that read the corpus. The corpus is read once per block and is not shuffled by the search.
+Benchmark items, long ones in overlapping pieces, are indexed in blocks and sent to the tasks that
+read the corpus. The corpus is read once per block and is not shuffled by the search.
 """
 
 from collections.abc import Iterator
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from fundsift.llm.arrays import decoded, flat_code_points, small_batches
 from fundsift.llm.corpus import ROW_KEY_TYPE, row_key, text_bytes, wrapped
 from fundsift.llm.qgram_filter import QGramIndex
-from fundsift.operators.folds import row_count
+from fundsift.operators.folds import sum_of
 from fundsift.operators.ordered import scan
 from fundsift.operators.skew import use_all_cores
 from fundsift.operators.stacking import stack
 from fundsift.sources.scratch import materialize
 from fundsift.sources.tables import empty_table
 
-_HIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, probe_no bigint, edits bigint"
+_HIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, piece_no bigint, edits bigint"
+_PROBES_PER_PIECE = 16
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,10 @@ class Overlap:
     """What counts as quoting an item.
 
     A document quotes it if one of its probes occurs there with at most ``error_rate`` edits per
-    character. Probes have ``probe_chars`` characters and start every half of that, so any excerpt
-    of one and a half times that length holds one. A shorter item is one probe. Items under
-    ``min_chars`` would match by chance and are not searched. ``gram_chars`` and
-    ``probes_per_block`` change only the speed; the default block has an index of about 90 MB.
+    character. Any ``probe_chars`` consecutive characters of the item are a probe, wherever they
+    start. A shorter item is one probe. Items under ``min_chars`` would match by chance and are not
+    searched. ``gram_chars`` and ``probes_per_block`` change only the speed: a block holds about as
+    much text as that many probes laid end to end.
     """
 
     probe_chars: int = 60
@@ -58,33 +59,34 @@ def normalized(texts: list[str]) -> list[str]:
     return [line.rstrip(" ") for line in lines[:-1]]
 
 
-def _probes(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``item_id`` with each of its different ``probe`` texts."""
-    size = overlap.probe_chars
+def _pieces(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``item_id`` with each of its different ``piece`` texts. Every probe lies within one."""
+    size, step = overlap.probe_chars, overlap.probe_chars * _PROBES_PER_PIECE
 
-    def probes_of(item: str) -> list[str]:
+    def pieces_of(item: str) -> list[str]:
         last = max(len(item) - size, 0)
-        starts = [*range(0, last, size // 2), last] if len(item) >= overlap.min_chars else []
-        return [item[start : start + size] for start in starts]
+        starts = range(0, last + 1, step) if len(item) >= overlap.min_chars else []
+        return [item[start : start + step + size - 1] for start in starts]
 
     @F.arrow_udf("array<string>")
     def cut(items: pa.Array) -> pa.Array:
-        return pa.array(map(probes_of, normalized(decoded(items))), pa.list_(pa.string()))
+        return pa.array(map(pieces_of, normalized(decoded(items))), pa.list_(pa.string()))
 
-    return benchmark.select("item_id", F.explode(cut(text_bytes())).alias("probe")).distinct()
+    return benchmark.select("item_id", F.explode(cut(text_bytes())).alias("piece")).distinct()
 
 
 def _block_hits(texts: DataFrame, block: pa.Table, overlap: Overlap) -> DataFrame:
-    """Search all texts for one block of numbered probes, and store the hits."""
-    index = QGramIndex(block["probe"].to_pylist(), overlap.gram_chars, overlap.error_rate)
-    shared = texts.sparkSession.sparkContext.broadcast((index, block["probe_no"].to_numpy()))
+    """Search all texts for one block of numbered pieces, and store the hits."""
+    pieces = block["piece"].to_pylist()
+    index = QGramIndex(pieces, overlap.gram_chars, overlap.error_rate, overlap.probe_chars)
+    shared = texts.sparkSession.sparkContext.broadcast((index, block["piece_no"].to_numpy()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, numbers = shared.value
         for batch in small_batches(batches):
-            for rows, probes, edits in index.search(normalized(decoded(batch["text"]))):
-                columns = [batch["row_key"].take(rows), numbers[probes], edits]
-                yield pa.record_batch(columns, names=["row_key", "probe_no", "edits"])
+            for rows, found, edits in index.search(normalized(decoded(batch["text"]))):
+                columns = [batch["row_key"].take(rows), numbers[found], edits]
+                yield pa.record_batch(columns, names=["row_key", "piece_no", "edits"])
 
     hits = materialize(texts.mapInArrow(search, _HIT_SCHEMA))
     shared.destroy()
@@ -93,16 +95,18 @@ def _block_hits(texts: DataFrame, block: pa.Table, overlap: Overlap) -> DataFram
 
 def quoted_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Each ``row_key`` and ``item_id`` that it quotes, with the ``edits`` of the best probe."""
-    probes = materialize(_probes(benchmark, overlap))
-    distinct = probes.select("probe").distinct()
-    numbered = materialize(scan(distinct, [], ["probe"], probe_no=row_count()))
+    pieces = materialize(_pieces(benchmark, overlap))
+    distinct = pieces.select("piece").distinct()
+    # Numbers rise by each piece's length in probes, so a range of them bounds a block's size.
+    filled = sum_of(F.ceil(F.length("piece") / overlap.probe_chars))
+    numbered = materialize(scan(distinct, [], ["piece"], piece_no=filled))
     texts = use_all_cores(docs.select(row_key(), text_bytes()))
     hits = [empty_table(docs.sparkSession, _HIT_SCHEMA)]
-    for first in range(1, numbered.count() + 1, overlap.probes_per_block):
-        in_block = F.col("probe_no").between(first, first + overlap.probes_per_block - 1)
-        hits.append(_block_hits(texts, numbered.where(in_block).toArrow(), overlap))
-    items = materialize(numbered.join(probes, "probe").select("probe_no", "item_id"))
-    quoted = stack(hits).join(items, "probe_no").groupBy("row_key", "item_id")
+    block = F.expr(f"(piece_no - 1) DIV {overlap.probes_per_block}")
+    for (number,) in numbered.select(block).distinct().collect():
+        hits.append(_block_hits(texts, numbered.where(block == number).toArrow(), overlap))
+    items = materialize(numbered.join(pieces, "piece").select("piece_no", "item_id"))
+    quoted = stack(hits).join(items, "piece_no").groupBy("row_key", "item_id")
     return quoted.agg(F.min("edits").alias("edits"))
 
 

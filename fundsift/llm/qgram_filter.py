@@ -1,8 +1,9 @@
 """Finding short probes in a long text despite edits (after Rasmussen, Stoye and Myers, 2006).
 
-A probe of ``m`` characters that occurs with ``k`` edits keeps ``m + 1 - q * (k + 1)`` of its
-q-grams, all within ``k + 1`` neighbouring diagonals. Hits are counted in bands of diagonals that
-overlap by ``k``, and only bands that reach that number are aligned. No occurrence is missed.
+A window of ``m`` characters that occurs with ``k`` edits keeps ``m + 1 - q * (k + 1)`` of its
+q-grams, all within ``k + 1`` neighbouring diagonals. Hits are sorted into bands of diagonals that
+overlap by ``k``. In each band a window slides along the probe, and is aligned only where it holds
+that number of hits. No occurrence of any window is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,25 +19,35 @@ _PADDING = "\0"
 
 
 class QGramIndex:
-    """Probes, the edits allowed to each, and where each hashed q-gram occurs in them."""
+    """Probes, the edits allowed to their windows, and where each hashed q-gram occurs in them.
 
-    def __init__(self, probes: Sequence[str], q: int, error_rate: float) -> None:
-        points, offsets = flat_code_points(probes)
-        self.q, self.points, self.origins, self.lengths = q, points, offsets[:-1], np.diff(offsets)
-        self.budgets = np.floor(self.lengths * error_rate + 1e-9).astype(int)
-        self.needed = self.lengths + 1 - q * (self.budgets + 1)
+    Any ``window`` consecutive characters of a probe are a window. A shorter probe is one window,
+    and by default every probe is.
+    """
+
+    def __init__(
+        self, probes: Sequence[str], q: int, error_rate: float, window: int | None = None
+    ) -> None:
+        self.q, self.lengths = q, np.array([len(probe) for probe in probes])
+        self.windows = np.minimum(self.lengths, window or self.lengths.max())
+        self.widest = int(self.windows.max())
+        # Probes lie so far apart that no window holds hits of two of them.
+        points, offsets = flat_code_points([probe + _PADDING * self.widest for probe in probes])
+        self.points, self.origins = points, offsets[:-1]
+        self.last_starts = self.origins + self.lengths - self.windows
+        self.group_size = self.widest // 4 + 1
+        self.budgets = np.floor(self.windows * error_rate + 1e-9).astype(int)
+        self.needed = self.windows + 1 - q * (self.budgets + 1)
         if self.needed.min() < 1:
             raise ValueError(f"grams of {q} characters are too long for this error rate")
         self.overlap = int(self.budgets.max())
         self.stride_bits = self.overlap.bit_length()
-        self.reach = int(self.lengths.max()) + (1 << self.stride_bits) + self.overlap
+        self.reach = self.widest + (1 << self.stride_bits) + self.overlap
 
         places = ranges(self.origins, self.lengths - q + 1)
         self.table_bits = min(len(places).bit_length() + 3, _MAX_TABLE_BITS)
         cells = self._cells(points)[places]
-        order = np.argsort(cells)
-        self.probe_of = np.repeat(np.arange(len(probes)), self.lengths - q + 1)[order]
-        self.offset_of = (places[order] - self.origins[self.probe_of]).astype(np.int32)
+        self.place_of = places[np.argsort(cells)]
         sizes = np.bincount(cells, minlength=1 << self.table_bits)
         self.is_used = sizes > 0
         self.cell_starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
@@ -44,8 +55,30 @@ class QGramIndex:
     def _cells(self, points: np.ndarray) -> np.ndarray:
         return (window_hashes(points, self.q) >> np.uint64(64 - self.table_bits)).view(np.int64)
 
+    def _probe_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.origins, places, side="right") - 1
+
+    def _full_groups(self, hits: np.ndarray) -> np.ndarray:
+        """The first window of each group of neighbouring ones of which any holds enough ``hits``.
+
+        The sorted hits and the windows are each one number, made of the band and the place.
+        """
+        least = self.needed.min()
+        ends = hits[least - 1 :]
+        firsts = np.flatnonzero(ends - hits[: len(ends)] <= self.widest - self.q)
+        places = hits[firsts] % len(self.points)
+        probes = self._probe_at(places)
+        lasts = firsts + self.needed[probes] - 1
+        slack = self.windows[probes] - self.q - (hits.take(lasts, mode="clip") - hits[firsts])
+        offsets = places - self.origins[probes]
+        lowest = np.maximum(offsets - slack, 0) // self.group_size
+        highest = np.minimum(offsets, self.lengths[probes] - self.windows[probes])
+        counts = (highest // self.group_size - lowest + 1) * ((slack >= 0) & (lasts < len(hits)))
+        origins = np.repeat(hits[firsts] - offsets, counts)
+        return np.unique(origins + ranges(lowest, counts) * self.group_size)
+
     def _full_bands(self, text: np.ndarray, first: int, size: int) -> Iterator[np.ndarray]:
-        """Band and probe, as one number, for occurrences that may start in ``size`` characters."""
+        """Band and group, as one number, for occurrences that may start in ``size`` characters."""
         cells = self._cells(text[first : first + size + self.reach])
         places = np.flatnonzero(self.is_used[cells])
         starts = self.cell_starts[cells[places]]
@@ -54,25 +87,22 @@ class QGramIndex:
             yield from self._full_bands(text, first, size // 2)
             yield from self._full_bands(text, first + size // 2, size - size // 2)
             return
-        entries = ranges(starts, counts)
-        diagonals = np.repeat(places + first, counts) - self.offset_of[entries]
-        keys = (diagonals >> self.stride_bits) * len(self.lengths) + self.probe_of[entries]
+        entries = self.place_of[ranges(starts, counts)]
+        diagonals = np.repeat(places + first, counts) - entries
+        hits = (diagonals >> self.stride_bits) * len(self.points) + entries
         in_overlap = (diagonals & ((1 << self.stride_bits) - 1)) < self.overlap
-        keys = np.sort(np.append(keys, keys[in_overlap] - len(self.lengths)))
-        firsts = np.flatnonzero(run_starts(keys))
-        hits = np.diff(firsts, append=len(keys))
-        promising = hits >= self.needed.min()
-        keys, hits = keys[firsts[promising]], hits[promising]
-        yield keys[hits >= self.needed[keys % len(self.lengths)]]
-
-    def _edits(self, text: np.ndarray, diagonals: np.ndarray, probes: np.ndarray) -> np.ndarray:
-        """The fewest edits that put each probe into its band, for all bands side by side."""
-        width, lengths = (1 << self.stride_bits) + self.overlap, self.lengths[probes]
-        region = text.take(diagonals + np.arange(self.reach)[:, None], mode="clip")
+        yield self._full_groups(np.sort(np.append(hits, hits[in_overlap] - len(self.points))))
+
+    def _edits(
+        self, text: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits that put each stretch of a probe into its band, all side by side."""
+        width = (1 << self.stride_bits) + self.overlap
+        region = text.take(diagonals + starts + np.arange(self.reach)[:, None], mode="clip")
         across = np.arange(width, dtype=np.int16)[:, None]
-        costs, edits = np.zeros((width, len(probes)), np.int16), np.zeros(len(probes), int)
-        for row in range(lengths.max()):
-            wanted = self.points.take(self.origins[probes] + row, mode="clip")
+        costs, edits = np.zeros((width, len(starts)), np.int16), np.zeros(len(starts), int)
+        for row in range(lengths.max(initial=0)):
+            wanted = self.points.take(starts + row, mode="clip")
             skipped = costs[1:] + 1
             costs = costs + (region[row : row + width] != wanted)
             np.minimum(costs[:-1], skipped, out=costs[:-1])
@@ -81,8 +111,27 @@ class QGramIndex:
             edits[done] = costs[:, done].min(axis=0)
         return edits
 
+    def _best_windows(
+        self, text: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, probes: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits of any window of each group, or else some number beyond its budget.
+
+        No window needs fewer edits than the stretch that its whole group shares. So a group is
+        done once that stretch is over budget, or a window needs no more edits than it.
+        """
+        windows, budgets = self.windows[probes], self.budgets[probes]
+        others = np.minimum(self.group_size - 1, self.last_starts[probes] - starts)
+        shared = self._edits(text, diagonals, starts + others, windows - others)
+        edits, at = shared.copy(), np.flatnonzero((shared <= budgets) & (others > 0))
+        edits[at] = self._edits(text, diagonals[at], starts[at], windows[at])
+        unsettled = np.flatnonzero(edits > shared)
+        at = np.repeat(unsettled, others[unsettled])
+        later = ranges(starts[unsettled] + 1, others[unsettled])
+        np.minimum.at(edits, at, self._edits(text, diagonals[at], later, windows[at]))
+        return edits
+
     def search(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Text numbers, probe numbers and edits of all occurrences within budget, some repeatedly.
+        """Text numbers, probe numbers and edits of windows within budget, the best among them.
 
         Texts are laid end to end, so far apart that no band touches two of them.
         """
@@ -90,9 +139,9 @@ class QGramIndex:
         steps = (self._full_bands(text, first, STEP) for first in range(0, len(text), STEP))
         keys = np.concatenate([found for step in steps for found in step])
         for first in range(0, len(keys), _ALIGNMENTS_PER_STEP):
-            bands, probes = np.divmod(keys[first : first + _ALIGNMENTS_PER_STEP], len(self.lengths))
-            diagonals = bands << self.stride_bits
-            edits = self._edits(text, diagonals, probes)
+            bands, starts = np.divmod(keys[first : first + _ALIGNMENTS_PER_STEP], len(self.points))
+            diagonals, probes = bands << self.stride_bits, self._probe_at(starts)
+            edits = self._best_windows(text, diagonals, starts, probes)
             within = edits <= self.budgets[probes]
-            numbers = np.searchsorted(offsets, diagonals[within], side="right") - 1
+            numbers = np.searchsorted(offsets, (diagonals + starts)[within], side="right") - 1
             yield numbers, probes[within], edits[within]

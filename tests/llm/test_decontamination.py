@@ -84,6 +84,33 @@ def test_quotes_are_flagged_and_clean_documents_stay(spark, overlap):
     assert_rows(drop_contaminated(docs, benchmark, overlap), [(*row, *CLASHING) for row in clean])
 
 
+def test_a_quote_of_one_probe_is_found_at_every_offset(spark):
+    item = prose("item", 250).replace(" ", "")
+    quotes = [(start, item[start : start + 60]) for start in range(len(item) - 59)]
+    found = flag_contamination(documents(spark, quotes), frame(spark, [(1, item)], ITEMS))
+    assert_rows(found, [(start, True, 1, [1], 0) for start, _ in quotes])
+
+
+@pytest.mark.parametrize(("q", "error_rate", "window"), [(7, 0.1, 60), (3, 0.2, 25), (5, 0.0, 20)])
+def test_sliding_windows_miss_nothing_that_full_alignment_finds(q, error_rate, window):
+    chance = random.Random(q)
+    probes = [prose(n, 40, "abc")[: window + extra] for n, extra in enumerate((-5, 3, 21))]
+    excerpts = [probes[n % 3][chance.randrange(1 + n % 3 * 9) :][: window + 4] for n in range(48)]
+    texts = [prose(n, n % 2, "abc") + damaged(e, n % 8, chance) for n, e in enumerate(excerpts)]
+    found, expected = {}, {}
+    for hits in QGramIndex(probes, q, error_rate, window).search(texts):
+        for text, probe, edits in zip(*hits):
+            found[text, probe] = min(edits, found.get((text, probe), edits))
+    for probe_no, probe in enumerate(probes):
+        size = min(len(probe), window)
+        windows = [probe[start : start + size] for start in range(len(probe) - size + 1)]
+        for text_no, text in enumerate(texts):
+            edits = min(fewest_edits(each, text) for each in windows)
+            if edits <= error_rate * size + 1e-9:
+                expected[text_no, probe_no] = edits
+    assert found == expected and expected
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 40))]
     docs, benchmark = documents(spark, rows), frame(spark, rows, ITEMS)
