@@ -67,7 +67,7 @@ class _Layout:
 
 
 def _subtree_pairs(crowded: DataFrame, subtree_rows: int) -> DataFrame:
-    """Cut crowded branches into subtrees, and make a task of each two that may hold a link."""
+    """Cut crowded branches into subtrees, and make a task of each one and of each two."""
     ranked = scan(crowded, _BRANCH, ["path"], rank=row_count())
     leaves = materialize(ranked.withColumn("subtree", F.expr(f"(rank - 1) DIV {subtree_rows}")))
     open_bits = reduce(
@@ -83,7 +83,7 @@ def _subtree_pairs(crowded: DataFrame, subtree_rows: int) -> DataFrame:
     pairs = (
         subtrees.withColumnRenamed("node", "a")
         .join(subtrees.withColumnRenamed("node", "b"), _BRANCH)
-        .where("a.subtree < b.subtree OR a.subtree = 0")
+        .where("a.subtree <= b.subtree")
         .selectExpr(
             *_BRANCH,
             "bit_count((a.prefix ^ b.prefix) & ~(a.open_bits | b.open_bits)) AS sure_errors",

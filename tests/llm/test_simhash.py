@@ -8,6 +8,7 @@ from fundsift.llm.components import connected_components
 from fundsift.llm.hamming_join import hamming_classes
 from fundsift.llm.hamming_trie import Trie, class_labels
 from fundsift.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from fundsift.operators.skew import HotKeys, key_hash
 from tests.llm.support import CLASHING, documents, odd_documents, prose
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
@@ -79,6 +80,23 @@ def test_crowded_branches_are_split_without_losing_a_link(spark, small_shares):
     assert_rows(hamming_classes(table, 4), expected)
 
 
+def test_a_subtree_far_from_the_rest_of_its_branch_keeps_its_links(
+    spark, small_shares, monkeypatch
+):
+    def all_hot(rows, keys, _):
+        hashes = rows.select(key_hash(keys)).distinct().collect()
+        return HotKeys(tuple(keys), tuple(value for (value,) in hashes))
+
+    monkeypatch.setattr(HotKeys, "find", all_hot)
+    # Each cluster fills one subtree. The stray differs from its only neighbour in four of the six
+    # blocks, so the two meet in just one branch, which also holds the other cluster.
+    far, stray = 0xFF << 24, 1 << 23 | 1 << 41 | 1 << 52 | 1 << 62
+    values = [*(n << 54 for n in range(20)), *(far | n << 54 for n in range(19)), far | stray]
+    table = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    expected = [(value, value & far) for value in values if value not in (0, far)]
+    assert_rows(hamming_classes(table, 4), expected)
+
+
 def test_a_long_path_and_a_large_star_become_components(spark, small_shares):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 700)), (5_000, 5_000)]
