@@ -1,13 +1,13 @@
 """Masking personal data, and the words that would give it away (Sánchez and Batet, 2016).
 
 Each direct identifier is a protected *entity*. Masking it is not enough if the corpus shows that a
-word near it, such as a surname, hardly occurs without it. The word then discloses
+word of its text, such as a surname, hardly occurs without it. The word then discloses
 
     PMI(entity; word) = log p(entity | word) - log p(entity)
 
-of the entity's information content, ``-log p(entity)``. Probabilities are shares of all rows: those
-that have the entity, those that have the word, and those that have the word near the entity.
-Only built-in functions are used, and texts without an identifier are never shuffled.
+of the entity's information content, ``-log p(entity)``. Probabilities are shares of all different
+texts: those that have the entity, those that have the word, and those that have both. Only built-in
+functions are used, and a text without an identifier is shuffled only if it seems to have copies.
 """
 
 from collections.abc import Callable
@@ -20,6 +20,7 @@ from fundsift.functions.columns import with_computed
 from fundsift.llm.corpus import wrapped
 from fundsift.llm.identifiers import gaps_between, identifier_spans, located, replaced, span
 from fundsift.llm.lambdas import let, sorted_contains
+from fundsift.operators.pruning import likely_matching
 from fundsift.operators.skew import use_all_cores
 from fundsift.sources.scratch import materialize
 
@@ -38,16 +39,15 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """How much a word may tell about an entity.
 
-    A word within ``reach`` words of the entity, with no other identifier between them, is risky
-    if it discloses more than the share ``max_disclosure`` of the entity's information, and at least
-    ``min_support`` rows show the two together: one other row is enough to look the entity up.
+    A word anywhere in a text with the entity is risky if it discloses more than the share
+    ``max_disclosure`` of the entity's information, and at least ``min_support`` different texts
+    show the two together: one other text is enough to look the entity up.
     ``generalise`` gives a lower-case word's broader term, or null; a lookup in a taxonomy will do.
     A broader term that is risky too is not used.
     """
 
     max_disclosure: float = 0.9
     min_support: int = 2
-    reach: int = 5
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -69,49 +69,66 @@ def _text() -> Column:
     return F.make_valid_utf8(F.coalesce("row.text", F.lit("")))
 
 
-def _neighbours(marked: DataFrame, policy: Policy) -> DataFrame:
-    """For each row, once, each ``entity`` in it with each ``term`` near it."""
+def _text_key() -> Column:
+    """Equal for copies of a text."""
+    return F.unhex(F.sha2(_text(), 256)).alias("text_key")
 
-    def around(words: Column) -> Column:
-        def pairs(found: Column, place: Column) -> Column:
-            entity = F.concat_ws(":", found["kind"], found["value"]).alias("entity")
-            before = F.slice(F.reverse(words[place]), 1, policy.reach)
-            near = _terms(F.concat(before, F.slice(words[place + 1], 1, policy.reach)), policy)
-            return F.transform(near, lambda term: F.struct(entity, term.alias("term")))
 
-        return F.flatten(F.transform("spans", pairs))
+def _contents(marked: DataFrame, policy: Policy) -> DataFrame:
+    """For each different text, its ``entities`` and the ``terms`` outside them."""
+    entities = F.transform("spans", lambda found: F.concat_ws(":", found["kind"], found["value"]))
+    words = F.transform(gaps_between(_text(), F.col("spans")), lambda gap: _words(gap["text"]))
+    return marked.select(
+        "text_key",
+        F.array_distinct(entities).alias("entities"),
+        _terms(F.flatten(words), policy).alias("terms"),
+    ).dropDuplicates(["text_key"])
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda pair, at: ~pair.eqNullSafe(F.get(ordered, at - 1)))
 
-    words = F.transform(gaps_between(_text(), F.col("spans")), lambda gap: _words(gap["text"]))
-    distinct_pairs = let(F.sort_array(let(words, around)), without_repeats)
-    return marked.select("row_key", F.inline(distinct_pairs))
+def _term_counts(rows: DataFrame, policy: Policy) -> tuple[DataFrame, int]:
+    """In how many different texts each ``term`` occurs, and the number of different texts.
+
+    All rows are counted and the surplus copies taken off, so that single texts need not move.
+    """
+    texts = rows.select(_text().alias("text"), F.xxhash64(_text()).alias("hash"))
+    repeated = materialize(texts.groupBy("hash").count().where("count > 1").select("hash"))
+    copies = likely_matching(texts, repeated).groupBy("text").count().where("count > 1")
+    surplus = materialize(copies.selectExpr("text", "1 - count AS weight"))
+    weighted = texts.selectExpr("text", "1L AS weight").union(use_all_cores(surplus))
+    with_term = weighted.select(
+        F.explode(_terms(_words(F.col("text")), policy)).alias("term"), "weight"
+    )
+    (text_count,) = weighted.agg(F.sum("weight")).first()
+    return with_term.groupBy("term").agg(F.sum("weight").alias("term_texts")), text_count or 0
 
 
-def _risky_terms(rows: DataFrame, marked: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that disclose too much, from counts over all rows."""
-    entities = F.transform("spans", lambda found: F.concat_ws(":", found["kind"], found["value"]))
-    with_entity = marked.select(F.explode(F.array_distinct(entities)).alias("entity"))
-    with_term = rows.select(F.explode(_terms(_words(_text()), policy)).alias("term"))
-    entity_rows = with_entity.groupBy("entity").agg(F.count("*").alias("entity_rows"))
-    term_rows = with_term.groupBy("term").agg(F.count("*").alias("term_rows"))
-    together = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
+def _risky_terms(rows: DataFrame, marked: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``text_key`` with each ``term`` that discloses too much of one of its entities."""
 
     def supported(counts: DataFrame) -> DataFrame:
         # Joins of stored tables are ones that Spark can split at a hot entity or term.
         return materialize(counts.where(F.col(counts.columns[-1]) >= policy.min_support))
 
-    information = F.log2(F.lit(rows.count()) / F.col("entity_rows"))
-    # A word that touches an identifier can be near it without being a whole word of the text.
-    disclosed = information + F.log2(F.col("together") / F.greatest("term_rows", "together"))
-    return (
-        supported(together)
-        .join(supported(entity_rows), "entity")
-        .join(supported(term_rows), "term", "left")
-        .where(disclosed > policy.max_disclosure * information)
-        .select("entity", "term")
-    )
+    contents = materialize(_contents(marked, policy))
+    term_texts, text_count = _term_counts(rows, policy)
+    with_entity = contents.select("text_key", F.explode("entities").alias("entity"))
+    entity_texts = with_entity.groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    mentions = materialize(with_entity.join(supported(entity_texts), "entity"))
+    mentioning = likely_matching(use_all_cores(contents), mentions.select("text_key"))
+    with_term = mentioning.select("text_key", F.explode("terms").alias("term"))
+    information = F.log2(F.lit(text_count) / F.col("entity_texts"))
+
+    def discloses(together: Column) -> Column:
+        # A word that touches an identifier can be in a text without being a whole word of it.
+        disclosed = information + F.log2(together / F.greatest("term_texts", together))
+        return disclosed > policy.max_disclosure * information
+
+    # A word that would be harmless even if it stood in all of an entity's texts needs no count.
+    pairs = with_term.join(supported(term_texts), "term", "left").join(mentions, "text_key")
+    pairs = materialize(pairs.where(discloses(F.col("entity_texts"))))
+    together = pairs.groupBy("entity", "term", "entity_texts", "term_texts").count()
+    risky = supported(together.where(discloses(F.col("count")))).select("entity", "term")
+    return pairs.join(risky, ["entity", "term"]).select("text_key", "term")
 
 
 def _term_spans(risky: Column, policy: Policy) -> Column:
@@ -135,25 +152,23 @@ def _term_spans(risky: Column, policy: Policy) -> Column:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every row with its sanitised ``text`` and the ``spans`` that were replaced in the original.
 
-    Identifiers become ``[email]``, ``[ip]``, ``[card]`` or ``[phone]``. Where a risky word stands
-    near its entity, all its occurrences in that row become its broader term, or else ``[term]``.
+    Identifiers become ``[email]``, ``[ip]``, ``[card]`` or ``[phone]``. Where a risky word shares
+    a text with its entity, all its occurrences there become its broader term, or else ``[term]``.
     A span has ``kind``, ``start`` and ``end``, in code points, and they are sorted by start.
 
-    Rows without an identifier, null and empty texts among them, stay as they are. Repeated rows
-    all count as evidence, and ``doc_id`` may be null or repeated. A column called ``spans`` is
+    Rows without an identifier, null and empty texts among them, stay as they are. Copies of a text
+    count once as evidence, and ``doc_id`` may be null or repeated. A column called ``spans`` is
     replaced and all others are kept. No rows give none.
     """
     rows = wrapped(use_all_cores(docs))
     searched = with_computed(rows, "spans", let(_text(), identifier_spans))
-    marked = materialize(searched.where("size(spans) > 0"))
-    near = materialize(_neighbours(marked, policy))
-    risky = near.join(materialize(_risky_terms(rows, marked, near, policy)), ["entity", "term"])
+    marked = materialize(searched.where("size(spans) > 0").select(_text_key(), "row", "spans"))
     in_order = F.sort_array(F.collect_set("term")).alias("risky")
-    by_row = materialize(risky.groupBy("row_key").agg(in_order))
+    by_text = materialize(_risky_terms(rows, marked, policy).groupBy("text_key").agg(in_order))
 
     with_terms = F.sort_array(F.concat("spans", _term_spans(F.col("risky"), policy)))
     all_spans = F.when(F.isnull("risky"), F.col("spans")).otherwise(with_terms)
-    masked = with_computed(marked.join(by_row, "row_key", "left"), "spans", all_spans).select(
+    masked = with_computed(marked.join(by_text, "text_key", "left"), "spans", all_spans).select(
         F.col("row").withField("text", replaced(_text(), F.col("spans"))).alias("row"), "spans"
     )
     clean = searched.where("size(spans) = 0").select("row", "spans")

@@ -59,7 +59,7 @@ def test_very_long_runs_take_linear_time_and_no_stack(spark):
 
 @pytest.fixture(scope="module")
 def letters(spark):
-    """64 rows. Four have the address, so it carries four bits.
+    """64 texts that differ in their closing dots. Four have the address, so it carries four bits.
 
     "Zyxwell" and "Okafor" occur only beside it and disclose all four. "oka*" and "clinic" are in
     16 and 8 rows, and disclose two and three. "seldom" stands beside it only twice.
@@ -67,7 +67,8 @@ def letters(spark):
     beside = "Okafor Zyxwell, clinic: ob@example.org"
     rows = [(n, f"{beside} {'seldom ' * (n < 2)}- - - a a a a a OKAFOR") for n in range(4)]
     rows += [(n, "okay a") for n in range(4, 16)] + [(n, "clinic a") for n in range(16, 20)]
-    return documents(spark, rows + [(n, "a") for n in range(20, 64)])
+    rows += [(n, "a") for n in range(20, 64)]
+    return documents(spark, [(n, text + "." * n) for n, text in rows])
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,6 @@ def letters(spark):
         (Policy(), "oka* [term], clinic: [email] [term] - - - a a a a a oka*"),
         (Policy(min_support=3), "oka* [term], clinic: [email] seldom - - - a a a a a oka*"),
         (Policy(max_disclosure=0.7), "oka* [term], [term]: [email] [term] - - - a a a a a oka*"),
-        (Policy(reach=2), "Okafor [term], clinic: [email] [term] - - - a a a a a OKAFOR"),
         (
             Policy(generalise=lambda term: F.when(term.isin("zyxwell", "a"), "someone")),
             "[term] someone, clinic: [email] [term] - - - a a a a a [term]",
@@ -85,7 +85,21 @@ def letters(spark):
 )
 def test_words_that_disclose_too_much_are_generalised_or_removed(letters, policy, expected):
     texts = {row.doc_id: row.text for row in sanitise(letters, policy).collect()}
-    assert (texts[0], texts[4], texts[16]) == (expected, "okay a", "clinic a")
+    assert (texts[0], texts[4], texts[16]) == (expected, "okay a....", "clinic a" + "." * 16)
+
+
+def test_a_word_is_risky_at_any_distance_and_copies_are_no_evidence(spark):
+    filler = "one two three four five six seven"
+    cases = [
+        (f"Zyxwell {filler} zw@example.org", f"[term] {filler} [email]"),
+        (f"zw@example.org {PHONE} Zyxwell", "[email] [phone] [term]"),
+        *[("Quaint words of cc@example.org", "Quaint words of [email]")] * 3,
+        *[(f"Okafor {filler} ob@example.org", f"[term] {filler} [email]")] * 9,
+        ("ob@example.org Okafor", "[email] [term]"),
+        *[(f"{filler} {n}",) * 2 for n in range(40)],
+    ]
+    result = sanitise(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_rows(result.select("doc_id", "text"), [(n, text) for n, (_, text) in enumerate(cases)])
 
 
 def test_odd_rows_overlaps_and_a_hot_entity(spark):
@@ -95,6 +109,7 @@ def test_odd_rows_overlaps_and_a_hot_entity(spark):
         (1, "+1 10.20.30.40 55!", "[phone][ip]!", [("phone", 0, 17), ("ip", 3, 14)]),
         (1, f"{long} 1.1.1.1", f"{long} [ip]", [("ip", len(long) + 1, len(long) + 8)]),
         *[(2, "Qq a@b.cd", "[term] [email]", [("term", 0, 2), ("email", 3, 9)])] * 30,
+        (2, "Qq a@b.cd!", "[term] [email]!", [("term", 0, 2), ("email", 3, 9)]),
     ]
     docs = documents(spark, [row[:2] for row in changed] + odd_documents())
     expected = [(number, text, *CLASHING, spans) for number, _, text, spans in changed]
