@@ -176,3 +176,28 @@ def test_a_chain_on_a_large_star_writes_only_the_new_account_per_hop(spark, monk
     found = reach.hops_from_fraud(payments_frame(spark, book)).where("hops > 1")
     assert_rows(found, [(name, hops, "SOURCE") for hops, name in enumerate("ABCDE", start=2)])
     assert written == [1, 300, 1, 1, 1, 1, 1, 0]
+
+
+def test_a_hub_is_followed_only_towards_the_ends_of_other_branches(spark, monkeypatch):
+    routes, store = [], schemes.materialize_counted
+
+    def counting(rows):
+        stored, count = store(rows)
+        routes.append(count if "txn_ids" in rows.columns else 0)
+        return stored, count
+
+    monkeypatch.setattr(schemes, "materialize_counted", counting)
+    book = []
+    for n in range(40):
+        book += _route([f"IN{n}", "HUB", f"OUT{n}"], 0)
+        for way in range(2):
+            book += _route([f"IN{n}", f"a{n}-{way}", f"SHOP{n}"], 0)
+            book += _route([f"FIRM{n}", f"b{n}-{way}", f"OUT{n}"], 0)
+        book += _route([f"IN{n}", f"c{n}", f"OUT{n}"], 0)
+    branches = [["HUB", "d1", "d2", "d3", "d4"], ["e"], ["f"]]
+    for middlemen in branches:
+        book += _route(["FROM", *middlemen, "TO"], 0)
+    found = schemes.scatter_gather_schemes(payments_frame(spark, book))
+    expected = [("FROM", "TO", middlemen) for middlemen in branches]
+    assert_rows(found.select("origin", "destination", "middlemen"), expected)
+    assert sum(routes) < 100
