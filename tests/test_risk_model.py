@@ -8,7 +8,13 @@ import pytest
 
 from fundsift.models import risk_findings, risk_reasons, splits
 from fundsift.models.profiles import ACCOUNT_FEATURES
-from fundsift.models.risk import RiskSettings, cross_validated_scores, fit_risk_model, risk_category
+from fundsift.models.risk import (
+    RiskSettings,
+    balanced_sample,
+    cross_validated_scores,
+    fit_risk_model,
+    risk_category,
+)
 from fundsift.models.risk_reasons import score_reasons
 from fundsift.plans.risk_run import rescore_delivery, run_risk_scoring, saved_risk_model
 from fundsift.queries import risk
@@ -210,3 +216,10 @@ def test_metrics_and_curve_use_only_the_test_accounts(spark):
     assert curve[100] == (4, 6, 1, 1, 1.0, 0.25)
     nobody = risk_findings.threshold_curve(scored.where("split = 'train'"))
     assert_rows(nobody, [(cutoff, 0, 0, 0, 0, None, None) for cutoff in curve])
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(16_000, 8), (200_000, 12), (2_000_000, 16)])
+def test_a_large_sample_is_whole_and_fills_its_training_tasks(spark, count, tasks):
+    rows = spark.range(count).selectExpr("id", "int(id % 2) AS label")
+    sample = balanced_sample(rows, "label", "id", {0: count // 2, 1: count // 2}, count, 42)
+    assert (sample.count(), sample.rdd.getNumPartitions()) == (count, tasks)
