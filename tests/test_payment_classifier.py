@@ -6,10 +6,12 @@ import pytest
 
 from fundsift.models.payment_classifier import (
     ClassifierSettings,
+    _described,
     classify_payments,
     flag_evaluation,
 )
 from fundsift.models.risk import training_partitions
+from fundsift.operators.skew import HotKeys
 from tests.support.compare import assert_rows
 from tests.support.tables import at, payment, payments_frame
 
@@ -43,3 +45,20 @@ def test_without_two_classes_the_score_is_constant(spark, label, score):
 
 def test_training_tasks_grow_with_the_rows():
     assert [training_partitions(rows) for rows in (10, 16_000, 1_000_000)] == [1, 8, 63]
+
+
+def test_one_join_per_account_brings_its_records_of_other_weeks(spark, monkeypatch):
+    joined_on, join = [], HotKeys.join
+
+    def noting(hot, *tables, **options):
+        joined_on.append(hot.keys)
+        return join(hot, *tables, **options)
+
+    monkeypatch.setattr(HotKeys, "join", noting)
+    book = [payment("A", "B", txn_time=at(days=day), is_laundering=1) for day in (1, 9, 10, 22)]
+    book.append(payment("B", "C", txn_time=at(days=2)))
+    described = _described(payments_frame(spark, book), CUTOFF)
+    figures = {row.txn_id: row[6:] for row in described.collect()}
+    assert figures[0] == (2, 2 / 3, 0, 0, 0, 0, 2, 2 / 3, 2, 2 / 3, 2, 2 / 3, 2, 2 / 3)
+    assert figures[3] == (3, 3 / 4, 0, 0, 1, 0, 3, 3 / 4, 4, 3 / 5, 3, 3 / 4, 4, 3 / 5)
+    assert len(joined_on) == len(set(joined_on))
