@@ -78,7 +78,8 @@ def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's behaviour profile, built up from the stream."""
     warehouse = Warehouse.in_scratch(spark)
-    profiles.start_account_profiles(_payments(spark, data_dir), warehouse).awaitTermination()
+    payments, count = _payments(spark, data_dir), read_payments(spark, data_dir).count()
+    profiles.start_account_profiles(payments, warehouse, expected_payments=count).awaitTermination()
     return profiles.live_profiles(warehouse).read()
 
 

@@ -18,12 +18,13 @@ def live_profiles(warehouse: Warehouse) -> KeyedTable:
 
 
 def start_account_profiles(
-    payments: DataFrame, warehouse: Warehouse, every: str | None = None
+    payments: DataFrame, warehouse: Warehouse, every: str | None = None, expected_payments: int = 0
 ) -> StreamingQuery:
     """Keep every profile equal to the batch one, without reading any payment twice.
 
     A streaming query can have one updating aggregation, so an account's totals and habits are
     rows of the same one. Each has a fixed size, however many banks an account pays.
+    The state is spread over enough partitions for about ``expected_payments``.
     """
     totals_entry = F.expr(f"struct('{_TOTALS}' AS habit, string(NULL) AS value)")
     running_parts = (
@@ -41,4 +42,5 @@ def start_account_profiles(
         profiles = assemble_profiles(totals, habits).drop("total_received", "is_fraud")
         live_profiles(warehouse).upsert(profiles)
 
-    return start(each_batch(running_parts, refresh, "update"), warehouse, "account_profiles", every)
+    writer = each_batch(running_parts, refresh, "update")
+    return start(writer, warehouse, "account_profiles", every, expected_payments)

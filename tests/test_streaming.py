@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundsift.operators.sizing import TASK_ROWS_SETTING
 from fundsift.queries import plain_sql, streams
 from fundsift.sources import warehouse as storage
 from fundsift.sources.schemas import TABLE_SCHEMAS
@@ -18,7 +19,7 @@ from fundsift.streaming import activity, arrivals, day_close, ingest, messages,
 from tests.support import messages as slow
 from tests.support.awkward import HEADER, csv_line, message
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.tables import arrow_table, at, numbered, payment, table_rows
+from tests.support.tables import arrow_table, at, numbered, payment, setting, table_rows
 
 PAYMENT_JOBS = {
     "stream_velocity_windows": (activity.start_velocity_alerts, activity.velocity_alerts),
@@ -231,3 +232,12 @@ def test_max_delay_lets_the_match_forget_old_rows(spark, warehouse, tmp_path):
     query.awaitTermination()
     assert_rows(messages.confirmations(warehouse).select("status"), [("confirmed",)] * 2)
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+
+
+def test_the_state_of_more_payments_has_more_partitions(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(storage.Warehouse, "in_scratch", lambda _: warehouse)
+    with setting(spark, TASK_ROWS_SETTING, len(table_rows(awkward_dir, "payments")) // 11 + 1):
+        found = streams.stream_account_profiles(spark, awkward_dir)
+    assert_matches_sql(found, plain_sql("stream_account_profiles"), awkward_dir)
+    state = Path(warehouse.path("_checkpoints/account_profiles/state/0"))
+    assert len(list(state.glob("[0-9]*"))) == 11
