@@ -4,6 +4,8 @@ They are found by raising modularity (Newman and Girvan, 2004), which discounts
 groups, so a hub does not draw the whole network into one community. All groups merge at once with
 the neighbour that suits them best, and then accounts may change their group. Both are repeated for
 as long as the measured modularity rises, and a step that lowers it is not taken.
+
+Every step shuffles the ties, so accounts go by serial numbers, which take far less room than names.
 """
 
 import math
@@ -30,25 +32,31 @@ def _ties(edges: DataFrame, one: str, other: str) -> DataFrame:
     return materialize(edges.groupBy(*ends).agg(F.sum("wires").alias("wires")))
 
 
-def _merge_neighbours(ties: DataFrame, all_ends: int) -> DataFrame:
+def _numbered_accounts(edges: DataFrame) -> DataFrame:
+    """Each ``name`` with its serial number ``account``, its ``degree`` and what it has sent."""
+    ends = "stack(2, src, wires, fraud_wires, dst, 0L, 0L) AS (name, sent, fraud_wires)"
+    sums = (F.sum(name).alias(name) for name in ("degree", "sent", "fraud_wires"))
+    accounts = edges.selectExpr(ends, "wires AS degree").groupBy("name").agg(*sums)
+    return materialize(ranked(accounts, ["name"]).withColumnRenamed("position", "account"))
+
+
+def _merge_neighbours(ties: DataFrame, nodes: DataFrame, all_ends: int) -> DataFrame:
     """Each node's ``degree``, and its ``community`` once all have joined their best neighbour."""
-    degrees = materialize(
-        ties.selectExpr("explode(array(src, dst)) AS account", "wires")
-        .groupBy("account")
-        .agg(F.sum("wires").alias("degree"))
-    )
+    degrees = nodes.select("account", "degree", "name")
     by_chance = F.col("src_degree") / all_ends * F.col("dst_degree")
     # Both ends rank a tie alike, so the only loops are two nodes that choose each other.
     favourites = (
         with_end_values(ties.where("src != dst"), degrees)
         .withColumn("gain", F.col("wires") - by_chance)
         .where("gain > 0")
-        .selectExpr("explode(array(src, dst)) AS node", "gain", "src", "dst")
+        .withColumn("lot", F.xxhash64("src_name", "dst_name"))
+        .selectExpr("stack(2, src, dst, dst, src) AS (node, partner)", "gain", "lot")
         .groupBy("node")
-        .agg(F.expr("max(struct(gain, xxhash64(src, dst), src, dst)) AS tie"))
+        .agg(F.expr("max(struct(gain, lot, partner)).partner AS partner"))
+        .selectExpr("node", "least(node, partner) AS src", "greatest(node, partner) AS dst")
     )
     parents = (
-        favourites.groupBy("tie.src", "tie.dst")
+        favourites.groupBy("src", "dst")
         .agg(F.max("node").alias("node"))
         .selectExpr("node", "if(node = src, dst, src) AS parent")
     )
@@ -78,27 +86,40 @@ def _reconsider(ties: DataFrame, members: DataFrame, all_ends: int) -> DataFrame
     )
 
 
-def _contracted(ties: DataFrame, groups: DataFrame, all_ends: int) -> tuple[DataFrame, float]:
-    """The ties between the communities that the nodes are given, and their modularity."""
-    between = _ties(with_end_values(ties, groups), "src_community", "dst_community")
-    (modularity,) = (
-        between.selectExpr("explode(array(src, dst)) AS community", "wires", "src = dst AS inside")
-        .groupBy("community")
-        .agg(F.expr("sum(wires) AS ends"), F.expr("sum(if(inside, wires, 0)) AS inner_ends"))
-        .agg(F.sum(F.col("inner_ends") / all_ends - F.pow(F.col("ends") / all_ends, 2)))
-        .first()
-    )
+def _contracted(
+    ties: DataFrame, groups: DataFrame, all_ends: int, only_inner: bool = False
+) -> tuple[DataFrame, float]:
+    """The ties within and between the communities that the nodes are given, and the modularity."""
+    placed = with_end_values(ties, groups.select("account", "community"))
+    if only_inner:
+        placed = placed.where("src_community = dst_community")
+    between = _ties(placed, "src_community", "dst_community")
+    inside = between.where("src = dst").select((2 * F.col("wires") / all_ends).alias("share"))
+    volumes = groups.groupBy("community").agg(F.sum("degree").alias("ends"))
+    by_chance = volumes.select((-F.pow(F.col("ends") / all_ends, 2)).alias("share"))
+    (modularity,) = inside.union(by_chance).agg(F.sum("share")).first()
     # Rounded, since the last digits of the sum depend on the order of the tasks.
     return between, round(modularity or 0, 9)
 
 
-def detect_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
-    """Each ``account`` of a stored table of payment edges with a ``community`` label."""
-    account_ties = _ties(edges, "src", "dst")
+def detect_communities(
+    edges: DataFrame, min_gain: float = MIN_GAIN
+) -> tuple[DataFrame, DataFrame]:
+    """Split a stored table of payment edges into numbered communities.
+
+    Returns each ``account`` with its ``community`` and the wires ``sent`` and ``fraud_wires`` of
+    its own, and the ``internal_wires`` of each ``community`` that has any.
+    """
+    accounts = _numbered_accounts(edges)
+    numbers = accounts.selectExpr("name AS account", "account AS number")
+    account_ties = _ties(with_end_values(edges, numbers), "src_number", "dst_number")
     all_ends = 2 * (account_ties.agg(F.sum("wires")).first()[0] or 1)
 
     def merged(members: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-        groups = materialize(_merge_neighbours(ties, all_ends))
+        nodes = members.groupBy(F.col("community").alias("account"))
+        degrees = nodes.agg(F.sum("degree").alias("degree"))
+        named = materialize(degrees.join(accounts.select("account", "name"), "account"))
+        groups = materialize(_merge_neighbours(ties, named, all_ends))
         mergers = groups.selectExpr("account AS community", "community AS merged")
         joined = join_lookup(members, mergers, ["community"], spread_by=["account"])
         regrouped = materialize(joined.selectExpr("account", "degree", "merged AS community"))
@@ -106,9 +127,9 @@ def detect_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFram
 
     def reconsidered(members: DataFrame, _: DataFrame) -> tuple[DataFrame, DataFrame, float]:
         regrouped = materialize(_reconsider(account_ties, members, all_ends))
-        return regrouped, *_contracted(account_ties, regrouped, all_ends)
+        return regrouped, *_contracted(account_ties, regrouped, all_ends, only_inner=True)
 
-    members = materialize(_merge_neighbours(account_ties, all_ends))
+    members = materialize(_merge_neighbours(account_ties, accounts, all_ends))
     ties, best = _contracted(account_ties, members, all_ends)
     for step in (merged, reconsidered):
         gain = math.inf
@@ -116,7 +137,11 @@ def detect_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFram
             regrouped, new_ties, modularity = step(members, ties)
             if (gain := modularity - best) > 0:
                 members, ties, best = regrouped, new_ties, modularity
-    return members.drop("degree")
+    named = members.join(accounts, "account")
+    return (
+        materialize(named.selectExpr("name AS account", "community", "sent", "fraud_wires")),
+        ties.where("src = dst").selectExpr("src AS community", "wires AS internal_wires"),
+    )
 
 
 def account_communities(payments: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -127,25 +152,24 @@ def account_communities(payments: DataFrame, min_gain: float = MIN_GAIN) -> Data
     labelled ones. ``community_rank`` is 1 for the highest ``fraud_share`` of payments sent.
     """
     edges = materialize(payment_edges(payments))
-    members = detect_communities(edges, min_gain)
-    traffic = (
-        with_end_values(edges, members)
-        .groupBy(F.col("src_community").alias("community"))
-        .agg(
-            F.expr("sum(wires) AS community_wires"),
-            F.expr("sum(if(src_community = dst_community, wires, 0)) AS internal_wires"),
-            F.expr("sum(fraud_wires) AS fraud_wires"),
-        )
-    )
+    members, internal = detect_communities(edges, min_gain)
+    figures = ["community_accounts", "community_wires", "internal_wires", "fraud_wires"]
     communities = (
         members.groupBy("community")
-        .agg(F.min("account").alias("community_id"), F.count("*").alias("community_accounts"))
-        .join(traffic, "community", "left")
+        .agg(
+            F.min("account").alias("community_id"),
+            F.count("*").alias("community_accounts"),
+            F.sum("sent").alias("community_wires"),
+            F.sum("fraud_wires").alias("fraud_wires"),
+        )
+        .join(internal, "community", "left")
+        .select("community", "community_id", *figures)
         .withColumn("fraud_share", ratio("fraud_wires", "community_wires"))
         .fillna(0)
     )
     riskiest_first = [*descending("fraud_share"), *descending("fraud_wires"), "community_id"]
     ranking = ranked(communities, riskiest_first)
-    described = join_lookup(members, ranking, ["community"], spread_by=["account"])
+    labels = members.select("account", "community")
+    described = join_lookup(labels, ranking, ["community"], spread_by=["account"])
     names = {"account": "account_number", "position": "community_rank"}
     return described.drop("community").withColumnsRenamed(names)

@@ -201,3 +201,19 @@ def test_a_hub_is_followed_only_towards_the_ends_of_other_branches(spark, monkey
     expected = [("FROM", "TO", middlemen) for middlemen in branches]
     assert_rows(found.select("origin", "destination", "middlemen"), expected)
     assert sum(routes) < 100
+
+
+def test_ties_are_stored_without_account_names(spark, monkeypatch):
+    tie_types, store = set(), communities.materialize
+
+    def noting(rows):
+        if rows.columns == ["src", "dst", "wires"]:
+            tie_types.update(kind for _, kind in rows.dtypes)
+        return store(rows)
+
+    monkeypatch.setattr(communities, "materialize", noting)
+    book = [payment("A", "B", is_laundering=1)] * 3 + [payment("C", "D")] * 3 + [payment("B", "C")]
+    found = communities.account_communities(payments_frame(spark, book))
+    first, second = ("A", 2, 4, 3, 3, 0.75, 1), ("C", 2, 3, 3, 0, 0.0, 2)
+    assert_rows(found, [("A", *first), ("B", *first), ("C", *second), ("D", *second)])
+    assert tie_types == {"bigint"}
